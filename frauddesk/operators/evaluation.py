@@ -188,19 +188,35 @@ def _log_choose(a: Column, b: Column) -> Column:
     return _lgamma(a + 1) - _lgamma(b + 1) - _lgamma(a - b + 1)
 
 
-def _hypergeometric_draw(n: Column, frauds: Column, reviews: Column, u: Column) -> Column:
+def _hypergeometric_start(n: Column, frauds: Column, reviews: Column) -> Column:
+    """log P(X = lo) for the hypergeometric X of (n, frauds, reviews), lo its least value."""
+    lo = F.greatest(F.lit(0).cast("long"), reviews + frauds - n)
+    return _log_choose(frauds, lo) + _log_choose(n - frauds, reviews - lo) - _log_choose(n, reviews)
+
+
+def _hypergeometric_draw(n: Column, frauds: Column, reviews: Column, log_start: Column, u: Column) -> Column:
     """Frauds among ``reviews`` rows drawn without replacement from ``n`` rows holding
-    ``frauds``, by inverting the hypergeometric distribution at the uniform ``u``."""
+    ``frauds``, by inverting the hypergeometric distribution at the uniform ``u``.
+
+    The walk starts at the least possible value and steps with the ratio of successive
+    probabilities, kept in logs so that no term underflows on the way.
+    """
     lo = F.greatest(F.lit(0).cast("long"), reviews + frauds - n)
     hi = F.least(frauds, reviews)
-    base = _log_choose(n, reviews)
-    start = F.struct(F.lit(0.0).alias("cdf"), F.lit(-1).cast("long").alias("x"))
+    start = F.struct(
+        log_start.alias("logp"), F.lit(0.0).alias("cdf"), F.lit(-1).cast("long").alias("x")
+    )
 
     def step(acc: Column, x: Column) -> Column:
-        pmf = F.exp(_log_choose(frauds, x) + _log_choose(n - frauds, reviews - x) - base)
-        cdf = acc["cdf"] + pmf
+        cdf = acc["cdf"] + F.exp(acc["logp"])
         chosen = F.when(acc["x"] >= 0, acc["x"]).when(cdf >= u, x).otherwise(F.lit(-1).cast("long"))
-        return F.struct(cdf.alias("cdf"), chosen.alias("x"))
+        xd = x.cast("double")
+        ratio = ((frauds - xd) * (reviews - xd)) / ((xd + 1) * (n - frauds - reviews + xd + 1))
+        return F.struct(
+            (acc["logp"] + F.log(F.greatest(ratio, F.lit(1e-300)))).alias("logp"),
+            cdf.alias("cdf"),
+            chosen.alias("x"),
+        )
 
     walked = F.aggregate(F.sequence(lo, hi), start, step)
     return F.when(walked["x"] >= 0, walked["x"]).otherwise(hi)
@@ -232,13 +248,16 @@ def random_review_simulation(
         F.sum(flag * cents("transactionAmount")).alias("_fraud_cents"),
     )
     draw_ids = F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("_draw")
-    per_draw = months.select("*", draw_ids)
+    reviews = F.least(F.col("txn_count"), F.lit(capacity).cast("long"))
+    per_draw = months.withColumn(
+        "_log_start", _hypergeometric_start(F.col("txn_count"), F.col("_frauds"), reviews)
+    ).select("*", draw_ids)
     u = salted_hash("year_month", F.lit("#"), F.col("_draw").cast("string"), salt=salt).cast("double") / F.lit(
         float(1 << HASH_BITS)
     )
-    reviews = F.least(F.col("txn_count"), F.lit(capacity).cast("long"))
     per_draw = per_draw.withColumn(
-        "_reviewed_frauds", _hypergeometric_draw(F.col("txn_count"), F.col("_frauds"), reviews, u)
+        "_reviewed_frauds",
+        _hypergeometric_draw(F.col("txn_count"), F.col("_frauds"), reviews, F.col("_log_start"), u),
     ).select(*keys, "year_month", "_draw", "_reviewed_frauds")
 
     frauds = rows.where(flag == 1).select(*keys, "year_month", "eventId", cents("transactionAmount").alias("_cents"))

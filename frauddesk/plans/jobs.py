@@ -26,7 +26,6 @@ from frauddesk.sources.tables import (
     read_scores,
     read_table,
     read_transactions,
-    table_path,
 )
 from frauddesk import streaming
 
@@ -446,10 +445,14 @@ def forward_feature_selection(spark: SparkSession, folder: str) -> DataFrame:
 # --- streams -----------------------------------------------------------------------------------
 
 
+def _delivery(folder: str, name: str) -> streaming.Delivery:
+    return streaming.Delivery(folder, f"{name}.parquet")
+
+
 def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered transactions read as a stream into a table with one row per event."""
     work = new_run_folder(spark, "ingest")
-    streaming.ingest_stream(spark, table_path(folder, "transactions"), join_path(work, "table"), join_path(work, "checkpoint"))
+    streaming.ingest_stream(spark, _delivery(folder, "transactions"), join_path(work, "table"), join_path(work, "checkpoint"))
     return streaming.read_ingested(spark, join_path(work, "table"))
 
 
@@ -460,7 +463,7 @@ def stream_scoring(spark: SparkSession, folder: str, preset: str = "v0.1") -> Da
     save_model(train_gbt(run.train_dataset, preset), model_path)
     out = join_path(run.folder, "stream")
     streaming.scoring_stream(
-        spark, table_path(folder, "transactions"), model_path, run.dictionary, out, join_path(out, "checkpoint")
+        spark, _delivery(folder, "transactions"), model_path, run.dictionary, out, join_path(out, "checkpoint")
     )
     return streaming.read_stream_scores(spark, out)
 
@@ -470,7 +473,7 @@ def stream_monthly_review_queue(spark: SparkSession, folder: str, model: str = "
     work = new_run_folder(spark, "queue")
     streaming.review_queue_stream(
         spark,
-        table_path(folder, "transactions"),
+        _delivery(folder, "transactions"),
         read_scores(spark, folder),
         read_reports(spark, folder),
         join_path(work, "state"),
@@ -486,8 +489,8 @@ def stream_fraud_ledger(spark: SparkSession, folder: str, capacity: int = 10) ->
     work = new_run_folder(spark, "ledger")
     streaming.fraud_ledger_stream(
         spark,
-        table_path(folder, "transactions"),
-        table_path(folder, "fraud_reports"),
+        _delivery(folder, "transactions"),
+        _delivery(folder, "fraud_reports"),
         join_path(work, "state"),
         join_path(work, "checkpoint"),
         capacity,

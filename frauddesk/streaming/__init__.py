@@ -7,6 +7,7 @@ else. Progress lives in the stream's checkpoint, so a stopped job resumes where
 """
 
 from frauddesk.streaming.jobs import (
+    Delivery,
     LabelStore,
     fraud_ledger_stream,
     ingest_stream,
@@ -19,6 +20,7 @@ from frauddesk.streaming.jobs import (
 )
 
 __all__ = [
+    "Delivery",
     "LabelStore",
     "fraud_ledger_stream",
     "ingest_stream",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from frauddesk.functions.calendar import month_index, year_month
 from frauddesk.functions.money import cents, from_cents
-from frauddesk.operators.encoding import apply_frequency_encoding
 from frauddesk.operators.evaluation import review_queue, scored_rows
 from frauddesk.operators.features import model_dataset
 from frauddesk.operators.models import load_model, predict_scores
@@ -57,24 +57,36 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, key: str = "batch") ->
     df.write.mode("overwrite").parquet(join_path(path, f"{key}={batch_id}"))
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, max_files: int | None) -> None:
+def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything delivered so far in one or more micro-batches, then stop."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def _file_stream(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+def _file_stream(spark: SparkSession, source: Delivery, schema, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", source.pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    return reader.parquet(source.folder)
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Where deliveries land: Parquet files in ``folder`` whose names match ``pattern``.
+
+    Each new matching file is read once, in the order the stream finds them.
+    """
+
+    folder: str
+    pattern: str = "*.parquet"
 
 
 # --- incremental ingest ----------------------------------------------------------------------
 
 
 def ingest_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_batch: int | None = None
+    spark: SparkSession, source: Delivery, table: str, checkpoint: str, max_files_per_batch: int | None = None
 ) -> None:
     """Append each newly delivered event to ``table`` once, whatever run it arrives in.
 
@@ -90,7 +102,7 @@ def ingest_stream(
             fresh = fresh.join(seen.select("eventId"), "eventId", "left_anti")
         _write_batch(fresh, table, batch_id)
 
-    _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), merge, checkpoint, max_files_per_batch)
+    _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), merge, checkpoint)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -107,7 +119,7 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 def scoring_stream(
     spark: SparkSession,
-    source: str,
+    source: Delivery,
     model_path: str,
     dictionary: DataFrame,
     out: str,
@@ -140,7 +152,7 @@ def scoring_stream(
         finally:
             fresh.unpersist()
 
-    _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), score, checkpoint, max_files_per_batch)
+    _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), score, checkpoint)
 
 
 def read_stream_scores(spark: SparkSession, out: str) -> DataFrame:
@@ -158,7 +170,7 @@ _QUEUE_COLUMNS = ["year_month", "eventId", "score", "review_rank", "transactionA
 
 def review_queue_stream(
     spark: SparkSession,
-    source: str,
+    source: Delivery,
     scores: DataFrame,
     reports: DataFrame,
     state: str,
@@ -185,7 +197,7 @@ def review_queue_stream(
         queue = review_queue(new_rows.dropDuplicates(["eventId"]), capacity)
         _write_batch(queue.select(*_QUEUE_COLUMNS), state, batch_id, key="version")
 
-    _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), update, checkpoint, max_files_per_batch)
+    _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), update, checkpoint)
 
 
 def read_review_queue(spark: SparkSession, state: str) -> DataFrame:
@@ -205,8 +217,8 @@ def read_review_queue(spark: SparkSession, state: str) -> DataFrame:
 
 def fraud_ledger_stream(
     spark: SparkSession,
-    transactions_source: str,
-    reports_source: str,
+    transactions_source: Delivery,
+    reports_source: Delivery,
     state: str,
     checkpoint: str,
     capacity: int = 10,
@@ -305,7 +317,7 @@ def fraud_ledger_stream(
         _write_batch(top.select("year_month", "eventId", "transactionAmount", "is_fraud_flag"), top_path, batch_id, key="version")
 
     stream = txns.unionByName(reps)
-    _run(stream, update, checkpoint, max_files_per_batch)
+    _run(stream, update, checkpoint)
 
 
 def read_fraud_ledger(spark: SparkSession, state: str, capacity: int = 10) -> DataFrame:
@@ -408,8 +420,8 @@ class LabelStore:
 
 
 __all__ = [
+    "Delivery",
     "LabelStore",
-    "apply_frequency_encoding",
     "fraud_ledger_stream",
     "ingest_stream",
     "read_fraud_ledger",
