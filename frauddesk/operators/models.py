@@ -35,6 +35,18 @@ PRESETS = {
 SEED = 42
 
 
+def spread_over_cores(data: DataFrame) -> DataFrame:
+    """Give the learner at least one partition per core.
+
+    Iterative learners pass over their cached input many times; input read from a few large
+    files would otherwise keep most cores idle. Well-partitioned input is left as it is.
+    """
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < cores:
+        return data.repartition(cores)
+    return data
+
+
 def preset_config(preset: str) -> dict:
     """Settings of a named preset; an unknown name is an error."""
     if preset not in PRESETS:
@@ -64,7 +76,7 @@ def train_gbt(
     elif config["weights"] == "amount":
         data = amount_weights(data, label_col)
     data = data.select(*features, F.col(label_col).cast("double").alias("_label"), *(["weight"] if config["weights"] else []))
-    data = data.persist()
+    data = spread_over_cores(data).persist()
     try:
         gbt = GBTClassifier(
             featuresCol="_features",
@@ -92,7 +104,7 @@ def train_logistic(
     which is MLlib's mean-loss objective with ``regParam = 1 / rows``.
     """
     features = list(features)
-    data = dataset.select(*features, F.col(label_col).cast("double").alias("_label")).persist()
+    data = spread_over_cores(dataset.select(*features, F.col(label_col).cast("double").alias("_label"))).persist()
     try:
         rows = data.count()
         if rows == 0:

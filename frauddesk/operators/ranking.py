@@ -10,7 +10,7 @@ expanded back into consecutive numbers spread over several tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -79,23 +79,7 @@ def expand_copies(df: DataFrame, first_col: str, count_col: str, out_col: str) -
     small = df.where(count <= SPREAD_ABOVE).withColumn(
         out_col, F.explode(F.sequence(first, first + count - 1))
     )
-    piece = F.lit(SPREAD_ABOVE).cast("long")
-    big = (
-        df.where(count > SPREAD_ABOVE)
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / piece).cast("long"))))
-        .repartition("_piece", first_col)
-        .withColumn(
-            out_col,
-            F.explode(
-                F.sequence(
-                    first + F.col("_piece") * piece,
-                    F.least(first + count - 1, first + (F.col("_piece") + 1) * piece - 1),
-                )
-            ),
-        )
-        .drop("_piece")
-    )
-    return small.unionByName(big)
+    return small.unionByName(_spread(df.where(count > SPREAD_ABOVE), first_col, count_col, out_col))
 
 
 def number_rows(
@@ -115,13 +99,84 @@ def number_rows(
     keys = list(dict.fromkeys([*partition_cols, hash_col, *tie_cols, *payload_cols]))
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
     rest = [c for c in payload_cols if c not in tie_cols and c != hash_col and c not in partition_cols]
-    order = [F.col(c).asc_nulls_first() for c in [hash_col, *tie_cols, *rest]]
+    order_names = [hash_col, *tie_cols, *rest]
+    order = [F.col(c).asc_nulls_first() for c in order_names]
     bucket = F.shiftright(F.col(hash_col), HASH_BITS - bits)
     ranked = running_total(groups, partition_cols, [(bucket, False)], order, ["_copies"], ["_last"])
-    ranked = ranked.withColumn("_first", F.col("_last") - F.col("_copies") + 1)
-    expanded = expand_copies(ranked, "_first", "_copies", out_col)
+    small = (
+        ranked.where(F.col("_copies") <= SPREAD_ABOVE)
+        .withColumn("_first", F.col("_last") - F.col("_copies") + 1)
+        .withColumn(out_col, F.explode(F.sequence(F.col("_first"), F.col("_last"))))
+    )
+    big = _spread(_big_group_starts(groups, partition_cols, bucket, order_names), "_first", "_copies", out_col)
     outputs = list(dict.fromkeys([*partition_cols, *payload_cols]))
-    return expanded.select(*outputs, out_col)
+    return small.select(*outputs, out_col).unionByName(big.select(*outputs, out_col))
+
+
+def _sorts_before(left: Sequence[Column], right: Sequence[Column]) -> Column:
+    """Lexicographic ``left < right`` with NULL first in every position."""
+    before, equal = F.lit(False), F.lit(True)
+    for a, b in zip(left, right):
+        less = F.coalesce((a.isNull() & b.isNotNull()) | (a < b), F.lit(False))
+        before = before | (equal & less)
+        equal = equal & a.eqNullSafe(b)
+    return before
+
+
+def _big_group_starts(
+    groups: DataFrame, partition_cols: Sequence[str], bucket: Column, order_names: Sequence[str]
+) -> DataFrame:
+    """First numbers of the groups with more than ``SPREAD_ABOVE`` copies.
+
+    Such groups number at most ``rows / SPREAD_ABOVE``, so they are broadcast; each one's first
+    number is its bucket's offset plus the copies ordered before it in its bucket.
+    """
+    g = groups.withColumn("_b", bucket)
+    big = g.where(F.col("_copies") > SPREAD_ABOVE)
+    totals = g.groupBy(*partition_cols, "_b").agg(F.sum("_copies").alias("_n"))
+    to_here = Window.partitionBy(*partition_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = totals.select(*partition_cols, "_b", (F.sum("_n").over(to_here) - F.col("_n")).alias("_offset"))
+    renamed = big.select(*[F.col(c).alias(f"_k_{c}") for c in [*partition_cols, "_b", *order_names]], "_copies")
+    on = [g[c].eqNullSafe(renamed[f"_k_{c}"]) for c in [*partition_cols, "_b"]]
+    earlier = _sorts_before([g[c] for c in order_names], [renamed[f"_k_{c}"] for c in order_names])
+    before = (
+        g.select(*partition_cols, "_b", *order_names, F.col("_copies").alias("_other"))
+        .join(F.broadcast(renamed.drop("_copies")), on + [earlier])
+        .groupBy(*[f"_k_{c}" for c in [*partition_cols, "_b", *order_names]])
+        .agg(F.sum("_other").alias("_before"))
+    )
+    key_names = [f"_k_{c}" for c in [*partition_cols, "_b", *order_names]]
+    starts = renamed.join(before, key_names, "left").join(
+        offsets.select(*[F.col(c).alias(f"_k_{c}") for c in [*partition_cols, "_b"]], "_offset"),
+        [f"_k_{c}" for c in [*partition_cols, "_b"]],
+    )
+    first = F.col("_offset") + F.coalesce(F.col("_before"), F.lit(0)) + 1
+    payload = [c for c in groups.columns if c not in ("_copies",)]
+    return starts.select(
+        *[F.col(f"_k_{c}").alias(c) for c in payload if f"_k_{c}" in starts.columns],
+        "_copies",
+        first.alias("_first"),
+    )
+
+
+def _spread(df: DataFrame, first_col: str, count_col: str, out_col: str) -> DataFrame:
+    """Expand rows with very many copies in pieces shuffled to different tasks."""
+    first, count = F.col(first_col), F.col(count_col)
+    piece = F.lit(SPREAD_ABOVE).cast("long")
+    return (
+        df.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / piece).cast("long"))))
+        .repartition("_piece", first_col)
+        .withColumn(
+            out_col,
+            F.explode(
+                F.sequence(
+                    first + F.col("_piece") * piece,
+                    F.least(first + count - 1, first + (F.col("_piece") + 1) * piece - 1),
+                )
+            ),
+        )
+        .drop("_piece")
+    )
 
 
 @dataclass(frozen=True)
@@ -142,55 +197,62 @@ def find_cut(
     df: DataFrame,
     hash_col: str,
     tie_cols: Sequence[str],
-    take: int,
-    bits: int = 16,
-    collect_below: int = 200_000,
+    take: int | Callable[[int], int],
+    bits: int = 12,
+    collect_below: int = 500_000,
 ) -> Cut:
     """Find the key at which the first ``take`` rows, by hash then ties, end.
 
-    Rows are counted per hash bucket; only the bucket holding the cut is refined, with ever
-    finer slices of the hash, until it is small enough to sort. Only bucket counts (at most
-    ``2**bits`` rows) and the final small bucket reach the Spark driver.
+    ``take`` may be a function of the row count, which the first pass finds anyway. Rows are
+    counted per hash bucket; only the bucket holding the cut is refined, with ever finer slices
+    of the hash, until it holds at most ``collect_below`` rows (or a single hash value), and
+    then its distinct keys are sorted. Usually that is two passes over the data. Only bucket
+    counts (at most ``2**bits`` rows) and that last bucket's keys reach the Spark driver.
     """
-    if take <= 0:
-        return Cut(take=0, key=None, inside=0, copies=0)
     h = F.col(hash_col)
-    lo, width_bits, need = 0, HASH_BITS, take
+    lo, width_bits, need = 0, HASH_BITS, None
     while True:
         in_range = df.where((h >= F.lit(lo)) & (h < F.lit(lo + (1 << width_bits))))
         if width_bits == 0:
             break
         step_bits = min(bits, width_bits)
         shift = width_bits - step_bits
-        counts = (
-            in_range.groupBy(F.shiftright(h - F.lit(lo), shift).alias("b"))
-            .count()
-            .orderBy("b")
-            .collect()
+        counts = sorted(
+            in_range.groupBy(F.shiftright(h - F.lit(lo), shift).alias("b")).count().collect(),
+            key=lambda r: r["b"],
         )
-        if sum(r["count"] for r in counts) <= collect_below:
-            break
-        before = 0
+        if need is None:
+            total = sum(r["count"] for r in counts)
+            need = take(total) if callable(take) else take
+            wanted = need
+            if need <= 0:
+                return Cut(take=0, key=None, inside=0, copies=0)
+            if need > total:
+                raise ValueError("fewer rows than the cut asks for")
+        before, crossing = 0, 0
         for r in counts:
             if before + r["count"] >= need:
                 lo += r["b"] << shift
                 need -= before
                 width_bits = shift
+                crossing = r["count"]
                 break
             before += r["count"]
-        else:
-            raise ValueError("fewer rows than the cut asks for")
+        if crossing <= collect_below:
+            in_range = df.where((h >= F.lit(lo)) & (h < F.lit(lo + (1 << width_bits))))
+            break
     groups = (
         in_range.groupBy(hash_col, *tie_cols)
         .count()
         .orderBy(F.col(hash_col).asc(), *[F.col(c).asc() for c in tie_cols])
+        .coalesce(1)
         .collect()
     )
     before = 0
     for g in groups:
         if before + g["count"] >= need:
             key = tuple(g[c] for c in [hash_col, *tie_cols])
-            return Cut(take=take, key=key, inside=need - before, copies=g["count"])
+            return Cut(take=wanted, key=key, inside=need - before, copies=g["count"])
         before += g["count"]
     raise ValueError("fewer rows than the cut asks for")
 

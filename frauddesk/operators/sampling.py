@@ -88,8 +88,7 @@ def hash_split(transactions: DataFrame, salt: str = SPLIT_SALT, fraction: float
     if not 0.0 < fraction < 1.0:
         raise ValueError(f"validation fraction must lie in (0, 1) or be <= -0.5, got {fraction}")
     keyed = transactions.withColumn("_h", split_hash(salt))
-    n = keyed.count()
-    cut = find_cut(keyed, "_h", ["eventId"], math.floor(n * fraction))
+    cut = find_cut(keyed, "_h", ["eventId"], lambda n: math.floor(n * fraction))
     labelled = label_by_cut(keyed, cut, "_h", ["eventId"], "split", "validate", "train")
     return labelled.drop("_h")
 
@@ -110,10 +109,11 @@ def test_flag_split(
     exact, with the ratio written to six decimals, so ``ceil(n * ratio) - 1`` rows are flagged.
     """
     keyed = transactions.withColumn("_h", salted_hash("eventId", salt=salt))
-    n = keyed.count()
-    bound = Decimal(n) * Decimal(f"{ratio:.6f}")
-    take = max(math.ceil(bound) - 1, 0)
-    cut = find_cut(keyed, "_h", ["eventId"], take)
+
+    def flagged(n: int) -> int:
+        return max(math.ceil(Decimal(n) * Decimal(f"{ratio:.6f}")) - 1, 0)
+
+    cut = find_cut(keyed, "_h", ["eventId"], flagged)
     labelled = label_by_cut(keyed, cut, "_h", ["eventId"], "is_test_flag", 1, 0)
     return labelled.select(
         "eventId", "transactionTime", "transactionAmount", F.col("is_test_flag").cast("int")

@@ -143,9 +143,12 @@ def review_capacity_summary(spark: SparkSession, folder: str, capacity: int = 40
 
 
 def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows of the default split, written once to the shared folder and read back,
+    so the jobs that pass over them several times do not split again each time."""
     split = sampling.hash_split(read_transactions(spark, folder))
-    train, _ = sampling.split_outputs(split)
-    return train
+    work = new_run_folder(spark, "split")
+    split.write.mode("overwrite").partitionBy("split").parquet(join_path(work, "transactions"))
+    return spark.read.parquet(join_path(work, "transactions", "split=train"))
 
 
 def frequency_encoding_fit(spark: SparkSession, folder: str, features=("posEntryMode",)) -> DataFrame:
@@ -153,23 +156,35 @@ def frequency_encoding_fit(spark: SparkSession, folder: str, features=("posEntry
     return encoding.fit_frequency_encoding(_training_rows(spark, folder), list(features))
 
 
+def frequency_encoding_multi(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodings of the four stored-dictionary features fitted on the training rows in one scan,
+    to refresh a stale stored dictionary."""
+    return encoding.fit_frequency_encoding(
+        _training_rows(spark, folder), ["posEntryMode", "mcc", "merchantCountry", "merchantZip"]
+    )
+
+
 def category_counts(spark: SparkSession, folder: str, column: str = "posEntryMode") -> DataFrame:
     """Rows per category of a transaction column, NULL shown as ``NULL``."""
     return encoding.category_counts(read_transactions(spark, folder), column)
 
 
 def model_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled model dataset of the training rows, encoded with their own dictionary."""
+    """The labelled model dataset of the training rows, encoded with their own dictionary.
+
+    The dictionary is fitted on the very rows it encodes, so it covers them by construction
+    and no separate coverage pass is needed.
+    """
     train = _training_rows(spark, folder)
     dictionary = encoding.fit_frequency_encoding(train, ["posEntryMode"])
-    return model_dataset(train, read_reports(spark, folder), dictionary)
+    return model_dataset(train, read_reports(spark, folder), dictionary, validate=False)
 
 
 def unlabelled_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The model dataset of all transaction rows for scoring, every flag -1."""
     txns = read_transactions(spark, folder)
     dictionary = encoding.fit_frequency_encoding(txns, ["posEntryMode"])
-    return model_dataset(txns, None, dictionary)
+    return model_dataset(txns, None, dictionary, validate=False)
 
 
 def extended_transactions(spark: SparkSession, folder: str) -> DataFrame:

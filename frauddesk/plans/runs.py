@@ -74,7 +74,11 @@ def prepare_run(
     out_dir: str,
     fraction: float = 0.3,
 ) -> PreparedRun:
-    """Split, write reports, fit and write the dictionary, and build both model datasets."""
+    """Split, write reports, fit and write the dictionary, and build both model datasets.
+
+    The dictionary is fitted on the training rows, so only the validation rows need a
+    coverage check; a validation value unseen in training stops the run.
+    """
     folder = join_path(out_dir, run_id)
     train, validate, typed_reports = ingest_and_split(spark, transactions, reports, folder, run_id, fraction)
     if validate is None:
@@ -82,7 +86,7 @@ def prepare_run(
     dictionary_path = join_path(folder, "encoding_dictionary.json")
     write_encoding_json(fit_frequency_encoding(train, ["posEntryMode"]), dictionary_path)
     dictionary = read_encoding_json(spark, dictionary_path)
-    write_parquet(model_dataset(train, typed_reports, dictionary), join_path(folder, "dataset_train"))
+    write_parquet(model_dataset(train, typed_reports, dictionary, validate=False), join_path(folder, "dataset_train"))
     write_parquet(model_dataset(validate, typed_reports, dictionary), join_path(folder, "dataset_validate"))
     return PreparedRun(
         run_id=run_id,
