@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frauddesk.functions.calendar import month_index, year_month
-from frauddesk.functions.hashing import HASH_BITS, md5_long, salted_hash
+from frauddesk.functions.hashing import HASH_BITS, salted_hash
 from frauddesk.functions.money import cents, from_cents
 from frauddesk.operators.labels import dedup_events, with_fraud_flag
 from frauddesk.operators.ranking import number_rows, running_total
@@ -222,6 +222,23 @@ def _hypergeometric_draw(n: Column, frauds: Column, reviews: Column, log_start:
     return F.when(walked["x"] >= 0, walked["x"]).otherwise(hi)
 
 
+def _floyd_sample(population: Column, size: Column, seed: list[Column]) -> Column:
+    """``size`` distinct indices drawn uniformly from ``1..population`` (Floyd's algorithm).
+
+    Each step draws ``t`` uniformly from ``1..j`` with a hash of the seed and ``j``, and keeps
+    ``j`` instead when ``t`` was already drawn; the work is ``size`` squared, whatever the
+    population.
+    """
+
+    def step(acc: Column, j: Column) -> Column:
+        t = F.pmod(F.xxhash64(*seed, j), j) + F.lit(1).cast("long")
+        return F.when(F.array_contains(acc, t), F.array_append(acc, j)).otherwise(F.array_append(acc, t))
+
+    empty = F.array().cast("array<bigint>")
+    drawn = F.aggregate(F.sequence(population - size + 1, population), empty, step)
+    return F.when(size > 0, drawn).otherwise(empty)
+
+
 def random_review_simulation(
     rows: DataFrame,
     capacity: int = DEFAULT_CAPACITY,
@@ -232,10 +249,11 @@ def random_review_simulation(
     """Per month, the mean fraud value lost over ``draws`` random reviews of ``capacity`` rows.
 
     A draw reviews K of the month's n rows uniformly without replacement. Only frauds matter to
-    its loss, so each draw first picks how many of the month's f frauds it reviews, from the
-    hypergeometric law of (n, f, min(K, n)), and then which ones, as that many frauds with the
-    smallest salted hash for the draw. The work grows with frauds times draws, not with rows
-    times draws. The same salt gives the same values.
+    its loss, so each draw picks how many of the month's f frauds it reviews from the
+    hypergeometric law of (n, f, min(K, n)), and then which ones, as a uniform sample of that
+    size from the month's frauds numbered 1..f. The frauds are numbered once; the draws cost
+    months times draws times K, neither rows times draws nor frauds times draws. The same salt
+    gives the same values.
     """
     _check_capacity(capacity)
     if draws < 1:
@@ -258,23 +276,31 @@ def random_review_simulation(
     per_draw = per_draw.withColumn(
         "_reviewed_frauds",
         _hypergeometric_draw(F.col("txn_count"), F.col("_frauds"), reviews, F.col("_log_start"), u),
-    ).select(*keys, "year_month", "_draw", "_reviewed_frauds")
-
-    frauds = rows.where(flag == 1).select(*keys, "year_month", "eventId", cents("transactionAmount").alias("_cents"))
-    fraud_draws = frauds.select("*", draw_ids).withColumn(
-        "_h", md5_long(F.concat_ws("#", F.col("eventId"), F.col("_draw").cast("string"), F.lit(salt)))
     )
-    order = Window.partitionBy(*keys, "year_month", "_draw").orderBy("_h", "eventId")
-    picked = (
-        fraud_draws.withColumn("_pick", F.row_number().over(order))
-        .join(per_draw, [*keys, "year_month", "_draw"])
-        .where(F.col("_pick") <= F.col("_reviewed_frauds"))
+    seed = [*[F.col(k) for k in keys], F.col("year_month"), F.col("_draw"), F.lit(salt)]
+    picks = per_draw.select(
+        *keys,
+        "year_month",
+        F.explode(_floyd_sample(F.col("_frauds").cast("long"), F.col("_reviewed_frauds"), seed)).alias("_index"),
+    )
+    frauds = rows.where(flag == 1).select(
+        *keys,
+        "year_month",
+        "eventId",
+        cents("transactionAmount").alias("_cents"),
+        salted_hash("eventId", salt=salt).alias("_h"),
+    )
+    numbered = number_rows(
+        frauds, "_h", ["eventId"], ["eventId", "_cents"], "_index", partition_cols=[*keys, "year_month"], bits=8
+    )
+    reviewed = (
+        picks.join(numbered, [*keys, "year_month", "_index"])
         .groupBy(*keys, "year_month")
         .agg(F.sum("_cents").alias("_reviewed_cents"))
     )
-    out = months.join(picked, [*keys, "year_month"], "left")
-    reviewed = F.coalesce(F.col("_reviewed_cents"), F.lit(0))
-    loss_cents = F.col("_fraud_cents") * F.lit(draws) - reviewed
+    out = months.join(reviewed, [*keys, "year_month"], "left")
+    reviewed_total = F.coalesce(F.col("_reviewed_cents"), F.lit(0))
+    loss_cents = F.col("_fraud_cents") * F.lit(draws) - reviewed_total
     return out.select(
         *keys,
         "year_month",

@@ -338,28 +338,50 @@ def dataset_counts(transactions: DataFrame, reports: DataFrame, fraction: float
 
 
 def data_quality_report(transactions: DataFrame, reports: DataFrame) -> DataFrame:
-    """Counts of the known defects of delivered transactions and reports, in one row."""
+    """Counts of the known defects of delivered transactions and reports, in one row.
+
+    Transaction rows and report rows (each report already matched to its event) are stacked
+    into one table and counted in a single aggregation.
+    """
     zip_code = F.col("merchantZip")
     mode = F.col("posEntryMode")
     amount = F.col("transactionAmount")
-    txn = transactions.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.countDistinct("eventId").alias("distinct_events"),
-        F.count(F.when(zip_code.isNull(), 1)).alias("null_zip_rows"),
-        F.count(F.when(zip_code == "0", 1)).alias("zero_zip_rows"),
-        F.count(F.when(mode.isNull() | ~mode.isin(*DOCUMENTED_ENTRY_MODES), 1)).alias("undocumented_entry_rows"),
-        F.count(F.when(amount < 0, 1)).alias("negative_amount_rows"),
-        F.count(F.when(amount == 0, 1)).alias("zero_amount_rows"),
-    )
-    events = dedup_events(transactions.select("eventId", "transactionTime")).withColumn("_known", F.lit(1))
-    matched = reports.join(events, "eventId", "left")
-    rep = matched.agg(
-        F.count(F.lit(1)).alias("report_rows"),
-        F.count(F.when(F.col("_known").isNull(), 1)).alias("orphan_report_rows"),
-        F.count(F.when(F.col("reportedTime") < F.col("transactionTime"), 1)).alias("early_report_rows"),
-    )
-    both = txn.withColumn("_one", F.lit(1)).join(F.broadcast(rep.withColumn("_one", F.lit(1))), "_one")
-    return both.select(
+    is_txn = F.col("_kind") == "t"
+    is_report = F.col("_kind") == "r"
+    txn_rows = transactions.select(
+        F.lit("t").alias("_kind"),
+        "eventId",
+        zip_code.alias("_zip"),
+        mode.alias("_mode"),
+        amount.alias("_amount"),
+        F.lit(None).cast("boolean").alias("_orphan"),
+        F.lit(None).cast("boolean").alias("_early"),
+    )
+    events = dedup_events(transactions.select("eventId", "transactionTime")).withColumn("_known", F.lit(True))
+    report_rows = reports.join(events, "eventId", "left").select(
+        F.lit("r").alias("_kind"),
+        F.lit(None).cast("string").alias("eventId"),
+        F.lit(None).cast("string").alias("_zip"),
+        F.lit(None).cast("string").alias("_mode"),
+        F.lit(None).cast("double").alias("_amount"),
+        F.col("_known").isNull().alias("_orphan"),
+        (F.col("reportedTime") < F.col("transactionTime")).alias("_early"),
+    )
+    stacked = txn_rows.unionByName(report_rows)
+    z, m, a = F.col("_zip"), F.col("_mode"), F.col("_amount")
+    row = stacked.agg(
+        F.count(F.when(is_txn, 1)).alias("row_count"),
+        F.countDistinct(F.when(is_txn, F.col("eventId"))).alias("distinct_events"),
+        F.count(F.when(is_txn & z.isNull(), 1)).alias("null_zip_rows"),
+        F.count(F.when(is_txn & (z == "0"), 1)).alias("zero_zip_rows"),
+        F.count(F.when(is_txn & (m.isNull() | ~m.isin(*DOCUMENTED_ENTRY_MODES)), 1)).alias("undocumented_entry_rows"),
+        F.count(F.when(is_txn & (a < 0), 1)).alias("negative_amount_rows"),
+        F.count(F.when(is_txn & (a == 0), 1)).alias("zero_amount_rows"),
+        F.count(F.when(is_report, 1)).alias("report_rows"),
+        F.count(F.when(is_report & F.col("_orphan"), 1)).alias("orphan_report_rows"),
+        F.count(F.when(is_report & F.col("_early"), 1)).alias("early_report_rows"),
+    )
+    return row.select(
         "row_count",
         "distinct_events",
         (F.col("row_count") - F.col("distinct_events")).alias("repeat_rows"),

@@ -95,9 +95,12 @@ def number_rows(
 
     NULL ties sort first. The result has ``partition_cols``, ``payload_cols`` and ``out_col``,
     one row per input row; rows equal in all of these are copies and get consecutive numbers.
+    The distinct groups are checkpointed (eagerly) in the session's checkpoint folder.
     """
     keys = list(dict.fromkeys([*partition_cols, hash_col, *tie_cols, *payload_cols]))
-    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    # The distinct groups feed the bucket totals, the bucket windows and the hot-group branch;
+    # checkpointing them in the shared folder computes the hashes and the grouping once.
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
     rest = [c for c in payload_cols if c not in tie_cols and c != hash_col and c not in partition_cols]
     order_names = [hash_col, *tie_cols, *rest]
     order = [F.col(c).asc_nulls_first() for c in order_names]

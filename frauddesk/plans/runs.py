@@ -9,7 +9,8 @@ files, not from the whole plan before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,18 @@ from frauddesk.sources.tables import cast_by_name
 
 PRESET_NAMES = ["v0.0", "v0.1", "v0.2", "v0.3"]
 
+#: Model fits submitted to the cluster at the same time by the repeated-run jobs.
+PARALLEL_FITS = 4
+
+
+def _in_parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
+    """Run independent Spark jobs from several driver threads, as MLlib's tuning does, so that
+    small fits share the cluster instead of queueing; results keep the order of ``tasks``."""
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
 
 @dataclass
 class PreparedRun:
@@ -172,14 +185,17 @@ def model_comparison(
     paths = []
     for run_id in run_ids:
         run = prepare_run(spark, transactions, reports, run_id, out_dir)
-        for preset in presets:
+
+        def fit(preset: str, run: PreparedRun = run, run_id: str = run_id) -> str:
             summary = train_and_evaluate(spark, run, preset, capacity, draws)
             path = join_path(run.folder, f"comparison_{preset}.json")
             write_summary_json(
                 summary.select(F.lit(preset).alias("preset"), F.lit(run_id).alias("run_id"), "relative_prevented_loss"),
                 path,
             )
-            paths.append(path)
+            return path
+
+        paths += _in_parallel([lambda p=p: fit(p) for p in presets])
     ratios = _summary_rows(spark, paths)
     r = F.col("relative_prevented_loss")
     return ratios.groupBy("preset").agg(
@@ -202,13 +218,14 @@ def final_loss_metrics(
 ) -> DataFrame:
     """Over repeated runs of a preset with the exact random-review baseline: mean and
     population spread of the fraud share of value and of the loss reductions."""
-    paths = []
-    for run_id in run_ids:
+    def one_run(run_id: str) -> str:
         run = prepare_run(spark, transactions, reports, run_id, out_dir)
         summary = train_and_evaluate(spark, run, preset, capacity, draws=None, label=f"{preset}_exact")
         path = join_path(run.folder, f"loss_metrics_{preset}.json")
         write_summary_json(summary.select(F.lit(run_id).alias("run_id"), *SUMMARY_COLUMNS), path)
-        paths.append(path)
+        return path
+
+    paths = _in_parallel([lambda r=r: one_run(r) for r in run_ids])
     runs = _summary_rows(spark, paths)
     per_run = runs.select(
         (F.col("full_fraud") / F.col("full_txns_amount")).alias("fraud_share"),
@@ -244,14 +261,15 @@ def forward_feature_selection(
     best = float("-inf")
     steps = []
     while remaining:
-        trials = []
-        for feature in remaining:
-            features = [*chosen, feature]
+
+        def trial(feature: str, chosen: tuple = tuple(chosen)) -> tuple[float, str]:
             label = f"select_{len(chosen) + 1}_{feature}"
             ratio = train_and_evaluate(
-                spark, run, preset, capacity, draws=None, features=features, label=label
+                spark, run, preset, capacity, draws=None, features=[*chosen, feature], label=label
             ).first()["relative_prevented_loss"]
-            trials.append((ratio if ratio is not None else float("-inf"), feature))
+            return (ratio if ratio is not None else float("-inf"), feature)
+
+        trials = _in_parallel([lambda f=f: trial(f) for f in remaining])
         ratio, feature = max(trials, key=lambda t: (t[0], -remaining.index(t[1])))
         if ratio <= best:
             break
