@@ -142,10 +142,12 @@ def review_capacity_summary(spark: SparkSession, folder: str, capacity: int = 40
 # --- encodings and datasets --------------------------------------------------------------------
 
 
-def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Training rows of the default split, written once to the shared folder and read back,
-    so the jobs that pass over them several times do not split again each time."""
+def _training_rows(spark: SparkSession, folder: str, materialize: bool = True) -> DataFrame:
+    """Training rows of the default split. With ``materialize`` they are written once to the
+    shared folder and read back, so jobs that pass over them several times split only once."""
     split = sampling.hash_split(read_transactions(spark, folder))
+    if not materialize:
+        return sampling.split_outputs(split)[0]
     work = new_run_folder(spark, "split")
     split.write.mode("overwrite").partitionBy("split").parquet(join_path(work, "transactions"))
     return spark.read.parquet(join_path(work, "transactions", "split=train"))
@@ -153,14 +155,14 @@ def _training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequency_encoding_fit(spark: SparkSession, folder: str, features=("posEntryMode",)) -> DataFrame:
     """Cumulative-frequency encodings fitted on the training rows of the default split."""
-    return encoding.fit_frequency_encoding(_training_rows(spark, folder), list(features))
+    return encoding.fit_frequency_encoding(_training_rows(spark, folder, materialize=False), list(features))
 
 
 def frequency_encoding_multi(spark: SparkSession, folder: str) -> DataFrame:
     """Encodings of the four stored-dictionary features fitted on the training rows in one scan,
     to refresh a stale stored dictionary."""
     return encoding.fit_frequency_encoding(
-        _training_rows(spark, folder), ["posEntryMode", "mcc", "merchantCountry", "merchantZip"]
+        _training_rows(spark, folder, materialize=False), ["posEntryMode", "mcc", "merchantCountry", "merchantZip"]
     )
 
 
@@ -425,12 +427,11 @@ def train_logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_scores_job(spark: SparkSession, folder: str, preset: str = "v0.3") -> DataFrame:
-    """Scores of the unlabelled dataset of all rows from a saved, reloaded preset model."""
+    """Validation-row scores from a preset model that was saved and loaded back."""
     run = _prepared(spark, folder, "predict")
     model_path = join_path(run.folder, f"model_{preset}")
     save_model(train_gbt(run.train_dataset, preset), model_path)
-    unlabelled = model_dataset(read_transactions(spark, folder), None, run.dictionary)
-    return predict_scores(load_model(model_path), unlabelled)
+    return predict_scores(load_model(model_path), run.validate_dataset)
 
 
 def end_to_end_run(spark: SparkSession, folder: str, run_id: str = "run-01", preset: str = "v0.3") -> DataFrame:
