@@ -377,6 +377,39 @@ def evaluate(
     return summarize(ledger, keys)
 
 
+def review_precision_by_month(rows: DataFrame, capacity: int = DEFAULT_CAPACITY, keys: Sequence[str] = ()) -> DataFrame:
+    """Per key and month, how good the reviewed work list is: rows reviewed, frauds among them,
+    their share (precision), the share of the month's frauds caught (recall) and the share of
+    the month's fraud value caught (value recall, NULL when the month has no fraud value)."""
+    keys = list(keys)
+    flag = _checked_flag()
+    value = flag * cents("transactionAmount")
+    totals = rows.groupBy(*keys, "year_month").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.sum(flag).alias("fraud_count"),
+        F.sum(value).alias("_fraud_cents"),
+    )
+    top = review_queue(rows, capacity, keys).groupBy(*keys, "year_month").agg(
+        F.count(F.lit(1)).alias("reviewed"),
+        F.sum(flag).alias("reviewed_frauds"),
+        F.sum(value).alias("_caught_cents"),
+    )
+    joined = totals.join(top, [*keys, "year_month"], "left")
+    reviewed = F.coalesce(F.col("reviewed"), F.lit(0)).cast("long")
+    caught = F.coalesce(F.col("reviewed_frauds"), F.lit(0)).cast("long")
+    caught_cents = F.coalesce(F.col("_caught_cents"), F.lit(0))
+    return joined.select(
+        *keys,
+        "year_month",
+        "txn_count",
+        reviewed.alias("reviewed"),
+        caught.alias("reviewed_frauds"),
+        F.when(reviewed > 0, caught / reviewed).alias("precision"),
+        F.when(F.col("fraud_count") > 0, caught / F.col("fraud_count")).alias("recall"),
+        F.when(F.col("_fraud_cents") != 0, caught_cents / F.col("_fraud_cents")).alias("value_recall"),
+    )
+
+
 def capacity_sweep(rows: DataFrame, capacities: Sequence[int] = (0, 30, 60, 120, 240, 480)) -> DataFrame:
     """Loss, baseline loss, prevented loss and ratio for each monthly capacity."""
     summary = summarize(ledgers(rows, capacities))

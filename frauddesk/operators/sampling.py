@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from frauddesk.functions.calendar import calendar_parts
 from frauddesk.functions.hashing import HASH_BITS, salted_hash, time_text
 from frauddesk.operators.ranking import Cut, expand_copies, find_cut, key_compare, number_rows
-from frauddesk.schemas import TRANSACTION_COLUMNS
 
 #: Default salt of the training/validation split.
 SPLIT_SALT = "42fish"
@@ -158,7 +157,6 @@ __all__ = [
     "REVIEW_SALT",
     "SPLIT_SALT",
     "TEST_FLAG_SALT",
-    "TRANSACTION_COLUMNS",
     "bernoulli_sample",
     "hash_row_order",
     "hash_split",

@@ -81,6 +81,11 @@ def model_scores_evaluation(spark: SparkSession, folder: str, capacity: int = 12
     return evaluation.evaluate(_scored(spark, folder, None), capacity, keys=["modelName"])
 
 
+def review_precision_by_month(spark: SparkSession, folder: str, capacity: int = 120) -> DataFrame:
+    """Per deployed model and month: precision, recall and value recall of top-K review."""
+    return evaluation.review_precision_by_month(_scored(spark, folder, None), capacity, keys=["modelName"])
+
+
 def capacity_sweep(spark: SparkSession, folder: str, model: str = "trees_v2") -> DataFrame:
     """Loss and advantage over random review as the monthly capacity grows."""
     return evaluation.capacity_sweep(_scored(spark, folder, model))
