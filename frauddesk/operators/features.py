@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frauddesk.operators.encoding import apply_frequency_encoding, check_coverage
+from frauddesk.operators.encoding import apply_frequency_encoding, check_coverage, require_features_encoded
 from frauddesk.operators.labels import label_join
 from frauddesk.schemas import MODEL_DATASET_COLUMNS
 
@@ -43,7 +43,8 @@ def model_dataset(
 ) -> DataFrame:
     """Build the model dataset from transaction rows, their reports and a fitted dictionary.
 
-    Without ``reports`` every flag is -1 (unknown), for scoring new data. With ``validate`` the
+    Without ``reports`` every flag is -1 (unknown), for scoring new data. Every text column but
+    the id must have dictionary rows. With ``validate`` the
     dictionary's coverage is checked first, so a missing value fails the job early; the
     encoding itself also refuses unseen values when the rows are computed. Without ``strict``
     an unseen value is encoded as NULL instead, for callers that quarantine such rows.
@@ -65,4 +66,5 @@ def model_dataset(
     ordered = base.select(
         *[c for c in MODEL_DATASET_COLUMNS if c not in categorical], *categorical
     )
+    require_features_encoded(ordered, dictionary)
     return apply_frequency_encoding(ordered, dictionary, categorical, strict=strict)
