@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from frauddesk.operators.ranking import running_total
 from frauddesk.schemas import NULL_CATEGORY
 
-#: A dictionary with at most this many rows per feature is broadcast to the lookups.
-BROADCAST_DICTIONARY_ROWS = 1_000_000
-
-
 def category_of(column: str):
     """The column as text, with NULL shown as the category ``NULL``."""
     return F.coalesce(F.col(column).cast("string"), F.lit(NULL_CATEGORY))
@@ -70,24 +66,25 @@ def fit_frequency_encoding(df: DataFrame, features: Sequence[str] = ("posEntryMo
 
 
 def lookup_table(dictionary: DataFrame, feature: str) -> DataFrame:
-    """The ``(category, encoding)`` rows of one feature, broadcast when small enough.
+    """The ``(category, encoding)`` rows of one feature, one per category, so a lookup never
+    multiplies rows.
 
-    The size is checked: a dictionary with more rows than ``BROADCAST_DICTIONARY_ROWS`` is
-    joined with a shuffle instead.
+    No broadcast is forced: a dictionary can be as large as the number of merchants. Spark
+    broadcasts it when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``,
+    and adaptive execution does so at run time from the measured size; larger ones are joined
+    with a shuffle.
     """
-    rows = dictionary.where(F.col("feature") == feature).select("category", "encoding")
-    if rows.count() <= BROADCAST_DICTIONARY_ROWS:
-        return F.broadcast(rows)
-    return rows
+    return dictionary.where(F.col("feature") == feature).select("category", "encoding").dropDuplicates(["category"])
 
 
-def require_features_encoded(
-    df: DataFrame, dictionary: DataFrame, id_col: str = "eventId"
-) -> list[str]:
-    """The text columns other than the id; each must have dictionary rows, else an error."""
+def require_features_encoded(df: DataFrame, features: Sequence[str], id_col: str = "eventId") -> list[str]:
+    """The text columns other than the id; each must be among the encoded ``features``.
+
+    This is a check of the schema only; whether the dictionary holds rows for each feature is
+    checked with its values (:func:`check_coverage`, or when the encoded rows are computed).
+    """
     text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name != id_col]
-    present = {r["feature"] for r in dictionary.select("feature").distinct().collect()}
-    missing = [c for c in text_cols if c not in present]
+    missing = [c for c in text_cols if c not in set(features)]
     if missing:
         raise ValueError(f"no encoding for text columns {missing}")
     return text_cols

@@ -66,5 +66,5 @@ def model_dataset(
     ordered = base.select(
         *[c for c in MODEL_DATASET_COLUMNS if c not in categorical], *categorical
     )
-    require_features_encoded(ordered, dictionary)
+    require_features_encoded(ordered, categorical)
     return apply_frequency_encoding(ordered, dictionary, categorical, strict=strict)

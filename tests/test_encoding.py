@@ -67,7 +67,10 @@ def test_text_column_without_dictionary_is_an_error(spark):
     fitted = encoding.fit_frequency_encoding(spark.createDataFrame([("a",)], "c string"), ["c"])
     df = spark.createDataFrame([("e1", "a", "x")], "eventId string, c string, d string")
     with pytest.raises(ValueError):
-        encoding.require_features_encoded(df, fitted)
+        encoding.require_features_encoded(df, ["c"])
+    assert encoding.require_features_encoded(df, ["c", "d"]) == ["c", "d"]
+    with pytest.raises(Exception):
+        encoding.apply_frequency_encoding(df, fitted, ["c", "d"]).collect()
 
 
 def test_model_dataset_columns_and_flags(spark):
