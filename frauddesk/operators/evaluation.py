@@ -42,7 +42,8 @@ _LEDGER_PUBLIC = [
 ]
 
 
-def _month_columns(df: DataFrame) -> DataFrame:
+def with_month_columns(df: DataFrame) -> DataFrame:
+    """Add ``year_month`` (``2021_3``) and ``_month_index`` (consecutive month numbers)."""
     return df.withColumn("year_month", year_month("transactionTime")).withColumn(
         "_month_index", month_index("transactionTime")
     )
@@ -64,7 +65,7 @@ def scored_rows(
     s = s.select("modelName", "eventId", "score").dropDuplicates(["modelName", "eventId"])
     t = dedup_events(transactions.select("eventId", "transactionTime", "transactionAmount"))
     joined = s.join(t, "eventId")
-    return _month_columns(with_fraud_flag(joined, reports))
+    return with_month_columns(with_fraud_flag(joined, reports))
 
 
 def evaluation_rows(predictions: DataFrame, dataset: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def evaluation_rows(predictions: DataFrame, dataset: DataFrame, transactions: Da
     p = predictions.select("eventId", "score").dropDuplicates(["eventId"])
     flags = dataset.groupBy("eventId").agg(F.max("is_fraud_flag").cast("int").alias("is_fraud_flag"))
     t = dedup_events(transactions.select("eventId", "transactionTime", "transactionAmount"))
-    return _month_columns(p.join(flags, "eventId").join(t, "eventId"))
+    return with_month_columns(p.join(flags, "eventId").join(t, "eventId"))
 
 
 def _checked_flag() -> Column:

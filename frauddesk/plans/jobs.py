@@ -105,7 +105,7 @@ def amount_only_review(spark: SparkSession, folder: str, capacity: int = 10) ->
     """Loss left when the K largest transactions of each month are reviewed, with no model."""
     txns, reports = _tables(spark, folder)
     events = labels.dedup_events(txns.select("eventId", "transactionTime", "transactionAmount"))
-    rows = evaluation._month_columns(labels.with_fraud_flag(events, reports)).withColumn(
+    rows = evaluation.with_month_columns(labels.with_fraud_flag(events, reports)).withColumn(
         "score", F.col("transactionAmount")
     )
     return evaluation.monthly_fraud_loss(rows, capacity)

@@ -24,7 +24,7 @@ def _rows(spark, data=WORKED):
         [(e, s, f, a, ts(f"2017-0{m}-15 12:00:00")) for e, s, f, a, m in data],
         "eventId string, score double, is_fraud_flag int, transactionAmount double, transactionTime timestamp_ntz",
     )
-    return evaluation._month_columns(df)
+    return evaluation.with_month_columns(df)
 
 
 def test_worked_ledger(spark):
