@@ -53,6 +53,26 @@ def _latest(spark: SparkSession, path: str) -> DataFrame | None:
     return _latest_version(spark, path, 1 << 62)
 
 
+#: A batch with at most this many distinct keys is broadcast against the history.
+BROADCAST_BATCH_KEYS = 2_000_000
+
+
+def _unseen(fresh: DataFrame, seen: DataFrame | None, keys: list[str]) -> DataFrame:
+    """Rows of ``fresh`` whose keys are not in ``seen``.
+
+    ``fresh`` is one micro-batch and ``seen`` everything committed before it. When the batch's
+    key count is under ``BROADCAST_BATCH_KEYS`` its keys are broadcast and the history is only
+    scanned (its key columns) to find the repeats; otherwise both sides are shuffled.
+    """
+    if seen is None:
+        return fresh
+    batch_keys = fresh.select(*keys).dropDuplicates(keys)
+    if batch_keys.count() <= BROADCAST_BATCH_KEYS:
+        repeated = seen.select(*keys).join(F.broadcast(batch_keys), keys, "left_semi")
+        return fresh.join(repeated, keys, "left_anti")
+    return fresh.join(seen.select(*keys), keys, "left_anti")
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int, key: str = "batch") -> None:
     df.write.mode("overwrite").parquet(join_path(path, f"{key}={batch_id}"))
 
@@ -96,11 +116,11 @@ def ingest_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        fresh = cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False).dropDuplicates(["eventId"])
-        seen = _committed(s, table, batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.select("eventId"), "eventId", "left_anti")
-        _write_batch(fresh, table, batch_id)
+        fresh = cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False).dropDuplicates(["eventId"]).persist()
+        try:
+            _write_batch(_unseen(fresh, _committed(s, table, batch_id), ["eventId"]), table, batch_id)
+        finally:
+            fresh.unpersist()
 
     _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), merge, checkpoint)
 
@@ -137,9 +157,7 @@ def scoring_stream(
         s = batch.sparkSession
         fresh = cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False).dropDuplicates(["eventId"])
         for done_path in (scores_path, quarantine_path):
-            done = _committed(s, done_path, batch_id)
-            if done is not None:
-                fresh = fresh.join(done.select("eventId"), "eventId", "left_anti")
+            fresh = _unseen(fresh, _committed(s, done_path, batch_id), ["eventId"])
         fresh = fresh.persist()
         try:
             dataset = model_dataset(fresh, None, dictionary, validate=False, strict=False)
@@ -255,22 +273,24 @@ def fraud_ledger_stream(
         old_events = _committed(s, events_path, batch_id)
         old_reported = _committed(s, reported_path, batch_id)
 
-        new_events = (
+        new_events = _unseen(
             batch.where(F.col("kind") == "txn")
             .select("eventId", "transactionTime", "transactionAmount")
-            .dropDuplicates(["eventId"])
+            .dropDuplicates(["eventId"]),
+            old_events,
+            ["eventId"],
         )
-        if old_events is not None:
-            new_events = new_events.join(old_events.select("eventId"), "eventId", "left_anti")
         new_events = new_events.select(
             "eventId",
             "transactionAmount",
             year_month("transactionTime").alias("year_month"),
             month_index("transactionTime").alias("_month_index"),
         )
-        new_reported = batch.where(F.col("kind") == "report").select("eventId").dropDuplicates(["eventId"])
-        if old_reported is not None:
-            new_reported = new_reported.join(old_reported, "eventId", "left_anti")
+        new_reported = _unseen(
+            batch.where(F.col("kind") == "report").select("eventId").dropDuplicates(["eventId"]),
+            old_reported,
+            ["eventId"],
+        )
         _write_batch(new_events, events_path, batch_id)
         _write_batch(new_reported, reported_path, batch_id)
         new_events = s.read.parquet(join_path(events_path, f"batch={batch_id}"))
@@ -381,15 +401,11 @@ class LabelStore:
                 .select("eventId", "transactionTime", "transactionAmount")
                 .dropDuplicates(["eventId"])
             )
-            seen = self._existing(self.events_path)
-            if seen is not None:
-                fresh = fresh.join(seen.select("eventId"), "eventId", "left_anti")
+            fresh = _unseen(fresh, self._existing(self.events_path), ["eventId"])
             fresh.write.mode("overwrite").parquet(join_path(self.events_path, f"part={part}"))
         if reports is not None:
             pairs = cast_by_name(reports, REPORT_TYPES, keep_extra=False).dropDuplicates(["eventId", "reportedTime"])
-            seen = self._existing(self.pairs_path)
-            if seen is not None:
-                pairs = pairs.join(seen, ["eventId", "reportedTime"], "left_anti")
+            pairs = _unseen(pairs, self._existing(self.pairs_path), ["eventId", "reportedTime"])
             pairs.write.mode("overwrite").parquet(join_path(self.pairs_path, f"part={part}"))
 
     def table(self) -> DataFrame:

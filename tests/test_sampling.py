@@ -1,5 +1,5 @@
 """Splits, samples and hash orders: exact counts, independence from partitioning, and
-agreement with a brute-force sort on the driver."""
+agreement with a brute-force sort in plain Python."""
 
 from __future__ import annotations
 
