@@ -4,7 +4,8 @@
     python -m frauddesk evaluate_results /data/fraud --out /data/out/summary --format json
 
 The job reads the delivered tables in the folder and its result is shown, or written with
-``--out`` (Parquet by default). ``--list`` prints the job names.
+``--out`` (Parquet by default; jobs with several outputs, such as the split, write each of them
+under that folder). ``--list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -46,7 +47,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in known or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
     spark = SparkSession.builder.appName(f"frauddesk-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.folder)
+    job = known[args.job]
+    if args.out and "out" in inspect.signature(job).parameters:
+        job(spark, args.folder, out=args.out)
+        return
+    result = job(spark, args.folder)
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
     else:

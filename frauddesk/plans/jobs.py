@@ -28,6 +28,7 @@ from frauddesk.sources.tables import (
     read_transactions,
 )
 from frauddesk import streaming
+from frauddesk.sources.sinks import write_encoding_json, write_parquet, write_summary_json
 
 #: Run ids of the repeated-split comparisons; each is also its split's salt.
 COMPARISON_RUN_IDS = [f"run-{i:02d}" for i in range(1, 11)]
@@ -71,9 +72,15 @@ def random_review_baseline(
     return sim.select("year_month", "txn_count", "random_investigations_fraud_loss_sum")
 
 
-def evaluate_results(spark: SparkSession, folder: str, model: str = "trees_v2", capacity: int = 120) -> DataFrame:
-    """One-row summary of top-K review against random review for a deployed model."""
-    return evaluation.evaluate(_scored(spark, folder, model), capacity)
+def evaluate_results(
+    spark: SparkSession, folder: str, model: str = "trees_v2", capacity: int = 120, out: str | None = None
+) -> DataFrame:
+    """One-row summary of top-K review against random review for a deployed model; with
+    ``out`` it is also written there as one JSON object."""
+    summary = evaluation.evaluate(_scored(spark, folder, model), capacity)
+    if out:
+        write_summary_json(summary, out)
+    return summary
 
 
 def model_scores_evaluation(spark: SparkSession, folder: str, capacity: int = 120) -> DataFrame:
@@ -158,9 +165,15 @@ def _training_rows(spark: SparkSession, folder: str, materialize: bool = True) -
     return spark.read.parquet(join_path(work, "transactions", "split=train"))
 
 
-def frequency_encoding_fit(spark: SparkSession, folder: str, features=("posEntryMode",)) -> DataFrame:
-    """Cumulative-frequency encodings fitted on the training rows of the default split."""
-    return encoding.fit_frequency_encoding(_training_rows(spark, folder, materialize=False), list(features))
+def frequency_encoding_fit(
+    spark: SparkSession, folder: str, features=("posEntryMode",), out: str | None = None
+) -> DataFrame:
+    """Cumulative-frequency encodings fitted on the training rows of the default split; with
+    ``out`` the dictionary is also written there as JSON, feature to category to encoding."""
+    fitted = encoding.fit_frequency_encoding(_training_rows(spark, folder, materialize=False), list(features))
+    if out:
+        write_encoding_json(fitted, out)
+    return fitted
 
 
 def frequency_encoding_multi(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,22 +189,30 @@ def category_counts(spark: SparkSession, folder: str, column: str = "posEntryMod
     return encoding.category_counts(read_transactions(spark, folder), column)
 
 
-def model_dataset_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled model dataset of the training rows, encoded with their own dictionary.
+def model_dataset_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The labelled model dataset of the training rows, encoded with their own dictionary;
+    with ``out`` it is also written there as Parquet.
 
     The dictionary is fitted on the very rows it encodes, so it covers them by construction
     and no separate coverage pass is needed.
     """
     train = _training_rows(spark, folder)
     dictionary = encoding.fit_frequency_encoding(train, ["posEntryMode"])
-    return model_dataset(train, read_reports(spark, folder), dictionary, validate=False)
+    dataset = model_dataset(train, read_reports(spark, folder), dictionary, validate=False)
+    if out:
+        write_parquet(dataset, out)
+    return dataset
 
 
-def unlabelled_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The model dataset of all transaction rows for scoring, every flag -1."""
+def unlabelled_dataset(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The model dataset of all transaction rows for scoring, every flag -1; with ``out`` it
+    is also written there as Parquet."""
     txns = read_transactions(spark, folder)
     dictionary = encoding.fit_frequency_encoding(txns, ["posEntryMode"])
-    return model_dataset(txns, None, dictionary, validate=False)
+    dataset = model_dataset(txns, None, dictionary, validate=False)
+    if out:
+        write_parquet(dataset, out)
+    return dataset
 
 
 def extended_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,9 +220,18 @@ def extended_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _extended(spark, folder)
 
 
-def stored_encoding_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows whose four categories the stored dictionary covers, encoded; the rest are held back."""
-    encoded, _ = encoding.encode_with_quarantine(read_transactions(spark, folder), read_dictionary(spark, folder))
+def stored_encoding_apply(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rows whose four categories the stored dictionary covers, encoded; the rest are held back.
+
+    With ``out``, the encoded rows are written to ``out/encoded`` and the held-back rows, with
+    the names of the features whose values were not found, to ``out/quarantine``.
+    """
+    encoded, quarantined = encoding.encode_with_quarantine(
+        read_transactions(spark, folder), read_dictionary(spark, folder)
+    )
+    if out:
+        write_parquet(encoded, join_path(out, "encoded"))
+        write_parquet(quarantined, join_path(out, "quarantine"))
     return encoded
 
 
@@ -225,22 +255,46 @@ def amount_weights_job(spark: SparkSession, folder: str) -> DataFrame:
 # --- ingest, splits, samples and orders --------------------------------------------------------
 
 
-def ingest_and_split(spark: SparkSession, folder: str, salt: str = sampling.SPLIT_SALT, fraction: float = 0.3) -> DataFrame:
-    """Every delivered row with ``split`` = ``validate`` or ``train`` by salted hash order."""
+def ingest_and_split(
+    spark: SparkSession,
+    folder: str,
+    salt: str = sampling.SPLIT_SALT,
+    fraction: float = 0.3,
+    out: str | None = None,
+) -> DataFrame:
+    """Every delivered row with ``split`` = ``validate`` or ``train`` by salted hash order.
+
+    With ``out``, the training and validation sets (without the ``split`` column) and the typed
+    reports are written there, and the written rows are returned.
+    """
     txns = cast_by_name(read_table(spark, folder, "transactions"), TRANSACTION_TYPES, keep_extra=False)
+    if out:
+        runs.ingest_and_split(spark, txns, read_table(spark, folder, "fraud_reports"), out, salt, fraction)
+        return spark.read.parquet(join_path(out, "transactions")).select(*TRANSACTION_COLUMNS, "split")
     return sampling.hash_split(txns, salt, fraction)
 
 
-def train_only_split(spark: SparkSession, folder: str, fraction: float = -1.0) -> DataFrame:
-    """Every delivered row, all of them training rows."""
+def train_only_split(spark: SparkSession, folder: str, fraction: float = -1.0, out: str | None = None) -> DataFrame:
+    """Every delivered row, all of them training rows; with ``out`` the training set and the
+    typed reports are written there and no validation set is."""
+    if fraction > -0.5:
+        raise ValueError(f"a training-only split needs a fraction of -0.5 or less, got {fraction}")
+    if out:
+        train, _, _ = runs.ingest_and_split(
+            spark, read_transactions(spark, folder), read_table(spark, folder, "fraud_reports"), out, "", fraction
+        )
+        return train.select(*TRANSACTION_COLUMNS)
     split = sampling.hash_split(read_transactions(spark, folder), fraction=fraction)
     train, _ = sampling.split_outputs(split)
     return train.select(*TRANSACTION_COLUMNS)
 
 
-def labels_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The fraud reports as a typed table, row for row."""
-    return cast_by_name(read_table(spark, folder, "fraud_reports"), REPORT_TYPES, keep_extra=False)
+def labels_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The fraud reports as a typed table, row for row; with ``out`` also written there."""
+    typed = cast_by_name(read_table(spark, folder, "fraud_reports"), REPORT_TYPES, keep_extra=False)
+    if out:
+        write_parquet(typed, out)
+    return typed
 
 
 def transaction_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,3 +64,30 @@ def test_repeated_runs_and_selection_mechanics(spark, tables, scratch):
     assert 1 <= len(steps) <= 2
     ratios = [s["relative_prevented_loss"] for s in steps]
     assert ratios == sorted(ratios) and steps[-1]["features"] == [s["feature"] for s in steps]
+
+
+def test_jobs_write_their_outputs(spark, scratch):
+    from frauddesk.plans import jobs
+
+    folder = os.path.join(data_root(), "sf0.001")
+    split = jobs.ingest_and_split(spark, folder, out=f"{scratch}/split")
+    assert {r["split"] for r in split.select("split").distinct().collect()} == {"train", "validate"}
+    for side in ("train", "validate"):
+        part = spark.read.parquet(f"{scratch}/split/transactions/split={side}")
+        assert "split" not in part.columns and part.count() > 0
+    assert spark.read.parquet(f"{scratch}/split/fraud_reports").count() == spark.read.parquet(
+        os.path.join(folder, "fraud_reports.parquet")
+    ).count()
+    only = jobs.train_only_split(spark, folder, out=f"{scratch}/only")
+    assert only.count() == spark.read.parquet(os.path.join(folder, "transactions.parquet")).count()
+    assert not os.path.exists(f"{scratch}/only/transactions/split=validate")
+    with pytest.raises(ValueError):
+        jobs.train_only_split(spark, folder, fraction=0.3)
+    jobs.stored_encoding_apply(spark, folder, out=f"{scratch}/encoded")
+    quarantine = spark.read.parquet(f"{scratch}/encoded/quarantine")
+    assert quarantine.count() > 0 and "failed_features" in quarantine.columns
+    summary = jobs.evaluate_results(spark, folder, out=f"{scratch}/summary.json").first()
+    saved = spark.read.json(f"{scratch}/summary.json").first()
+    assert saved["month_list"] == summary["month_list"]
+    jobs.frequency_encoding_fit(spark, folder, out=f"{scratch}/dictionary.json")
+    assert spark.read.text(f"{scratch}/dictionary.json").first()[0].startswith('{"posEntryMode":{')
