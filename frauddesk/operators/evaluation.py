@@ -115,8 +115,10 @@ def ledgers(
     keys = list(keys)
     flag = _checked_flag()
     value = flag * cents("transactionAmount")
+    # Counting scores (every scored row has one) keeps the score column in this branch, so its
+    # input is the same plan as the ranking branch's and Spark computes the scored rows once.
     totals = rows.groupBy(*keys, "year_month", "_month_index").agg(
-        F.count(F.lit(1)).alias("txn_count"),
+        F.count("score").alias("txn_count"),
         F.sum(cents("transactionAmount")).alias("_txn_cents"),
         F.sum(flag).alias("fraud_count"),
         F.sum(value).alias("_fraud_cents"),
