@@ -61,7 +61,7 @@ def scored_rows(
     Each event counts once: repeated score rows and repeat deliveries are collapsed, and scored
     events missing from the transactions are dropped. With ``model`` None every model is kept.
     """
-    s = scores if model is None else scores.where(F.col("modelName") == model)
+    s = scores.where(F.col("modelName").isNotNull()) if model is None else scores.where(F.col("modelName") == model)
     s = s.select("modelName", "eventId", "score").dropDuplicates(["modelName", "eventId"])
     t = dedup_events(transactions.select("eventId", "transactionTime", "transactionAmount"))
     joined = s.join(t, "eventId")
@@ -388,7 +388,7 @@ def review_precision_by_month(rows: DataFrame, capacity: int = DEFAULT_CAPACITY,
     flag = _checked_flag()
     value = flag * cents("transactionAmount")
     totals = rows.groupBy(*keys, "year_month").agg(
-        F.count(F.lit(1)).alias("txn_count"),
+        F.count("score").alias("txn_count"),
         F.sum(flag).alias("fraud_count"),
         F.sum(value).alias("_fraud_cents"),
     )
