@@ -178,24 +178,25 @@ def model_comparison(
     """Mean, population spread and range of each preset's prevented-loss ratio over runs.
 
     Each run id's split and datasets are built once and shared by all presets; each summary
-    is the one that run id and preset give alone.
+    is the one that run id and preset give alone. Runs are prepared, and models fitted, a few
+    at a time from driver threads.
     """
     for p in presets:
         preset_config(p)
-    paths = []
-    for run_id in run_ids:
-        run = prepare_run(spark, transactions, reports, run_id, out_dir)
+    prepared = _in_parallel(
+        [lambda r=r: prepare_run(spark, transactions, reports, r, out_dir) for r in run_ids]
+    )
 
-        def fit(preset: str, run: PreparedRun = run, run_id: str = run_id) -> str:
-            summary = train_and_evaluate(spark, run, preset, capacity, draws)
-            path = join_path(run.folder, f"comparison_{preset}.json")
-            write_summary_json(
-                summary.select(F.lit(preset).alias("preset"), F.lit(run_id).alias("run_id"), "relative_prevented_loss"),
-                path,
-            )
-            return path
+    def fit(run: PreparedRun, preset: str) -> str:
+        summary = train_and_evaluate(spark, run, preset, capacity, draws)
+        path = join_path(run.folder, f"comparison_{preset}.json")
+        write_summary_json(
+            summary.select(F.lit(preset).alias("preset"), F.lit(run.run_id).alias("run_id"), "relative_prevented_loss"),
+            path,
+        )
+        return path
 
-        paths += _in_parallel([lambda p=p: fit(p) for p in presets])
+    paths = _in_parallel([lambda r=r, p=p: fit(r, p) for r in prepared for p in presets])
     ratios = _summary_rows(spark, paths)
     r = F.col("relative_prevented_loss")
     return ratios.groupBy("preset").agg(
