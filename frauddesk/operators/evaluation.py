@@ -425,6 +425,14 @@ def capacity_sweep(rows: DataFrame, capacities: Sequence[int] = (0, 30, 60, 120,
     )
 
 
+def _mean_in_month_order(value: Column, order: Column) -> Column:
+    """Mean of ``value`` over the group's months, summed in month order so the result does not
+    depend on how partial sums meet; NULL values are left out."""
+    kept = F.filter(F.sort_array(F.collect_list(F.struct(order.alias("o"), value.alias("v")))), lambda x: x["v"].isNotNull())
+    total = F.aggregate(kept, F.lit(0.0), lambda acc, x: acc + x["v"])
+    return F.when(F.size(kept) > 0, total / F.size(kept))
+
+
 def loss_reduction_vs_random(ledger: DataFrame) -> DataFrame:
     """Unweighted mean over months of ``1 - loss / random loss``; months with zero random
     loss are left out."""
@@ -432,7 +440,8 @@ def loss_reduction_vs_random(ledger: DataFrame) -> DataFrame:
         F.col("random_investigations_fraud_loss_sum") != 0,
         F.lit(1.0) - F.col("fraud_loss_sum") / F.col("random_investigations_fraud_loss_sum"),
     )
-    return ledger.agg(F.count(r).alias("months"), F.avg(r).alias("reduction_in_loss"))
+    order = F.col("_month_index") if "_month_index" in ledger.columns else F.col("year_month")
+    return ledger.agg(F.count(r).alias("months"), _mean_in_month_order(r, order).alias("reduction_in_loss"))
 
 
 # --- Random monthly review by salted hash, as the exploration notebook tags it --------------
@@ -527,17 +536,18 @@ def review_capacity_summary(confusion: DataFrame, capacity: int = 400, share: fl
     """Capacity scaled to the data share (rounded half to even), reviews per row, and the loss
     with and without random review."""
     scaled = int(round(capacity * share))
-    full = F.sum("fraud_txn_amount")
-    after = F.sum("fraud_txn_amount_after_random_investigation")
+    full = from_cents(F.sum(cents("fraud_txn_amount")))
+    after = from_cents(F.sum(cents("fraud_txn_amount_after_random_investigation")))
     agg = confusion.agg(
         F.avg(F.col("txn_count").cast("double")).alias("average_txn_count"),
         full.alias("full_fraud_amount"),
         after.alias("fraud_amount_after_investigations"),
-        F.avg(
+        _mean_in_month_order(
             F.when(
                 F.col("full_txn_amount") != 0,
                 F.col("fraud_txn_amount_after_random_investigation") / F.col("full_txn_amount"),
-            )
+            ),
+            F.col("txn_year") * 12 + F.col("txn_month"),
         ).alias("mean_after_loss_fraction"),
     )
     return agg.select(

@@ -100,7 +100,7 @@ def capacity_sweep(spark: SparkSession, folder: str, model: str = "trees_v2") ->
 
 def loss_reduction_vs_random(spark: SparkSession, folder: str, model: str = "trees_v2", capacity: int = 36) -> DataFrame:
     """Mean monthly reduction of loss by top-K review relative to random review."""
-    return evaluation.loss_reduction_vs_random(evaluation.monthly_fraud_loss(_scored(spark, folder, model), capacity))
+    return evaluation.loss_reduction_vs_random(evaluation.ledgers(_scored(spark, folder, model), [capacity]))
 
 
 def precision_recall_lift(spark: SparkSession, folder: str) -> DataFrame:

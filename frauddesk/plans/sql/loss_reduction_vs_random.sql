@@ -37,6 +37,9 @@ ledger_out AS (
     FROM ledger
 ),
 r AS (
-    SELECT CASE WHEN random_loss <> 0 THEN 1.0 - (CAST(loss_cents AS DOUBLE) / 100) / random_loss END AS r FROM ledger_out
+    SELECT month_index, CASE WHEN random_loss <> 0 THEN 1.0 - (CAST(loss_cents AS DOUBLE) / 100) / random_loss END AS r FROM ledger_out
 )
-SELECT CAST(count(r) AS BIGINT) AS months, avg(r) AS reduction_in_loss FROM r
+SELECT CAST(count(r) AS BIGINT) AS months,
+       CASE WHEN count(r) > 0 THEN list_sum(list(r ORDER BY month_index) FILTER (WHERE r IS NOT NULL)) / count(r) END
+           AS reduction_in_loss
+FROM r
