@@ -577,7 +577,7 @@ def precision_recall_lift(rows: DataFrame, model_col: str = "modelName") -> Data
     descending score order use buckets of the score, so no model is ordered in one task.
     """
     flag = _checked_flag()
-    per_score = rows.groupBy(model_col, "score").agg(
+    per_score = rows.where(F.col("score").isNotNull()).groupBy(model_col, "score").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum(flag).alias("_pos")
     )
     bucket = F.least(F.greatest(F.floor(F.col("score") * (1 << 20)), F.lit(-1)), F.lit((1 << 20) + 1))
