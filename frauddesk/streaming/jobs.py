@@ -73,6 +73,18 @@ def _unseen(fresh: DataFrame, seen: DataFrame | None, keys: list[str]) -> DataFr
     return fresh.join(seen.select(*keys), keys, "left_anti")
 
 
+def _for_events(table: DataFrame, events: DataFrame) -> DataFrame:
+    """Rows of a large ``table`` whose ``eventId`` is among a micro-batch's ``events``.
+
+    With a batch under ``BROADCAST_BATCH_KEYS`` events the ids are broadcast, so the table is
+    scanned but not shuffled.
+    """
+    ids = events.select("eventId").dropDuplicates(["eventId"])
+    if ids.count() <= BROADCAST_BATCH_KEYS:
+        return table.join(F.broadcast(ids), "eventId", "left_semi")
+    return table.join(ids, "eventId", "left_semi")
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int, key: str = "batch") -> None:
     df.write.mode("overwrite").parquet(join_path(path, f"{key}={batch_id}"))
 
@@ -201,12 +213,15 @@ def review_queue_stream(
 
     The state is the queue itself (at most ``capacity`` rows a month): each batch ranks the
     previous queue together with the batch's newly scored events and writes the next version.
+    Scores and reports are first narrowed to the batch's events.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        arrived = cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False)
-        new_rows = scored_rows(arrived, reports, scores, model).select(
+        arrived = cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False).persist()
+        batch_scores = _for_events(scores.where(F.col("modelName") == model), arrived)
+        batch_reports = _for_events(reports, arrived)
+        new_rows = scored_rows(arrived, batch_reports, batch_scores, model).select(
             "year_month", "eventId", "score", "transactionAmount", "is_fraud_flag"
         )
         previous = _latest_version(s, state, batch_id)
@@ -214,6 +229,7 @@ def review_queue_stream(
             new_rows = previous.select(*new_rows.columns).unionByName(new_rows)
         queue = review_queue(new_rows.dropDuplicates(["eventId"]), capacity)
         _write_batch(queue.select(*_QUEUE_COLUMNS), state, batch_id, key="version")
+        arrived.unpersist()
 
     _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), update, checkpoint)
 
