@@ -180,8 +180,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
             sets = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
             yield pa.RecordBatch.from_arrays([chunk["block"], chunk["doc_id"], pa.array(sets, pa.binary())], names=["block", "doc_id", "shingles"])
 
+    # candidates grow with the corpus: a merge join at every size, never a broadcast that holds for small ones only
     confirmed = (
-        texts.join(blocks, "doc_id")
+        texts.join(blocks.hint("merge"), "doc_id")
         .mapInArrow(full_sets, "block long, doc_id long, shingles binary")
         .repartition("block")
         .sortWithinPartitions("block", "doc_id")
