@@ -360,16 +360,20 @@ def evaluate(
     draws: int | None = None,
     salt: str = DRAW_SALT,
     keys: Sequence[str] = (),
+    simulated: DataFrame | None = None,
 ) -> DataFrame:
     """The one-row evaluation summary (one row per key).
 
     With ``draws`` None the baseline is the exact random-review expectation; otherwise it is
-    the mean of that many simulated random reviews per month.
+    the mean of that many simulated random reviews per month. A baseline that is already known
+    can be given as ``simulated``, as :func:`random_review_simulation` returns it.
     """
     keys = list(keys)
     ledger = ledgers(rows, [capacity], keys)
-    if draws is not None:
-        simulated = random_review_simulation(rows, capacity, draws, salt, keys).select(
+    if simulated is None and draws is not None:
+        simulated = random_review_simulation(rows, capacity, draws, salt, keys)
+    if simulated is not None:
+        simulated = simulated.select(
             *keys, "year_month", F.col("random_investigations_fraud_loss_sum").alias("_simulated")
         )
         ledger = (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from frauddesk.functions.hashing import HASH_BITS
 
-#: Copies of one row beyond this many are expanded in several tasks rather than one.
+#: Copies of one row are expanded in pieces of this many rows, dealt out to different tasks.
 SPREAD_ABOVE = 1 << 17
 
 
@@ -72,14 +72,25 @@ def running_total(
 def expand_copies(df: DataFrame, first_col: str, count_col: str, out_col: str) -> DataFrame:
     """One row per copy, numbered ``first .. first + count - 1`` in ``out_col``.
 
-    Rows with very many copies are cut into pieces that are shuffled to different tasks
-    before they are expanded, so no single task writes them all.
+    Every row is cut into pieces that are dealt out before they are expanded, so no single task
+    writes all copies of a hot row.
     """
     first, count = F.col(first_col), F.col(count_col)
-    small = df.where(count <= SPREAD_ABOVE).withColumn(
-        out_col, F.explode(F.sequence(first, first + count - 1))
+    piece = F.lit(SPREAD_ABOVE).cast("long")
+    return (
+        df.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / piece).cast("long"))))
+        .repartition("_piece", first_col)
+        .withColumn(
+            out_col,
+            F.explode(
+                F.sequence(
+                    first + F.col("_piece") * piece,
+                    F.least(first + count - 1, first + (F.col("_piece") + 1) * piece - 1),
+                )
+            ),
+        )
+        .drop("_piece")
     )
-    return small.unionByName(_spread(df.where(count > SPREAD_ABOVE), first_col, count_col, out_col))
 
 
 def number_rows(
@@ -98,88 +109,17 @@ def number_rows(
     The distinct groups are checkpointed (eagerly) in the session's checkpoint folder.
     """
     keys = list(dict.fromkeys([*partition_cols, hash_col, *tie_cols, *payload_cols]))
-    # The distinct groups feed the bucket totals, the bucket windows and the hot-group branch;
-    # checkpointing them in the shared folder computes the hashes and the grouping once.
+    # The distinct groups feed the bucket totals and the bucket windows; checkpointing them in
+    # the shared folder computes the hashes and the grouping once.
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
     rest = [c for c in payload_cols if c not in tie_cols and c != hash_col and c not in partition_cols]
     order_names = [hash_col, *tie_cols, *rest]
     order = [F.col(c).asc_nulls_first() for c in order_names]
     bucket = F.shiftright(F.col(hash_col), HASH_BITS - bits)
     ranked = running_total(groups, partition_cols, [(bucket, False)], order, ["_copies"], ["_last"])
-    small = (
-        ranked.where(F.col("_copies") <= SPREAD_ABOVE)
-        .withColumn("_first", F.col("_last") - F.col("_copies") + 1)
-        .withColumn(out_col, F.explode(F.sequence(F.col("_first"), F.col("_last"))))
-    )
-    big = _spread(_big_group_starts(groups, partition_cols, bucket, order_names), "_first", "_copies", out_col)
+    firsts = ranked.withColumn("_first", F.col("_last") - F.col("_copies") + 1)
     outputs = list(dict.fromkeys([*partition_cols, *payload_cols]))
-    return small.select(*outputs, out_col).unionByName(big.select(*outputs, out_col))
-
-
-def _sorts_before(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    """Lexicographic ``left < right`` with NULL first in every position."""
-    before, equal = F.lit(False), F.lit(True)
-    for a, b in zip(left, right):
-        less = F.coalesce((a.isNull() & b.isNotNull()) | (a < b), F.lit(False))
-        before = before | (equal & less)
-        equal = equal & a.eqNullSafe(b)
-    return before
-
-
-def _big_group_starts(
-    groups: DataFrame, partition_cols: Sequence[str], bucket: Column, order_names: Sequence[str]
-) -> DataFrame:
-    """First numbers of the groups with more than ``SPREAD_ABOVE`` copies.
-
-    Such groups number at most ``rows / SPREAD_ABOVE``, so they are broadcast; each one's first
-    number is its bucket's offset plus the copies ordered before it in its bucket.
-    """
-    g = groups.withColumn("_b", bucket)
-    big = g.where(F.col("_copies") > SPREAD_ABOVE)
-    totals = g.groupBy(*partition_cols, "_b").agg(F.sum("_copies").alias("_n"))
-    to_here = Window.partitionBy(*partition_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = totals.select(*partition_cols, "_b", (F.sum("_n").over(to_here) - F.col("_n")).alias("_offset"))
-    renamed = big.select(*[F.col(c).alias(f"_k_{c}") for c in [*partition_cols, "_b", *order_names]], "_copies")
-    on = [g[c].eqNullSafe(renamed[f"_k_{c}"]) for c in [*partition_cols, "_b"]]
-    earlier = _sorts_before([g[c] for c in order_names], [renamed[f"_k_{c}"] for c in order_names])
-    before = (
-        g.select(*partition_cols, "_b", *order_names, F.col("_copies").alias("_other"))
-        .join(F.broadcast(renamed.drop("_copies")), on + [earlier])
-        .groupBy(*[f"_k_{c}" for c in [*partition_cols, "_b", *order_names]])
-        .agg(F.sum("_other").alias("_before"))
-    )
-    key_names = [f"_k_{c}" for c in [*partition_cols, "_b", *order_names]]
-    starts = renamed.join(before, key_names, "left").join(
-        offsets.select(*[F.col(c).alias(f"_k_{c}") for c in [*partition_cols, "_b"]], "_offset"),
-        [f"_k_{c}" for c in [*partition_cols, "_b"]],
-    )
-    first = F.col("_offset") + F.coalesce(F.col("_before"), F.lit(0)) + 1
-    payload = [c for c in groups.columns if c not in ("_copies",)]
-    return starts.select(
-        *[F.col(f"_k_{c}").alias(c) for c in payload if f"_k_{c}" in starts.columns],
-        "_copies",
-        first.alias("_first"),
-    )
-
-
-def _spread(df: DataFrame, first_col: str, count_col: str, out_col: str) -> DataFrame:
-    """Expand rows with very many copies in pieces shuffled to different tasks."""
-    first, count = F.col(first_col), F.col(count_col)
-    piece = F.lit(SPREAD_ABOVE).cast("long")
-    return (
-        df.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / piece).cast("long"))))
-        .repartition("_piece", first_col)
-        .withColumn(
-            out_col,
-            F.explode(
-                F.sequence(
-                    first + F.col("_piece") * piece,
-                    F.least(first + count - 1, first + (F.col("_piece") + 1) * piece - 1),
-                )
-            ),
-        )
-        .drop("_piece")
-    )
+    return expand_copies(firsts, "_first", "_copies", out_col).select(*outputs, out_col)
 
 
 @dataclass(frozen=True)

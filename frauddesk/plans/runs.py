@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frauddesk.operators.encoding import fit_frequency_encoding
-from frauddesk.operators.evaluation import DEFAULT_CAPACITY, DEFAULT_DRAWS, evaluate, evaluation_rows
+from frauddesk.operators.evaluation import (
+    DEFAULT_CAPACITY,
+    DEFAULT_DRAWS,
+    evaluate,
+    evaluation_rows,
+    random_review_simulation,
+)
 from frauddesk.operators.features import model_dataset
 from frauddesk.operators.models import load_model, predict_scores, preset_config, save_model, train_gbt
 from frauddesk.operators.sampling import hash_split
@@ -113,6 +119,18 @@ def prepare_run(
     )
 
 
+def random_baseline(spark: SparkSession, run: PreparedRun, capacity: int, draws: int) -> DataFrame:
+    """Simulated random review of a run's validation rows, written once under the run's folder.
+
+    It depends on no model, so every preset trained on the run shares it.
+    """
+    everyone = run.validate_dataset.select("eventId", F.lit(0.0).alias("score"))
+    rows = evaluation_rows(everyone, run.validate_dataset, run.validate)
+    path = join_path(run.folder, "random_review")
+    write_parquet(random_review_simulation(rows, capacity, draws, run.run_id), path)
+    return spark.read.parquet(path)
+
+
 def train_and_evaluate(
     spark: SparkSession,
     run: PreparedRun,
@@ -121,10 +139,12 @@ def train_and_evaluate(
     draws: int | None = DEFAULT_DRAWS,
     features: Sequence[str] | None = None,
     label: str | None = None,
+    baseline: DataFrame | None = None,
 ) -> DataFrame:
     """Train a preset on a prepared run, score its validation rows and write the summary.
 
-    With ``draws`` None the baseline is the exact random-review expectation.
+    With ``draws`` None the baseline is the exact random-review expectation; ``baseline`` is the run's
+    :func:`random_baseline` where it is already known. Returns the written summary.
     """
     preset_config(preset)
     name = label or preset
@@ -134,10 +154,10 @@ def train_and_evaluate(
     write_parquet(predict_scores(load_model(model_path), run.validate_dataset), predictions_path)
     predictions = spark.read.parquet(predictions_path)
     rows = evaluation_rows(predictions, run.validate_dataset, run.validate)
-    summary = evaluate(rows, capacity, draws=draws, salt=run.run_id)
+    summary = evaluate(rows, capacity, draws=draws, salt=run.run_id, simulated=baseline)
     summary_path = join_path(run.folder, f"summary_{name}.json")
     write_summary_json(summary, summary_path)
-    return summary.select(*SUMMARY_COLUMNS)
+    return spark.read.schema(summary.schema).json(summary_path).select(*SUMMARY_COLUMNS)
 
 
 def end_to_end_run(
@@ -183,12 +203,15 @@ def model_comparison(
     """
     for p in presets:
         preset_config(p)
-    prepared = _in_parallel(
-        [lambda r=r: prepare_run(spark, transactions, reports, r, out_dir) for r in run_ids]
-    )
 
-    def fit(run: PreparedRun, preset: str) -> str:
-        summary = train_and_evaluate(spark, run, preset, capacity, draws)
+    def prepare(run_id: str) -> tuple[PreparedRun, DataFrame]:
+        run = prepare_run(spark, transactions, reports, run_id, out_dir)
+        return run, random_baseline(spark, run, capacity, draws)
+
+    prepared = _in_parallel([lambda r=r: prepare(r) for r in run_ids])
+
+    def fit(run: PreparedRun, baseline: DataFrame, preset: str) -> str:
+        summary = train_and_evaluate(spark, run, preset, capacity, draws, baseline=baseline)
         path = join_path(run.folder, f"comparison_{preset}.json")
         write_summary_json(
             summary.select(F.lit(preset).alias("preset"), F.lit(run.run_id).alias("run_id"), "relative_prevented_loss"),
@@ -196,7 +219,7 @@ def model_comparison(
         )
         return path
 
-    paths = _in_parallel([lambda r=r, p=p: fit(r, p) for r in prepared for p in presets])
+    paths = _in_parallel([lambda r=r, b=b, p=p: fit(r, b, p) for r, b in prepared for p in presets])
     ratios = _summary_rows(spark, paths)
     r = F.col("relative_prevented_loss")
     return ratios.groupBy("preset").agg(

@@ -117,6 +117,19 @@ def test_hot_copies_are_spread(spark, monkeypatch):
     assert [r["eventId"] for r in sorted(out, key=lambda r: r["n"])][0] == "cold"
 
 
+def test_hot_rows_with_a_null_tie_are_numbered_once(spark, monkeypatch):
+    from frauddesk.operators import ranking
+
+    monkeypatch.setattr(ranking, "SPREAD_ABOVE", 8)
+    rows = [("hot", None, 5)] * 50 + [(f"e{i}", None if i % 3 else i, i % 11) for i in range(200)]
+    df = spark.createDataFrame(rows, "eventId string, reported long, _h long")
+    out = number_rows(df, "_h", ["eventId", "reported"], ["eventId", "reported"], "n").collect()
+    order = sorted(rows, key=lambda r: (r[2], r[0], r[1] is not None, r[1] or 0))
+    assert [(r["eventId"], r["reported"], r["n"]) for r in sorted(out, key=lambda r: r["n"])] == [
+        (e, t, i) for i, (e, t, _) in enumerate(order, 1)
+    ]
+
+
 def test_bernoulli_sample_bounds_and_repeatability(spark):
     rows = [{"eventId": f"e{i}"} for i in range(4000)] + [{"eventId": "e7"}] * 3
     df = transactions(spark, rows)
