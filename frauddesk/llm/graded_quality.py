@@ -64,15 +64,15 @@ class GradeModel:
         return _sigmoid(_sums(self.weights, found, bounds)[:, None] - self.thresholds)
 
 
-def fit_grades(graded: DataFrame, per_grade: int = 4000, least_documents: int = 8, penalty: float = 5e-4, steps: int = 300) -> GradeModel:
-    """Learn from ``text`` and ``grade`` (0, 1, ...) of ``graded``; rows with a NULL in either are left out.
+def fit_grades(documents: DataFrame, ratings: DataFrame, per_grade: int = 4000, least_documents: int = 8, penalty: float = 5e-4, steps: int = 300) -> GradeModel:
+    """Learn from ``text`` of ``documents`` and ``grade`` (0, 1, ...) of ``ratings``, matched by doc_id.
 
-    At most ``per_grade`` documents of each grade, picked by a hash of doc_id, are used, and features
+    Rows with a NULL in either are left out. At most ``per_grade`` ratings of each grade, picked by a hash of doc_id, are used, and features
     seen in fewer than ``least_documents`` of them are ignored. Each grade counts equally.
     """
     order = Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = graded.where("text IS NOT NULL AND grade IS NOT NULL").select("doc_id", "text", "grade")
-    picked = rows.select("doc_id", "grade").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_grade).select("doc_id")
+    rated = ratings.where("grade IS NOT NULL").select("doc_id", "grade")
+    picked = rated.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_grade).select("doc_id", "grade")
 
     def extract(batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -80,8 +80,8 @@ def fit_grades(graded: DataFrame, per_grade: int = 4000, least_documents: int =
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found, pa.int32()))
             yield pa.RecordBatch.from_arrays([chunk["doc_id"], chunk["grade"], lists], names=["doc_id", "grade", "found"])
 
-    # at most per_grade rows for each grade, so the ids can be sent to every task
-    sample = rows.join(F.broadcast(picked), "doc_id").mapInArrow(extract, "doc_id long, grade int, found array<int>").toArrow().sort_by("doc_id")
+    # at most per_grade rows for each grade, so they can be sent to every task and no text is shuffled
+    sample = documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(picked), "doc_id").mapInArrow(extract, "doc_id long, grade int, found array<int>").toArrow().sort_by("doc_id")
     if not sample.num_rows:
         return GradeModel(np.zeros(1 << BITS), np.zeros(1))
     lists = sample["found"].combine_chunks()

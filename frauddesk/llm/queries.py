@@ -89,7 +89,7 @@ def quality_grades(spark: SparkSession, folder: str, least_probability: float =
     documents = read_table(spark, folder, "documents")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("toxic") == 0) & (F.col("quality") == 1), 2)
     ratings = read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
-    graded = grade_documents(documents, fit_grades(documents.select("doc_id", "text").join(ratings, "doc_id")))
+    graded = grade_documents(documents, fit_grades(documents, ratings))
     tail = lambda k: F.coalesce(F.try_element_at("tails", F.lit(k)), F.lit(0.0))
     return graded.select("doc_id", "expected_grade", tail(1).alias("p_not_toxic"), tail(2).alias("p_good"), (tail(1) >= least_probability).alias("kept"))
 

@@ -137,7 +137,7 @@ def test_languages_grades_and_scores_hold_out(spark):
     languages = {r["doc_id"]: r for r in identify_languages(documents, fit_language_model(known)).collect()}
     assert all(languages[i]["lang_pred"] == row[1] for i, row in enumerate(rows) if row[1])
     assert [languages[i]["lang_pred"] for i in (400, 401, 402)] == ["und"] * 3
-    grades = {r["doc_id"]: r["expected_grade"] for r in grade_documents(documents, fit_grades(known)).collect()}
+    grades = {r["doc_id"]: r["expected_grade"] for r in grade_documents(documents, fit_grades(documents, known)).collect()}
     assert sum(abs(grades[i] - row[2]) < 0.5 for i, row in enumerate(rows)) > 380 and len(grades) == 403
     scores = {r["doc_id"]: r for r in score_documents(documents, train_network(documents)).collect()}
     assert (scores[400]["n_tokens"], scores[400]["log_likelihood"], scores[400]["mean_log_likelihood"]) == (0, 0.0, None)
@@ -153,7 +153,7 @@ def test_empty_tables(spark):
         benchmark_hits(empty, items),
         find_personal_data(empty, fit_secrets(empty)),
         identify_languages(empty, fit_language_model(empty)),
-        grade_documents(empty, fit_grades(empty)),
+        grade_documents(empty, fit_grades(empty, empty)),
         score_documents(empty, train_network(empty)),
     ):
         assert found.count() == 0
