@@ -35,16 +35,17 @@ PRESETS = {
 SEED = 42
 
 
-def spread_over_cores(data: DataFrame) -> DataFrame:
-    """Give the learner at least one partition per core.
+#: Training rows in one partition of a learner's input.
+ROWS_PER_PARTITION = 1 << 15
 
-    Iterative learners pass over their cached input many times; input read from a few large
-    files would otherwise keep most cores idle. Well-partitioned input is left as it is.
+
+def learner_input(data: DataFrame) -> DataFrame:
+    """Training rows dealt evenly over as many partitions as their number asks for.
+
+    Iterative learners run several short jobs a round over their cached input, so a partition should hold
+    enough rows to be worth a task. The number of partitions depends on the rows alone, not on the cluster.
     """
-    cores = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        return data.repartition(cores)
-    return data
+    return data.repartition(max(1, -(-data.count() // ROWS_PER_PARTITION)))
 
 
 def preset_config(preset: str) -> dict:
@@ -76,7 +77,7 @@ def train_gbt(
     elif config["weights"] == "amount":
         data = amount_weights(data, label_col)
     data = data.select(*features, F.col(label_col).cast("double").alias("_label"), *(["weight"] if config["weights"] else []))
-    data = spread_over_cores(data).persist()
+    data = learner_input(data).persist()
     try:
         gbt = GBTClassifier(
             featuresCol="_features",
@@ -104,7 +105,7 @@ def train_logistic(
     which is MLlib's mean-loss objective with ``regParam = 1 / rows``.
     """
     features = list(features)
-    data = spread_over_cores(dataset.select(*features, F.col(label_col).cast("double").alias("_label"))).persist()
+    data = learner_input(dataset.select(*features, F.col(label_col).cast("double").alias("_label"))).persist()
     try:
         rows = data.count()
         if rows == 0:

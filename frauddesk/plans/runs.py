@@ -35,7 +35,7 @@ from frauddesk.sources.tables import cast_by_name
 PRESET_NAMES = ["v0.0", "v0.1", "v0.2", "v0.3"]
 
 #: Model fits submitted to the cluster at the same time by the repeated-run jobs.
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 
 def _in_parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
