@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from frauddesk.functions.calendar import month_index, year_month
 from frauddesk.functions.money import cents, from_cents
-from frauddesk.operators.evaluation import review_queue, scored_rows
+from frauddesk.operators.evaluation import review_queue, scored_rows, with_month_columns
 from frauddesk.operators.features import model_dataset
+from frauddesk.operators.labels import dedup_events
 from frauddesk.operators.models import load_model, predict_scores
 from frauddesk.plans.storage import join_path
 from frauddesk.schemas import REPORT_SCHEMA, REPORT_TYPES, TRANSACTION_SCHEMA, TRANSACTION_TYPES
@@ -23,10 +24,13 @@ from frauddesk.sources.tables import cast_by_name
 # --- shared helpers --------------------------------------------------------------------------
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was written there yet; any other failure is an error."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -43,46 +47,29 @@ def _latest_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     table = _read_or_none(spark, path)
     if table is None or "version" not in table.columns:
         return None
-    versions = [r["version"] for r in table.select("version").distinct().collect() if r["version"] < batch_id]
-    if not versions:
-        return None
-    return table.where(F.col("version") == max(versions)).drop("version")
+    newest = table.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
+    return None if newest is None else table.where(F.col("version") == newest).drop("version")
 
 
 def _latest(spark: SparkSession, path: str) -> DataFrame | None:
     return _latest_version(spark, path, 1 << 62)
 
 
-#: A batch with at most this many distinct keys is broadcast against the history.
-BROADCAST_BATCH_KEYS = 2_000_000
-
-
 def _unseen(fresh: DataFrame, seen: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Rows of ``fresh`` whose keys are not in ``seen``.
+    """Rows of ``fresh``, one micro-batch, whose keys are not in ``seen``, everything committed before it.
 
-    ``fresh`` is one micro-batch and ``seen`` everything committed before it. When the batch's
-    key count is under ``BROADCAST_BATCH_KEYS`` its keys are broadcast and the history is only
-    scanned (its key columns) to find the repeats; otherwise both sides are shuffled.
+    The history is first narrowed to the batch's keys, so that both joins have a side no larger than the batch;
+    Spark broadcasts that side when it is small.
     """
     if seen is None:
         return fresh
-    batch_keys = fresh.select(*keys).dropDuplicates(keys)
-    if batch_keys.count() <= BROADCAST_BATCH_KEYS:
-        repeated = seen.select(*keys).join(F.broadcast(batch_keys), keys, "left_semi")
-        return fresh.join(repeated, keys, "left_anti")
-    return fresh.join(seen.select(*keys), keys, "left_anti")
+    repeated = seen.select(*keys).join(fresh.select(*keys), keys, "left_semi")
+    return fresh.join(repeated, keys, "left_anti")
 
 
 def _for_events(table: DataFrame, events: DataFrame) -> DataFrame:
-    """Rows of a large ``table`` whose ``eventId`` is among a micro-batch's ``events``.
-
-    With a batch under ``BROADCAST_BATCH_KEYS`` events the ids are broadcast, so the table is
-    scanned but not shuffled.
-    """
-    ids = events.select("eventId").dropDuplicates(["eventId"])
-    if ids.count() <= BROADCAST_BATCH_KEYS:
-        return table.join(F.broadcast(ids), "eventId", "left_semi")
-    return table.join(ids, "eventId", "left_semi")
+    """Rows of a large ``table`` whose ``eventId`` is among a few ``events``."""
+    return table.join(events.select("eventId"), "eventId", "left_semi")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, key: str = "batch") -> None:
@@ -195,6 +182,7 @@ def read_stream_scores(spark: SparkSession, out: str) -> DataFrame:
 
 # --- monthly review queue ---------------------------------------------------------------------
 
+_OPEN_COLUMNS = ["eventId", "transactionTime", "transactionAmount"]
 _QUEUE_COLUMNS = ["year_month", "eventId", "score", "review_rank", "transactionAmount", "is_fraud_flag"]
 
 
@@ -209,34 +197,44 @@ def review_queue_stream(
     capacity: int = 120,
     max_files_per_batch: int | None = None,
 ) -> None:
-    """Keep each month's top-``capacity`` queue as transactions arrive, late ones included.
+    """Keep each month's top-``capacity`` queue as transactions, scores and reports arrive, late ones included.
 
-    The state is the queue itself (at most ``capacity`` rows a month): each batch ranks the
-    previous queue together with the batch's newly scored events and writes the next version.
-    Scores and reports are first narrowed to the batch's events.
+    The state is what can still be in the queue: each month's best ``capacity`` events so far, and events that
+    have no score yet. Every batch adds its events and prunes the rest. When all deliveries are read, the queue
+    is ranked and flagged from the state with the scores and reports as they are then, also if no transaction
+    was new, and written as its next version.
     """
+    open_path, queue_path = join_path(state, "open"), join_path(state, "queue")
+    scores = scores.where(F.col("modelName") == model)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        arrived = cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False).persist()
-        batch_scores = _for_events(scores.where(F.col("modelName") == model), arrived)
-        batch_reports = _for_events(reports, arrived)
-        new_rows = scored_rows(arrived, batch_reports, batch_scores, model).select(
-            "year_month", "eventId", "score", "transactionAmount", "is_fraud_flag"
-        )
-        previous = _latest_version(s, state, batch_id)
+        events = cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False).select(*_OPEN_COLUMNS)
+        previous = _latest_version(batch.sparkSession, open_path, batch_id)
         if previous is not None:
-            new_rows = previous.select(*new_rows.columns).unionByName(new_rows)
-        queue = review_queue(new_rows.dropDuplicates(["eventId"]), capacity)
-        _write_batch(queue.select(*_QUEUE_COLUMNS), state, batch_id, key="version")
-        arrived.unpersist()
+            events = previous.select(*_OPEN_COLUMNS).unionByName(events)
+        events = dedup_events(events).persist()
+        try:
+            known = _for_events(scores, events).select("eventId", "score").dropDuplicates(["eventId"])
+            marked = with_month_columns(events.join(known, "eventId", "left"))
+            best = review_queue(marked.where(F.col("score").isNotNull()), capacity)
+            still_open = best.select(*_OPEN_COLUMNS).unionByName(marked.where(F.col("score").isNull()).select(*_OPEN_COLUMNS))
+            _write_batch(still_open, open_path, batch_id, key="version")
+        finally:
+            events.unpersist()
 
     _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), update, checkpoint)
+    events = _latest(spark, open_path)
+    if events is None:
+        return
+    rows = scored_rows(events, _for_events(reports, events), _for_events(scores, events), model)
+    written = _read_or_none(spark, queue_path)
+    version = 0 if written is None else (written.agg(F.max("version")).first()[0] or 0) + 1
+    _write_batch(review_queue(rows, capacity).select(*_QUEUE_COLUMNS), queue_path, version, key="version")
 
 
 def read_review_queue(spark: SparkSession, state: str) -> DataFrame:
     """The latest review queue written by :func:`review_queue_stream`."""
-    found = _latest(spark, state)
+    found = _latest(spark, join_path(state, "queue"))
     if found is None:
         return spark.createDataFrame(
             [],
@@ -388,67 +386,98 @@ def read_fraud_ledger(spark: SparkSession, state: str, capacity: int = 10) -> Da
 # --- labelled transactions kept by merging ----------------------------------------------------
 
 
+_LABELLED = (
+    "eventId string, transactionTime timestamp_ntz, transactionAmount double, is_fraud_flag int, "
+    "first_reported_time timestamp_ntz, report_days bigint"
+)
+
+
 class LabelStore:
     """A labelled-transactions table keyed by event, kept current by merging batches.
 
-    Transactions and reports may arrive in any number of batches in either order. The store
-    keeps the distinct events and the distinct ``(eventId, reportedTime)`` pairs it has seen,
-    each merge appending only what is new, so merging a batch twice changes nothing and the
-    result does not depend on batch order. A report that arrives before its transaction
-    applies once the transaction arrives.
+    Transactions and reports may arrive in any number of batches in either order, and merging a batch twice
+    changes nothing. The labelled table is stored in ``slices`` by a hash of the event id. A merge reads and
+    rewrites only the slices that its batch touches, each as one file of a new version, so a merge that was cut
+    short leaves every slice either old or new, and merging the batch again completes it. Older versions are
+    left in place. Reports are kept beside the table in the same slices: one that arrives before its transaction
+    applies once the transaction arrives. Merges must not run at the same time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, slices: int = 64):
         self.spark = spark
-        self.path = path
-        self.events_path = join_path(path, "events")
-        self.pairs_path = join_path(path, "report_pairs")
-
-    def _existing(self, path: str) -> DataFrame | None:
-        found = _read_or_none(self.spark, path)
-        return None if found is None else found.drop("part")
+        self.slices = slices
+        self.labelled_path = join_path(path, "labelled")
+        self.reports_path = join_path(path, "reports")
+
+    def _sliced(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("slice", F.pmod(F.xxhash64("eventId"), F.lit(self.slices)).cast("int"))
+
+    def _labelled(self) -> DataFrame | None:
+        return _read_or_none(self.spark, self.labelled_path, f"{_LABELLED}, version bigint, part string, slice int")
+
+    def _current(self, slices: list[int] | None = None) -> DataFrame:
+        """The newest version of the given slices, or of all."""
+        stored = self._labelled()
+        if stored is None:
+            return self.spark.createDataFrame([], f"{_LABELLED}, slice int")
+        wanted = stored if slices is None else stored.where(F.col("slice").isin(slices))
+        by_version: dict[int, list[int]] = {}
+        for row in wanted.groupBy("slice").agg(F.max("version").alias("version")).collect():  # one row a slice
+            by_version.setdefault(row["version"], []).append(row["slice"])
+        newest = F.lit(False)
+        for version, members in by_version.items():
+            newest = newest | ((F.col("version") == version) & F.col("slice").isin(members))
+        return stored.where(newest).drop("version", "part")
+
+    def _reports(self, slices: list[int]) -> DataFrame:
+        found = _read_or_none(self.spark, self.reports_path, "reportedTime timestamp_ntz, eventId string, slice int")
+        if found is None:
+            return self.spark.createDataFrame([], "reportedTime timestamp_ntz, eventId string, slice int")
+        return found.where(F.col("slice").isin(slices))
 
     def merge(self, transactions: DataFrame | None = None, reports: DataFrame | None = None) -> None:
         """Merge a batch of transactions and/or reports into the store."""
-        part = uuid.uuid4().hex
+        events = pairs = None
         if transactions is not None:
-            fresh = (
-                cast_by_name(transactions, TRANSACTION_TYPES, keep_extra=False)
-                .select("eventId", "transactionTime", "transactionAmount")
-                .dropDuplicates(["eventId"])
-            )
-            fresh = _unseen(fresh, self._existing(self.events_path), ["eventId"])
-            fresh.write.mode("overwrite").parquet(join_path(self.events_path, f"part={part}"))
+            typed = cast_by_name(transactions, TRANSACTION_TYPES, keep_extra=False)
+            events = self._sliced(dedup_events(typed.select("eventId", "transactionTime", "transactionAmount"))).persist()
         if reports is not None:
-            pairs = cast_by_name(reports, REPORT_TYPES, keep_extra=False).dropDuplicates(["eventId", "reportedTime"])
-            pairs = _unseen(pairs, self._existing(self.pairs_path), ["eventId", "reportedTime"])
-            pairs.write.mode("overwrite").parquet(join_path(self.pairs_path, f"part={part}"))
-
-    def table(self) -> DataFrame:
-        """One row per event: time, amount, fraud flag, first report time and report days."""
-        events = self._existing(self.events_path)
-        if events is None:
-            return self.spark.createDataFrame(
-                [],
-                "eventId string, transactionTime timestamp_ntz, transactionAmount double, "
-                "is_fraud_flag int, first_reported_time timestamp_ntz, report_days bigint",
-            )
-        pairs = self._existing(self.pairs_path)
-        if pairs is None:
-            pairs = self.spark.createDataFrame([], "reportedTime timestamp_ntz, eventId string")
-        per_event = pairs.groupBy("eventId").agg(
-            F.min("reportedTime").alias("first_reported_time"),
-            F.count(F.lit(1)).alias("report_days"),
+            pairs = self._sliced(cast_by_name(reports, REPORT_TYPES, keep_extra=False).dropDuplicates()).persist()
+        batch = [df for df in (events, pairs) if df is not None]
+        try:
+            touched = sorted({row["slice"] for df in batch for row in df.select("slice").distinct().collect()})
+            if pairs is not None:
+                fresh = _unseen(pairs, self._reports(touched), ["slice", "eventId", "reportedTime"])
+                fresh.repartition("slice").write.mode("append").partitionBy("slice").parquet(self.reports_path)
+            self._rewrite(touched, events)
+        finally:
+            for df in batch:
+                df.unpersist()
+
+    def _rewrite(self, touched: list[int], events: DataFrame | None) -> None:
+        """Write the touched slices anew from their events, those of the batch, and all their reports."""
+        known = self._current(touched).select("eventId", "transactionTime", "transactionAmount", "slice")
+        every = known if events is None else dedup_events(known.unionByName(events))
+        per_event = self._reports(touched).groupBy("slice", "eventId").agg(
+            F.min("reportedTime").alias("first_reported_time"), F.count_distinct("reportedTime").alias("report_days")
         )
-        joined = events.join(per_event, "eventId", "left")
-        return joined.select(
+        merged = every.join(per_event, ["slice", "eventId"], "left").select(
             "eventId",
             "transactionTime",
             "transactionAmount",
-            F.when(F.col("report_days").isNotNull(), 1).otherwise(0).cast("int").alias("is_fraud_flag"),
+            F.col("report_days").isNotNull().cast("int").alias("is_fraud_flag"),
             "first_reported_time",
-            F.coalesce(F.col("report_days"), F.lit(0)).cast("long").alias("report_days"),
+            F.coalesce("report_days", F.lit(0)).cast("long").alias("report_days"),
+            "slice",
         )
+        stored = self._labelled()
+        newest = None if stored is None else stored.agg(F.max("version")).first()[0]
+        folder = join_path(self.labelled_path, f"version={0 if newest is None else newest + 1}", f"part={uuid.uuid4().hex}")
+        merged.repartition(self.slices, "slice").write.partitionBy("slice").parquet(folder)
+
+    def table(self) -> DataFrame:
+        """One row per event: time, amount, fraud flag, first report time and report days."""
+        return self._current().drop("slice")
 
 
 __all__ = [

@@ -3,6 +3,7 @@ of order and across stopped and restarted runs."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -91,6 +92,35 @@ def test_review_queue_stream_takes_late_rows(spark, scratch):
     assert_same_rows(got.collect(), expected.collect())
 
 
+def test_review_queue_stream_takes_late_scores_and_reports(spark, scratch):
+    txns, scores, reps = (read(spark, _folder()) for read in (read_transactions, read_scores, read_reports))
+    inbox, state, checkpoint = f"{scratch}/inbox", f"{scratch}/state", f"{scratch}/checkpoint"
+    early = F.pmod(F.xxhash64("eventId"), F.lit(2)) == 0
+    first, second = _pieces(txns, 2)
+    deliveries = [(first, scores.where(early), reps.where(early)), (second, scores.where(early), reps), (None, scores, reps)]
+    for rows, known_scores, known_reports in deliveries:
+        if rows:
+            _deliver(spark, rows, TRANSACTION_SCHEMA, inbox)
+        streaming.review_queue_stream(
+            spark, streaming.Delivery(inbox), known_scores, known_reports, state, checkpoint, "trees_v2", 5
+        )
+    expected = jobs.monthly_review_queue(spark, _folder(), "trees_v2", 5)
+    assert_same_rows(streaming.read_review_queue(spark, state).collect(), expected.collect())
+
+
+def test_label_store_rewrites_only_touched_slices(spark, scratch):
+    txns, reps = read_transactions(spark, _folder()), read_reports(spark, _folder())
+    store = streaming.LabelStore(spark, f"{scratch}/store", slices=8)
+    store.merge(transactions=txns)
+    assert store.table().where("is_fraud_flag = 1").count() == 0
+    one = reps.join(txns.select("eventId"), "eventId", "left_semi").orderBy("eventId").limit(1).select(*reps.columns)
+    store.merge(reports=one)
+    written = [len(glob.glob(f"{scratch}/store/labelled/version={version}/*/slice=*")) for version in (0, 1)]
+    assert written == [8, 1]
+    assert [r["eventId"] for r in store.table().where("is_fraud_flag = 1").collect()] == [one.first()["eventId"]]
+    assert store.table().count() == txns.select("eventId").distinct().count()
+
+
 def test_label_store_is_order_free_and_idempotent(spark, scratch):
     txns = read_transactions(spark, _folder())
     reps = read_reports(spark, _folder())
