@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     result = job(spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.format(args.format).save(args.out)
     else:
         result.show(args.show, truncate=False)
 

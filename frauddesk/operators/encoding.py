@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from frauddesk.operators.ranking import running_total
 from frauddesk.schemas import NULL_CATEGORY
 
+
 def category_of(column: str):
     """The column as text, with NULL shown as the category ``NULL``."""
     return F.coalesce(F.col(column).cast("string"), F.lit(NULL_CATEGORY))
@@ -44,9 +45,10 @@ def _long_categories(df: DataFrame, features: Sequence[str]) -> DataFrame:
 def fit_frequency_encoding(df: DataFrame, features: Sequence[str] = ("posEntryMode",)) -> DataFrame:
     """Fit encodings of ``features`` on ``df``: ``(feature, category, row_count, encoding)``.
 
-    All features are counted in one scan. The running counts are computed per feature with
-    buckets of equal row counts, so a feature with very many categories is not ordered in a
-    single task.
+    All features are counted in one scan. The categories are then dealt over tasks by ranges of
+    their order, taken from the data, so a feature with very many categories is never ordered in
+    a single task, however alike their names and counts. The counts are checkpointed (eagerly) in
+    the session's checkpoint folder, which fixes the ranges.
     """
     counts = (
         _long_categories(df, list(features))
@@ -54,8 +56,8 @@ def fit_frequency_encoding(df: DataFrame, features: Sequence[str] = ("posEntryMo
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
     order = [F.col("row_count").desc(), F.col("category").asc()]
-    buckets = [(F.col("row_count"), True), (F.substring("category", 1, 2), False)]
-    running = running_total(counts, ["feature"], buckets, order, ["row_count"], ["_running"])
+    counts = counts.repartitionByRange("feature", *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    running = running_total(counts, ["feature"], [(F.col("_range"), False)], order, ["row_count"], ["_running"])
     totals = counts.groupBy("feature").agg(F.sum("row_count").alias("_total"))
     return running.join(totals, "feature").select(
         "feature",

@@ -91,10 +91,22 @@ def _check_capacity(capacity: int) -> None:
         raise ValueError(f"monthly review capacity must be >= 0, got {capacity}")
 
 
+#: Hash slices of a month that are ranked apart when more rows are reviewed than Spark cuts on map tasks.
+QUEUE_SLICES = 64
+
+
 def review_queue(rows: DataFrame, capacity: int = DEFAULT_CAPACITY, keys: Sequence[str] = ()) -> DataFrame:
-    """Per month, the ``capacity`` rows with the highest score (ties by ``eventId``), ranked 1..K."""
+    """Per month, the ``capacity`` rows with the highest score (ties by ``eventId``), ranked 1..K.
+
+    Spark cuts each month to K rows on every map task, but only for K up to a session setting. Above it
+    the best K of each hash slice of a month are found first, so that no task sorts a whole month.
+    """
     _check_capacity(capacity)
-    order = Window.partitionBy(*keys, "year_month").orderBy(F.col("score").desc(), F.col("eventId").asc())
+    by_score = [F.col("score").desc(), F.col("eventId").asc()]
+    if capacity > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        slices = Window.partitionBy(*keys, "year_month", F.pmod(F.xxhash64("eventId"), F.lit(QUEUE_SLICES))).orderBy(*by_score)
+        rows = rows.withColumn("_place", F.row_number().over(slices)).where(F.col("_place") <= capacity).drop("_place")
+    order = Window.partitionBy(*keys, "year_month").orderBy(*by_score)
     ranked = rows.withColumn("review_rank", F.row_number().over(order))
     return ranked.where(F.col("review_rank") <= capacity)
 

@@ -147,8 +147,8 @@ def predict_scores(model: PipelineModel, dataset: DataFrame, id_col: str = "even
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save a fitted pipeline, replacing what was there."""
-    model.write().overwrite().save(path)
+    """Save a fitted pipeline; a path that holds a model already is an error."""
+    model.write().save(path)
     return path
 
 

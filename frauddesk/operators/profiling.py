@@ -182,22 +182,26 @@ def continuous_histogram(
 
 def beta_credible_bands(histogram: DataFrame, low_q: float = 0.05, high_q: float = 0.95) -> DataFrame:
     """For each bin and class, the ``low_q`` and ``high_q`` quantiles of Beta(k + 1, n - k + 1),
-    with k the bin's count and n the class total: a credible band for the bin's share."""
+    with k the bin's count and n the class total: a credible band for the bin's share.
+
+    ``histogram`` may also be a :func:`category_risk_profile`; its ``category`` then stands for the bin.
+    """
+    name = "bin" if "bin" in histogram.columns else "category"
     long = histogram.select(
-        "bin",
+        name,
         F.explode(
             F.array(
                 F.struct(F.lit("non_target").alias("class"), F.col("non_target_count").cast("long").alias("k")),
                 F.struct(F.lit("target").alias("class"), F.col("target_count").cast("long").alias("k")),
             )
         ).alias("_c"),
-    ).select("bin", "_c.class", "_c.k")
+    ).select(name, "_c.class", "_c.k")
     totals = long.groupBy("class").agg(F.sum("k").alias("n"))
     joined = long.join(F.broadcast(totals), "class")
     a = F.col("k") + 1
     b = F.col("n") - F.col("k") + 1
     return joined.select(
-        "bin",
+        name,
         "class",
         "k",
         "n",

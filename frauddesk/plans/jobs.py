@@ -28,7 +28,7 @@ from frauddesk.sources.tables import (
     read_transactions,
 )
 from frauddesk import streaming
-from frauddesk.sources.sinks import write_encoding_json, write_parquet, write_summary_json
+from frauddesk.sources.sinks import read_encoding_json, write_encoding_json, write_parquet, write_summary_json
 
 #: Run ids of the repeated-split comparisons; each is also its split's salt.
 COMPARISON_RUN_IDS = [f"run-{i:02d}" for i in range(1, 11)]
@@ -75,12 +75,11 @@ def random_review_baseline(
 def evaluate_results(
     spark: SparkSession, folder: str, model: str = "trees_v2", capacity: int = 120, out: str | None = None
 ) -> DataFrame:
-    """One-row summary of top-K review against random review for a deployed model; with
-    ``out`` it is also written there as one JSON object."""
+    """One-row summary of top-K review against random review for a deployed model, written to
+    ``out`` as one JSON object."""
     summary = evaluation.evaluate(_scored(spark, folder, model), capacity)
-    if out:
-        write_summary_json(summary, out)
-    return summary
+    path = write_summary_json(summary, out or new_run_folder(spark, "summary"))
+    return spark.read.schema(summary.schema).json(path)
 
 
 def model_scores_evaluation(spark: SparkSession, folder: str, capacity: int = 120) -> DataFrame:
@@ -161,18 +160,24 @@ def _training_rows(spark: SparkSession, folder: str, materialize: bool = True) -
     if not materialize:
         return sampling.split_outputs(split)[0]
     work = new_run_folder(spark, "split")
-    split.write.mode("overwrite").partitionBy("split").parquet(join_path(work, "transactions"))
+    split.write.partitionBy("split").parquet(join_path(work, "transactions"))
     return spark.read.parquet(join_path(work, "transactions", "split=train"))
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so later steps neither repeat its work nor guess its size."""
+    return df.sparkSession.read.parquet(write_parquet(df, path))
+
+
 def frequency_encoding_fit(
     spark: SparkSession, folder: str, features=("posEntryMode",), out: str | None = None
 ) -> DataFrame:
-    """Cumulative-frequency encodings fitted on the training rows of the default split; with
-    ``out`` the dictionary is also written there as JSON, feature to category to encoding."""
+    """Cumulative-frequency encodings fitted on the training rows of the default split, written to
+    ``out`` as JSON, feature to category to encoding."""
     fitted = encoding.fit_frequency_encoding(_training_rows(spark, folder, materialize=False), list(features))
-    if out:
-        write_encoding_json(fitted, out)
+    work = new_run_folder(spark, "dictionary")
+    fitted = _written(fitted, join_path(work, "rows"))
+    write_encoding_json(fitted, out or join_path(work, "dictionary.json"))
     return fitted
 
 
@@ -190,29 +195,26 @@ def category_counts(spark: SparkSession, folder: str, column: str = "posEntryMod
 
 
 def model_dataset_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The labelled model dataset of the training rows, encoded with their own dictionary;
-    with ``out`` it is also written there as Parquet.
+    """The labelled model dataset of the training rows, encoded with their own dictionary and
+    written to ``out`` as Parquet.
 
     The dictionary is fitted on the very rows it encodes, so it covers them by construction
     and no separate coverage pass is needed.
     """
     train = _training_rows(spark, folder)
-    dictionary = encoding.fit_frequency_encoding(train, ["posEntryMode"])
+    work = new_run_folder(spark, "dataset")
+    dictionary = _written(encoding.fit_frequency_encoding(train, ["posEntryMode"]), join_path(work, "dictionary"))
     dataset = model_dataset(train, read_reports(spark, folder), dictionary, validate=False)
-    if out:
-        write_parquet(dataset, out)
-    return dataset
+    return _written(dataset, out or join_path(work, "rows"))
 
 
 def unlabelled_dataset(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The model dataset of all transaction rows for scoring, every flag -1; with ``out`` it
-    is also written there as Parquet."""
+    """The model dataset of all transaction rows for scoring, every flag -1, written to ``out`` as
+    Parquet."""
     txns = read_transactions(spark, folder)
-    dictionary = encoding.fit_frequency_encoding(txns, ["posEntryMode"])
-    dataset = model_dataset(txns, None, dictionary, validate=False)
-    if out:
-        write_parquet(dataset, out)
-    return dataset
+    work = new_run_folder(spark, "unlabelled")
+    dictionary = _written(encoding.fit_frequency_encoding(txns, ["posEntryMode"]), join_path(work, "dictionary"))
+    return _written(model_dataset(txns, None, dictionary, validate=False), out or join_path(work, "rows"))
 
 
 def extended_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,16 +225,15 @@ def extended_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def stored_encoding_apply(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rows whose four categories the stored dictionary covers, encoded; the rest are held back.
 
-    With ``out``, the encoded rows are written to ``out/encoded`` and the held-back rows, with
-    the names of the features whose values were not found, to ``out/quarantine``.
+    The encoded rows are written to ``out/encoded`` and the held-back rows, with the names of the
+    features whose values were not found, to ``out/quarantine``.
     """
     encoded, quarantined = encoding.encode_with_quarantine(
         read_transactions(spark, folder), read_dictionary(spark, folder)
     )
-    if out:
-        write_parquet(encoded, join_path(out, "encoded"))
-        write_parquet(quarantined, join_path(out, "quarantine"))
-    return encoded
+    out = out or new_run_folder(spark, "encoded")
+    write_parquet(quarantined, join_path(out, "quarantine"))
+    return _written(encoded, join_path(out, "encoded"))
 
 
 def encoding_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,37 +265,30 @@ def ingest_and_split(
 ) -> DataFrame:
     """Every delivered row with ``split`` = ``validate`` or ``train`` by salted hash order.
 
-    With ``out``, the training and validation sets (without the ``split`` column) and the typed
-    reports are written there, and the written rows are returned.
+    The training and validation sets (without the ``split`` column) and the typed reports are
+    written to ``out``, and the written rows are returned.
     """
     txns = cast_by_name(read_table(spark, folder, "transactions"), TRANSACTION_TYPES, keep_extra=False)
-    if out:
-        runs.ingest_and_split(spark, txns, read_table(spark, folder, "fraud_reports"), out, salt, fraction)
-        return spark.read.parquet(join_path(out, "transactions")).select(*TRANSACTION_COLUMNS, "split")
-    return sampling.hash_split(txns, salt, fraction)
+    out = out or new_run_folder(spark, "split")
+    runs.ingest_and_split(spark, txns, read_table(spark, folder, "fraud_reports"), out, salt, fraction)
+    return spark.read.parquet(join_path(out, "transactions")).select(*TRANSACTION_COLUMNS, "split")
 
 
 def train_only_split(spark: SparkSession, folder: str, fraction: float = -1.0, out: str | None = None) -> DataFrame:
-    """Every delivered row, all of them training rows; with ``out`` the training set and the
-    typed reports are written there and no validation set is."""
+    """Every delivered row, all of them training rows; the training set and the typed reports are
+    written to ``out`` and no validation set is."""
     if fraction > -0.5:
         raise ValueError(f"a training-only split needs a fraction of -0.5 or less, got {fraction}")
-    if out:
-        train, _, _ = runs.ingest_and_split(
-            spark, read_transactions(spark, folder), read_table(spark, folder, "fraud_reports"), out, "", fraction
-        )
-        return train.select(*TRANSACTION_COLUMNS)
-    split = sampling.hash_split(read_transactions(spark, folder), fraction=fraction)
-    train, _ = sampling.split_outputs(split)
+    out = out or new_run_folder(spark, "train-only")
+    reports = read_table(spark, folder, "fraud_reports")
+    train, _, _ = runs.ingest_and_split(spark, read_transactions(spark, folder), reports, out, "", fraction)
     return train.select(*TRANSACTION_COLUMNS)
 
 
 def labels_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The fraud reports as a typed table, row for row; with ``out`` also written there."""
+    """The fraud reports as a typed table, row for row, written to ``out``."""
     typed = cast_by_name(read_table(spark, folder, "fraud_reports"), REPORT_TYPES, keep_extra=False)
-    if out:
-        write_parquet(typed, out)
-    return typed
+    return _written(typed, out or new_run_folder(spark, "reports"))
 
 
 def transaction_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,7 +466,8 @@ def train_logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Test-row scores of the exploration's logistic-regression baseline."""
     txns, reports = _tables(spark, folder)
     extended = labels.extended_transactions(txns, reports)
-    dictionary = encoding.fit_frequency_encoding(extended, ["mcc", "posEntryMode"])
+    fitted = encoding.fit_frequency_encoding(extended, ["mcc", "posEntryMode"])
+    dictionary = _written(fitted, new_run_folder(spark, "dictionary"))
     encoded = encoding.apply_frequency_encoding(extended, dictionary, ["mcc", "posEntryMode"])
     flags = sampling.test_flag_split(txns)
     test_events = flags.where(F.col("is_test_flag") == 1).select("eventId").dropDuplicates(["eventId"])
@@ -485,12 +480,29 @@ def train_logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return predict_scores(model, test)
 
 
-def predict_scores_job(spark: SparkSession, folder: str, preset: str = "v0.3") -> DataFrame:
-    """Validation-row scores from a preset model that was saved and loaded back."""
-    run = _prepared(spark, folder, "predict")
-    model_path = join_path(run.folder, f"model_{preset}")
-    save_model(train_gbt(run.train_dataset, preset), model_path)
-    return predict_scores(load_model(model_path), run.validate_dataset)
+def predict_scores_job(
+    spark: SparkSession,
+    folder: str,
+    preset: str = "v0.3",
+    model_path: str | None = None,
+    dictionary_path: str | None = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Scores from a saved model, written to ``out`` as Parquet.
+
+    With ``model_path`` and ``dictionary_path``, a model and the JSON dictionary it was trained with, every
+    transaction row of ``folder`` is scored. Without them ``preset`` is trained and saved first, and scores
+    the validation rows.
+    """
+    if (model_path is None) != (dictionary_path is None):
+        raise ValueError("a saved model needs the dictionary it was trained with, and the other way round")
+    if model_path:
+        dataset = model_dataset(read_transactions(spark, folder), None, read_encoding_json(spark, dictionary_path))
+    else:
+        run = _prepared(spark, folder, "predict")
+        model_path = save_model(train_gbt(run.train_dataset, preset), join_path(run.folder, f"model_{preset}"))
+        dataset = run.validate_dataset
+    return _written(predict_scores(load_model(model_path), dataset), out or new_run_folder(spark, "predictions"))
 
 
 def end_to_end_run(spark: SparkSession, folder: str, run_id: str = "run-01", preset: str = "v0.3") -> DataFrame:

@@ -75,7 +75,7 @@ def ingest_and_split(
     only the training side exists and no validation folder is written.
     """
     split = hash_split(transactions, salt=salt, fraction=fraction)
-    split.write.mode("overwrite").partitionBy("split").parquet(join_path(folder, "transactions"))
+    split.write.partitionBy("split").parquet(join_path(folder, "transactions"))
     train = spark.read.parquet(join_path(folder, "transactions", "split=train"))
     validate = None
     if fraction > -0.5:
@@ -205,7 +205,7 @@ def model_comparison(
         preset_config(p)
 
     def prepare(run_id: str) -> tuple[PreparedRun, DataFrame]:
-        run = prepare_run(spark, transactions, reports, run_id, out_dir)
+        run = prepare_run(spark, transactions, reports, run_id, join_path(out_dir, "comparison"))
         return run, random_baseline(spark, run, capacity, draws)
 
     prepared = _in_parallel([lambda r=r: prepare(r) for r in run_ids])
@@ -243,7 +243,7 @@ def final_loss_metrics(
     """Over repeated runs of a preset with the exact random-review baseline: mean and
     population spread of the fraud share of value and of the loss reductions."""
     def one_run(run_id: str) -> str:
-        run = prepare_run(spark, transactions, reports, run_id, out_dir)
+        run = prepare_run(spark, transactions, reports, run_id, join_path(out_dir, "loss_metrics"))
         summary = train_and_evaluate(spark, run, preset, capacity, draws=None, label=f"{preset}_exact")
         path = join_path(run.folder, f"loss_metrics_{preset}.json")
         write_summary_json(summary.select(F.lit(run_id).alias("run_id"), *SUMMARY_COLUMNS), path)
@@ -277,7 +277,7 @@ def forward_feature_selection(
     model most improves the prevented-loss ratio (exact baseline), and the search stops when
     no candidate improves it. Returns ``step, feature, relative_prevented_loss, features``.
     """
-    run = prepare_run(spark, transactions, reports, run_id, out_dir)
+    run = prepare_run(spark, transactions, reports, run_id, join_path(out_dir, "selection"))
     remaining = list(candidates) if candidates is not None else [
         c for c in run.train_dataset.columns if c not in ("eventId", "is_fraud_flag")
     ]

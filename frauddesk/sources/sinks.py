@@ -10,29 +10,25 @@ _DICTIONARY_JSON_TYPE = T.MapType(T.StringType(), T.MapType(T.StringType(), T.Do
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
-    """Write ``df`` to ``path`` as Parquet, replacing what was there; returns the path."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` to ``path`` as Parquet; returns the path. A path that holds data already is an error."""
+    df.write.parquet(path)
     return path
 
 
 def write_summary_json(summary: DataFrame, path: str) -> str:
     """Write a one-row summary as a single JSON object with its column names as fields."""
-    summary.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    summary.coalesce(1).write.option("ignoreNullFields", False).json(path)
     return path
 
 
 def write_encoding_json(dictionary: DataFrame, path: str) -> str:
-    """Write ``(feature, category, encoding)`` rows as one JSON object, feature to category to value.
+    """Write ``(feature, category, encoding)`` rows as JSON mapping feature to category to value.
 
-    The object is built on the executors, one map per feature; only its text is written.
+    Each line is an object holding one category, ``{"mcc": {"5411": 0.21}}``; together they are the dictionary.
+    So a feature with very many categories is written by many tasks, and never held as one object.
     """
-    per_feature = dictionary.groupBy("feature").agg(
-        F.map_from_entries(F.collect_list(F.struct("category", "encoding"))).alias("m")
-    )
-    nested = per_feature.agg(
-        F.map_from_entries(F.collect_list(F.struct("feature", "m"))).alias("d")
-    )
-    nested.select(F.to_json("d").alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    nested = F.create_map("feature", F.create_map("category", "encoding"))
+    dictionary.select(F.to_json(nested).alias("value")).write.text(path)
     return path
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from frauddesk.operators import encoding
 from frauddesk.operators.features import model_dataset
+from frauddesk.operators.ranking import running_total
 from frauddesk.sources.sinks import read_encoding_json, write_encoding_json
 from tests.helpers import reports, transactions
 
@@ -46,6 +47,25 @@ def test_encodings_rise_strictly_to_one_over_many_categories(spark):
     assert rows[0]["category"] == "hot" and encodings[0] == pytest.approx(5000 / 25000)
 
 
+def test_alike_categories_are_ordered_by_several_tasks(spark, monkeypatch):
+    ranges = []
+
+    def total(counts, *rest):
+        ranges.append(counts.select("_range").distinct().count())
+        return running_total(counts, *rest)
+
+    monkeypatch.setattr(encoding, "running_total", total)
+    names = spark.range(100_000).select(F.format_string("account-%08d", "id").alias("c"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the table is small for a cluster
+    try:
+        fitted = encoding.fit_frequency_encoding(names, ["c"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    wrong = fitted.where(F.abs(F.col("encoding") - (F.substring("category", 9, 8).cast("int") + 1) / 100_000) > 1e-12)
+    assert fitted.count() == 100_000 and wrong.count() == 0
+    assert ranges[0] > 1
+
+
 def test_empty_feature_list_and_unknown_column_are_errors(spark):
     df = spark.createDataFrame([("a",)], "c string")
     with pytest.raises(ValueError):

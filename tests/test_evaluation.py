@@ -68,6 +68,15 @@ def test_capacity_sweep_never_loses_more_with_more_capacity(spark):
     assert sweep[0]["fraud_loss"] == 710 and sweep[0]["relative_prevented_loss"] is None
 
 
+def test_a_queue_longer_than_map_tasks_cut(spark):
+    rows = spark.range(5000).select(
+        F.lit("2024-01").alias("year_month"), F.col("id").cast("string").alias("eventId"), (F.col("id") % 1700).cast("double").alias("score")
+    )
+    queue = [(r["eventId"], r["review_rank"]) for r in evaluation.review_queue(rows, 1500).collect()]
+    best = sorted(range(5000), key=lambda i: (-(i % 1700), str(i)))[:1500]
+    assert sorted(queue, key=lambda q: q[1]) == [(str(i), rank) for rank, i in enumerate(best, 1)]
+
+
 def test_bad_inputs_are_rejected(spark):
     with pytest.raises(ValueError):
         evaluation.monthly_fraud_loss(_rows(spark), -1)

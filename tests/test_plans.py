@@ -9,7 +9,9 @@ import os
 
 import pytest
 
+from frauddesk.operators.encoding import encode_with_quarantine
 from frauddesk.plans import jobs
+from frauddesk.sources.tables import read_dictionary, read_transactions
 from tests.conftest import data_root
 
 
@@ -60,6 +62,7 @@ def test_top_k_is_limited_before_the_shuffle(spark, folder):
 
 
 def test_dictionary_lookups_are_broadcast(spark, folder):
-    plan = _plan(jobs.stored_encoding_apply(spark, folder))
+    encoded, _ = encode_with_quarantine(read_transactions(spark, folder), read_dictionary(spark, folder))
+    plan = _plan(encoded)
     assert plan.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in plan

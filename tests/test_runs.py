@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frauddesk.operators import evaluation
+from frauddesk.operators.models import save_model, train_gbt
 from frauddesk.plans import runs
 from frauddesk.sources.tables import read_reports, read_transactions
 from tests.conftest import data_root
@@ -91,3 +92,43 @@ def test_jobs_write_their_outputs(spark, scratch):
     assert saved["month_list"] == summary["month_list"]
     jobs.frequency_encoding_fit(spark, folder, out=f"{scratch}/dictionary.json")
     assert spark.read.text(f"{scratch}/dictionary.json").first()[0].startswith('{"posEntryMode":{')
+
+
+def test_jobs_without_a_target_write_to_a_folder_of_their_own(spark, scratch, monkeypatch):
+    from frauddesk.plans import jobs
+
+    made = []
+
+    def new_folder(_, label):
+        made.append(f"{scratch}/{label}-{len(made)}")
+        return made[-1]
+
+    monkeypatch.setattr(jobs, "new_run_folder", new_folder)
+    folder = os.path.join(data_root(), "sf0.001")
+    for job in (
+        jobs.ingest_and_split,
+        jobs.train_only_split,
+        jobs.labels_ingest,
+        jobs.frequency_encoding_fit,
+        jobs.model_dataset_job,
+        jobs.unlabelled_dataset,
+        jobs.stored_encoding_apply,
+        jobs.evaluate_results,
+    ):
+        before = len(made)
+        assert job(spark, folder).count() > 0
+        assert len(made) > before and all(os.path.isdir(path) for path in made[before:]), job.__name__
+
+
+def test_a_saved_model_scores_a_whole_folder(spark, tables, scratch):
+    from frauddesk.plans import jobs
+
+    txns, reps = tables
+    run = runs.prepare_run(spark, txns, reps, "saved", scratch)
+    model = save_model(train_gbt(run.train_dataset, "v0.0"), f"{scratch}/model")
+    dictionary = f"{scratch}/saved/encoding_dictionary.json"
+    folder = os.path.join(data_root(), "sf0.01")
+    scores = jobs.predict_scores_job(spark, folder, model_path=model, dictionary_path=dictionary, out=f"{scratch}/scores")
+    assert scores.count() == txns.count() == spark.read.parquet(f"{scratch}/scores").count()
+    with pytest.raises(ValueError):
+        jobs.predict_scores_job(spark, folder, model_path=model)
