@@ -70,9 +70,11 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, per_grade: int = 4000,
     Rows with a NULL in either are left out. At most ``per_grade`` ratings of each grade, picked by a hash of doc_id, are used, and features
     seen in fewer than ``least_documents`` of them are ignored. Each grade counts equally.
     """
-    order = Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rated = ratings.where("grade IS NOT NULL").select("doc_id", "grade")
-    picked = rated.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_grade).select("doc_id", "grade")
+    picked = ratings.where("grade IS NOT NULL").select("doc_id", "grade", F.pmod(F.xxhash64("doc_id"), F.lit(256)).alias("slice"))
+    for group in (["grade", "slice"], ["grade"]):  # first within slices, so that no task ranks all ratings of a grade
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
+        picked = picked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_grade).drop("place")
+    picked = picked.select("doc_id", "grade")
 
     def extract(batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
