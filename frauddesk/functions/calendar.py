@@ -61,3 +61,10 @@ def boundary_minutes(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed; seconds are ignored."""
     s, e = _c(start), _c(end)
     return boundary_hours(s, e) * 60 + (F.minute(e) - F.minute(s))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 on the clock the time was written by."""
+    t = _c(ts)
+    minutes = (F.unix_date(F.to_date(t)).cast("long") * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")

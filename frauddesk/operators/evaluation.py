@@ -95,20 +95,25 @@ def _check_capacity(capacity: int) -> None:
 QUEUE_SLICES = 64
 
 
-def review_queue(rows: DataFrame, capacity: int = DEFAULT_CAPACITY, keys: Sequence[str] = ()) -> DataFrame:
-    """Per month, the ``capacity`` rows with the highest score (ties by ``eventId``), ranked 1..K.
+def _first_per_month(
+    rows: DataFrame, order: Sequence[Column], capacity: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per month, the first ``capacity`` rows in ``order``, numbered 1..K in ``review_rank``.
 
     Spark cuts each month to K rows on every map task, but only for K up to a session setting. Above it
-    the best K of each hash slice of a month are found first, so that no task sorts a whole month.
+    the first K of each hash slice of a month are found first, so that no task sorts a whole month.
     """
     _check_capacity(capacity)
-    by_score = [F.col("score").desc(), F.col("eventId").asc()]
     if capacity > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        slices = Window.partitionBy(*keys, "year_month", F.pmod(F.xxhash64("eventId"), F.lit(QUEUE_SLICES))).orderBy(*by_score)
+        slices = Window.partitionBy(*keys, "year_month", F.pmod(F.xxhash64("eventId"), F.lit(QUEUE_SLICES))).orderBy(*order)
         rows = rows.withColumn("_place", F.row_number().over(slices)).where(F.col("_place") <= capacity).drop("_place")
-    order = Window.partitionBy(*keys, "year_month").orderBy(*by_score)
-    ranked = rows.withColumn("review_rank", F.row_number().over(order))
-    return ranked.where(F.col("review_rank") <= capacity)
+    month = Window.partitionBy(*keys, "year_month").orderBy(*order)
+    return rows.withColumn("review_rank", F.row_number().over(month)).where(F.col("review_rank") <= capacity)
+
+
+def review_queue(rows: DataFrame, capacity: int = DEFAULT_CAPACITY, keys: Sequence[str] = ()) -> DataFrame:
+    """Per month, the ``capacity`` rows with the highest score (ties by ``eventId``), ranked 1..K."""
+    return _first_per_month(rows, [F.col("score").desc(), F.col("eventId").asc()], capacity, keys)
 
 
 def ledgers(
@@ -429,6 +434,36 @@ def review_precision_by_month(rows: DataFrame, capacity: int = DEFAULT_CAPACITY,
     )
 
 
+def carried_threshold_review(rows: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """Fraud prevented when transactions are decided on as they arrive, per month but the first.
+
+    A month's threshold is the lowest score of the review queue of the month before it (the latest one with
+    scored rows). Events at or above it are reviewed in order of arrival until ``capacity`` are reviewed.
+    ``hindsight_prevented_sum`` is what reviewing the month's own highest scores would have prevented.
+    """
+    if capacity < 1:
+        raise ValueError(f"a threshold needs a monthly capacity of at least 1, got {capacity}")
+    lowest = review_queue(rows, capacity).groupBy("year_month", "_month_index").agg(F.min("score").alias("_lowest"))
+    thresholds = lowest.select(  # one row per month
+        "year_month", F.lag("_lowest").over(Window.orderBy("_month_index")).alias("threshold")
+    ).where(F.col("threshold").isNotNull())
+    above = rows.join(F.broadcast(thresholds), "year_month").where(F.col("score") >= F.col("threshold"))
+    reviewed = _first_per_month(above, [F.col("transactionTime").asc(), F.col("eventId").asc()], capacity)
+    caught = reviewed.groupBy("year_month").agg(
+        F.count("score").alias("_reviewed"), F.sum(_checked_flag() * cents("transactionAmount")).alias("_caught_cents")
+    )
+    months = ledgers(rows, [capacity]).join(thresholds, "year_month").join(caught, "year_month", "left")
+    return months.select(
+        "year_month",
+        "threshold",
+        F.coalesce("_reviewed", F.lit(0)).cast("long").alias("reviewed_count"),
+        "fraud_count",
+        "full_fraud_sum",
+        from_cents(F.coalesce("_caught_cents", F.lit(0))).alias("prevented_sum"),
+        from_cents(F.col("_fraud_cents") - F.col("_loss_cents")).alias("hindsight_prevented_sum"),
+    )
+
+
 def capacity_sweep(rows: DataFrame, capacities: Sequence[int] = (0, 30, 60, 120, 240, 480)) -> DataFrame:
     """Loss, baseline loss, prevented loss and ratio for each monthly capacity."""
     summary = summarize(ledgers(rows, capacities))

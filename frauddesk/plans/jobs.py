@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frauddesk.operators import encoding, evaluation, labels, profiling, sampling
+from frauddesk.operators import accounts, encoding, evaluation, labels, profiling, sampling
+from frauddesk.operators.drift import feature_drift_report
 from frauddesk.operators.features import model_dataset
 from frauddesk.operators.models import load_model, predict_scores, save_model, train_gbt, train_logistic
 from frauddesk.operators.weights import amount_weights, class_weights
@@ -117,6 +118,11 @@ def amount_only_review(spark: SparkSession, folder: str, capacity: int = 10) ->
     return evaluation.monthly_fraud_loss(rows, capacity)
 
 
+def carried_threshold_review(spark: SparkSession, folder: str, model: str = "trees_v2", capacity: int = 120) -> DataFrame:
+    """Fraud prevented when arriving transactions are held against last month's score threshold."""
+    return evaluation.carried_threshold_review(_scored(spark, folder, model), capacity)
+
+
 def score_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and month, how many transactions the model scored."""
     return profiling.score_coverage_check(read_transactions(spark, folder), read_scores(spark, folder))
@@ -379,6 +385,16 @@ def beta_credible_bands(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.beta_credible_bands(periodicity_histogram(spark, folder))
 
 
+def category_credible_bands(spark: SparkSession, folder: str, column: str = "posEntryMode") -> DataFrame:
+    """90% credible bands of each category's share of fraud and of non-fraud events."""
+    return profiling.beta_credible_bands(category_risk_profile(spark, folder, column))
+
+
+def feature_drift(spark: SparkSession, folder: str, baseline_months: int = 12) -> DataFrame:
+    """Distance of each feature's monthly distribution from the first months'."""
+    return feature_drift_report(read_transactions(spark, folder), baseline_months)
+
+
 def label_coverage(spark: SparkSession, folder: str, p: float = 0.1, salt: str = "label-coverage") -> DataFrame:
     """Percent of a sample of transactions that carry a report."""
     return profiling.label_coverage(*_tables(spark, folder), p, salt)
@@ -414,6 +430,24 @@ def amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.amount_quantiles(*_tables(spark, folder))
 
 
+# --- card accounts -----------------------------------------------------------------------------
+
+
+def account_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's recent activity of its card account, as features against bursts of spending."""
+    return accounts.account_history_features(read_transactions(spark, folder))
+
+
+def account_block_savings(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
+    """Fraud prevented and genuine spending stopped by blocking accounts after each report."""
+    return accounts.account_block_savings(*_tables(spark, folder), days)
+
+
+def compromise_point_search(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Merchants that defrauded accounts used before their first fraud."""
+    return accounts.compromise_points(*_tables(spark, folder), days)
+
+
 # --- models ------------------------------------------------------------------------------------
 
 
