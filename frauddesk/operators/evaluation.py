@@ -68,12 +68,14 @@ def scored_rows(
     return with_month_columns(with_fraud_flag(joined, reports))
 
 
-def evaluation_rows(predictions: DataFrame, dataset: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Join predictions, labelled dataset and transactions into evaluation rows, once per event.
+def evaluation_rows(
+    predictions: DataFrame, dataset: DataFrame, transactions: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Join predictions, labelled dataset and transactions into evaluation rows, once per event (and key).
 
     A repeat delivery or a repeated report would otherwise multiply an event's rows.
     """
-    p = predictions.select("eventId", "score").dropDuplicates(["eventId"])
+    p = predictions.select(*keys, "eventId", "score").dropDuplicates([*keys, "eventId"])
     flags = dataset.groupBy("eventId").agg(F.max("is_fraud_flag").cast("int").alias("is_fraud_flag"))
     t = dedup_events(transactions.select("eventId", "transactionTime", "transactionAmount"))
     return with_month_columns(p.join(flags, "eventId").join(t, "eventId"))

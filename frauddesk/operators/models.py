@@ -67,8 +67,10 @@ def train_gbt(
     label_col: str = "is_fraud_flag",
     seed: int = SEED,
     max_depth: int = 5,
+    rounds: int | None = None,
 ) -> PipelineModel:
-    """Fit a boosted-tree preset on a labelled model dataset."""
+    """Fit a boosted-tree preset, with its own number of boosting rounds unless ``rounds`` is given, on a
+    labelled model dataset."""
     config = preset_config(preset)
     features = list(features) if features is not None else training_features(dataset)
     data = dataset
@@ -82,7 +84,7 @@ def train_gbt(
         gbt = GBTClassifier(
             featuresCol="_features",
             labelCol="_label",
-            maxIter=config["max_iter"],
+            maxIter=rounds or config["max_iter"],
             maxDepth=max_depth,
             seed=seed,
         )

@@ -563,6 +563,17 @@ def forward_feature_selection(spark: SparkSession, folder: str) -> DataFrame:
     return runs.forward_feature_selection(spark, txns, reports, "run-01", new_run_folder(spark, "selection"))
 
 
+def out_of_time_run(spark: SparkSession, folder: str, cut: str | None = None) -> DataFrame:
+    """Monthly ledger of later months, scored by a model trained on the first twelve."""
+    return runs.out_of_time_run(spark, *_tables(spark, folder), new_run_folder(spark, "out-of-time"), cut)
+
+
+def tune_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated search of tree depth and boosting rounds on the training rows."""
+    train = _training_rows(spark, folder)
+    return runs.tune_boosted_trees(spark, train, read_reports(spark, folder), new_run_folder(spark, "tuning"))
+
+
 # --- streams -----------------------------------------------------------------------------------
 
 

@@ -16,15 +16,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frauddesk.functions.hashing import salted_hash
 from frauddesk.operators.encoding import fit_frequency_encoding
 from frauddesk.operators.evaluation import (
     DEFAULT_CAPACITY,
     DEFAULT_DRAWS,
     evaluate,
     evaluation_rows,
+    monthly_fraud_loss,
     random_review_simulation,
+    scored_rows,
 )
 from frauddesk.operators.features import model_dataset
+from frauddesk.operators.labels import dedup_events
 from frauddesk.operators.models import load_model, predict_scores, preset_config, save_model, train_gbt
 from frauddesk.operators.sampling import hash_split
 from frauddesk.plans.storage import join_path
@@ -303,3 +307,93 @@ def forward_feature_selection(
         steps.append((len(chosen), feature, float(ratio), list(chosen)))
     schema = "step int, feature string, relative_prevented_loss double, features array<string>"
     return spark.createDataFrame(steps, schema)
+
+
+def out_of_time_run(
+    spark: SparkSession,
+    transactions: DataFrame,
+    reports: DataFrame,
+    out_dir: str,
+    cut: str | None = None,
+    preset: str = "v0.3",
+    capacity: int = DEFAULT_CAPACITY,
+) -> DataFrame:
+    """Train on what was known at ``cut``, score the events since, and return their monthly ledger.
+
+    ``cut`` is a time such as ``2022-01-01``, by default the start of the thirteenth month. Training labels are
+    the reports filed before it; the ledger counts every report. Dictionary, model and predictions are written
+    under ``out_dir``, and scoring reads the first two back. A side without rows, or an entry mode that training
+    never saw, is an error.
+    """
+    time = F.col("transactionTime")
+    if cut is None:
+        first_month = F.trunc(F.to_date(F.min(time)), "month")
+        cut = transactions.agg(F.add_months(first_month, 12).cast("string")).first()[0]
+    at = F.lit(cut).cast("timestamp_ntz")
+    before, since = transactions.where(time < at), dedup_events(transactions.where(time >= at))
+    if before.isEmpty() or since.isEmpty():
+        raise ValueError(f"no transactions on one side of {cut}")
+
+    dictionary_path = join_path(out_dir, "encoding_dictionary.json")
+    write_encoding_json(fit_frequency_encoding(before, ["posEntryMode"]), dictionary_path)
+    dictionary = read_encoding_json(spark, dictionary_path)
+    known = reports.where(F.col("reportedTime") < at)
+    write_parquet(model_dataset(before, known, dictionary, validate=False), join_path(out_dir, "dataset_train"))
+    model_path = join_path(out_dir, f"model_{preset}")
+    save_model(train_gbt(spark.read.parquet(join_path(out_dir, "dataset_train")), preset), model_path)
+
+    predictions = predict_scores(load_model(model_path), model_dataset(since, None, dictionary))
+    write_parquet(predictions, join_path(out_dir, "predictions"))
+    scores = spark.read.parquet(join_path(out_dir, "predictions")).withColumn("modelName", F.lit(preset))
+    return monthly_fraud_loss(scored_rows(since, reports, scores, preset), capacity)
+
+
+def tune_boosted_trees(
+    spark: SparkSession,
+    train: DataFrame,
+    reports: DataFrame,
+    out_dir: str,
+    depths: Sequence[int] = (4, 6),
+    rounds: Sequence[int] = (20, 100),
+    folds: int = 3,
+    preset: str = "v0.3",
+    capacity: int = 93,
+    salt: str = "folds",
+) -> DataFrame:
+    """Cross-validate tree depth and boosting rounds on prevented fraud value; refit and save the best setting.
+
+    Events are dealt to folds by salted hash, and all settings share the folds. ``capacity`` is a month's reviews
+    scaled to a fold's share of the data. The best model is saved under ``out_dir/model``; ties go to the smaller
+    depth, then to fewer rounds. Returns one row per setting.
+    """
+    dictionary_path = join_path(out_dir, "encoding_dictionary.json")
+    write_encoding_json(fit_frequency_encoding(train, ["posEntryMode"]), dictionary_path)
+    dataset = model_dataset(train, reports, read_encoding_json(spark, dictionary_path), validate=False)
+    fold = F.pmod(salted_hash("eventId", salt=salt), F.lit(folds)).cast("int")
+    write_parquet(dataset.withColumn("fold", fold), join_path(out_dir, "dataset"))
+    dataset = spark.read.parquet(join_path(out_dir, "dataset"))
+    features = [c for c in dataset.columns if c not in ("eventId", "is_fraud_flag", "fold")]
+
+    def fit_fold(depth: int, count: int, held_out: int) -> str:
+        model = train_gbt(dataset.where(F.col("fold") != held_out), preset, features, max_depth=depth, rounds=count)
+        scores = predict_scores(model, dataset.where(F.col("fold") == held_out)).dropDuplicates(["eventId"])
+        labelled = scores.select(
+            F.lit(depth).alias("max_depth"), F.lit(count).alias("rounds"), F.lit(held_out).alias("fold"), "eventId", "score"
+        )
+        return write_parquet(labelled, join_path(out_dir, "scores", f"{depth}-{count}-{held_out}"))
+
+    settings = [(d, r) for r in sorted(rounds, reverse=True) for d in sorted(depths, reverse=True)]  # longest first
+    paths = _in_parallel([lambda d=d, r=r, f=f: fit_fold(d, r, f) for d, r in settings for f in range(folds)])
+    keys = ["max_depth", "rounds", "fold"]
+    scored = evaluation_rows(spark.read.parquet(*paths), dataset, train, keys)
+    ratio = F.col("relative_prevented_loss")
+    summary = evaluate(scored, capacity, keys=keys).groupBy("max_depth", "rounds").agg(
+        F.count(F.lit(1)).alias("folds"), F.avg(ratio).alias("ratio_mean"), F.stddev_pop(ratio).alias("ratio_std")
+    )
+    write_parquet(summary, join_path(out_dir, "summary"))
+    summary = spark.read.parquet(join_path(out_dir, "summary"))
+    best = summary.orderBy(F.col("ratio_mean").desc_nulls_last(), "max_depth", "rounds").first()
+    model = train_gbt(dataset, preset, features, max_depth=best["max_depth"], rounds=best["rounds"])
+    save_model(model, join_path(out_dir, "model"))
+    is_best = (F.col("max_depth") == best["max_depth"]) & (F.col("rounds") == best["rounds"])
+    return summary.withColumn("is_best", is_best.cast("int"))
