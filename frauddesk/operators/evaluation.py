@@ -332,9 +332,11 @@ def random_review_simulation(
     )
 
 
-def summarize(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def summarize(ledger: DataFrame, keys: Sequence[str] = (), capacities: Sequence[int] = ()) -> DataFrame:
     """One summary row per key (and capacity): monthly means, totals and the prevented ratio.
 
+    Each of ``capacities`` has its row even when nothing was scored: no months, totals of 0, NULL means and ratio.
+
     Months are listed in date order; money totals come from exact cents; the random-review
     loss is summed in month order. The ratio is NULL when random review prevents nothing.
     """
@@ -353,6 +355,11 @@ def summarize(ledger: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
             months, F.lit(0.0), lambda acc, m: acc + m["random_investigations_fraud_loss_sum"]
         ).alias("baseline_fraud_loss"),
     )
+    if capacities and not keys:
+        wanted = agg.sparkSession.range(1).select(F.explode(F.array(*[F.lit(int(k)) for k in sorted(set(capacities))])).alias("capacity"))
+        no_months = F.array().cast("array<string>")
+        agg = wanted.join(agg, "capacity", "left").withColumn("month_list", F.coalesce("month_list", no_months))
+        agg = agg.fillna(0, ["_txn_cents", "_fraud_cents", "_loss_cents", "baseline_fraud_loss"])
     full_fraud = from_cents("_fraud_cents")
     baseline_prevented = full_fraud - F.col("baseline_fraud_loss")
     return agg.select(
@@ -400,7 +407,7 @@ def evaluate(
             .withColumn("random_investigations_fraud_loss_sum", F.col("_simulated"))
             .drop("_simulated")
         )
-    return summarize(ledger, keys)
+    return summarize(ledger, keys, [capacity])
 
 
 def review_precision_by_month(rows: DataFrame, capacity: int = DEFAULT_CAPACITY, keys: Sequence[str] = ()) -> DataFrame:
@@ -468,7 +475,7 @@ def carried_threshold_review(rows: DataFrame, capacity: int = DEFAULT_CAPACITY)
 
 def capacity_sweep(rows: DataFrame, capacities: Sequence[int] = (0, 30, 60, 120, 240, 480)) -> DataFrame:
     """Loss, baseline loss, prevented loss and ratio for each monthly capacity."""
-    summary = summarize(ledgers(rows, capacities))
+    summary = summarize(ledgers(rows, capacities), capacities=capacities)
     return summary.select(
         F.col("monthly_investigative_capacity").alias("capacity"),
         "fraud_loss",

@@ -410,7 +410,6 @@ def score_coverage_check(transactions: DataFrame, scores: DataFrame) -> DataFram
         "eventId", year_month("transactionTime").alias("year_month")
     )
     per_month = events.groupBy("year_month").agg(F.count(F.lit(1)).alias("txn_events"))
-    models = [r["modelName"] for r in scores.select("modelName").distinct().collect()]
     scored = (
         scores.select("modelName", "eventId")
         .dropDuplicates(["modelName", "eventId"])
@@ -418,14 +417,7 @@ def score_coverage_check(transactions: DataFrame, scores: DataFrame) -> DataFram
         .groupBy("modelName", "year_month")
         .agg(F.count(F.lit(1)).alias("scored_events"))
     )
-    if not models:
-        return per_month.select(
-            F.lit(None).cast("string").alias("modelName"), "year_month", "txn_events",
-            F.lit(0).cast("long").alias("scored_events"), F.lit(0.0).alias("coverage"),
-        ).where(F.lit(False))
-    grid = per_month.select(
-        F.explode(F.array(*[F.lit(m) for m in models])).alias("modelName"), "year_month", "txn_events"
-    )
+    grid = per_month.crossJoin(scores.select("modelName").distinct())
     joined = grid.join(scored, ["modelName", "year_month"], "left")
     scored_events = F.coalesce(F.col("scored_events"), F.lit(0)).cast("long")
     return joined.select(

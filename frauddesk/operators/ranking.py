@@ -142,7 +142,7 @@ def find_cut(
     tie_cols: Sequence[str],
     take: int | Callable[[int], int],
     bits: int = 12,
-    collect_below: int = 200_000,
+    collect_below: int = 10_000,
 ) -> Cut:
     """Find the key at which the first ``take`` rows, by hash then ties, end.
 

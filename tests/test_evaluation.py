@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from frauddesk.operators import evaluation
 from frauddesk.operators.weights import amount_weights, class_weights
-from tests.helpers import ts
+from tests.helpers import reports, scores, transactions, ts
 
 # (eventId, score, flag, amount, month)
 WORKED = [
@@ -143,3 +143,11 @@ def test_weights_on_worked_labels(spark):
         class_weights(df.where(F.col("is_fraud_flag") == 0))
     refunds = spark.createDataFrame([("a", 1, -50.0), ("b", 0, 100.0)], "eventId string, is_fraud_flag int, transactionAmount double")
     assert {r["eventId"]: r["weight"] for r in amount_weights(refunds).collect()}["a"] == 1.0
+
+
+def test_nothing_scored_still_gives_a_row_per_capacity(spark):
+    rows = evaluation.scored_rows(transactions(spark, []), reports(spark, []), scores(spark, []))
+    summary = evaluation.evaluate(rows, 7).collect()
+    assert len(summary) == 1 and summary[0]["month_list"] == [] and summary[0]["relative_prevented_loss"] is None
+    assert (summary[0]["monthly_investigative_capacity"], summary[0]["full_fraud"]) == (7, 0.0)
+    assert {r["capacity"] for r in evaluation.capacity_sweep(rows, [0, 5]).collect()} == {0, 5}

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frauddesk.operators import evaluation
-from frauddesk.operators.models import save_model, train_gbt
+from frauddesk.operators.models import load_model, model_features, save_model, train_gbt
 from frauddesk.plans import runs
 from frauddesk.sources.tables import read_reports, read_transactions
 from tests.conftest import data_root
@@ -132,3 +132,31 @@ def test_a_saved_model_scores_a_whole_folder(spark, tables, scratch):
     assert scores.count() == txns.count() == spark.read.parquet(f"{scratch}/scores").count()
     with pytest.raises(ValueError):
         jobs.predict_scores_job(spark, folder, model_path=model)
+
+
+def test_later_reports_never_change_out_of_time_scores(spark, tables, scratch):
+    txns, reps = tables
+    ledger = runs.out_of_time_run(spark, txns, reps, f"{scratch}/all", preset="v0.0").collect()
+    assert [r["year_month"] for r in ledger] == ["2022_1"]
+    since = txns.where("transactionTime >= timestamp_ntz'2022-01-01'").select("eventId").distinct()
+    assert ledger[0]["txn_count"] == since.count()
+    known = reps.where("reportedTime < timestamp_ntz'2022-01-01'")
+    without = runs.out_of_time_run(spark, txns, known, f"{scratch}/known", preset="v0.0").first()
+    assert without["fraud_count"] < ledger[0]["fraud_count"]
+    both = [spark.read.parquet(f"{scratch}/{side}/predictions") for side in ("all", "known")]
+    assert both[0].exceptAll(both[1]).count() == 0 and both[0].count() == since.count()
+    with pytest.raises(ValueError):
+        runs.out_of_time_run(spark, txns, reps, f"{scratch}/none", cut="2030-01-01")
+
+
+def test_tuning_picks_one_setting_and_saves_its_model(spark, tables, scratch):
+    txns, reps = tables
+    found = runs.tune_boosted_trees(spark, txns, reps, scratch, depths=(2, 3), rounds=(1, 2), capacity=10).collect()
+    assert {(r["max_depth"], r["rounds"]) for r in found} == {(2, 1), (2, 2), (3, 1), (3, 2)}
+    best = [r for r in found if r["is_best"] == 1]
+    assert len(best) == 1 and best[0]["ratio_mean"] == max(r["ratio_mean"] for r in found)
+    assert all(r["folds"] == 3 and r["ratio_std"] >= 0 for r in found)
+    model = load_model(f"{scratch}/model")
+    assert model.stages[-1].getNumTrees == best[0]["rounds"] and "eventId" not in model_features(model)
+    dealt = spark.read.parquet(f"{scratch}/dataset").groupBy("eventId").agg(F.countDistinct("fold").alias("n"))
+    assert dealt.where("n > 1").count() == 0
