@@ -101,11 +101,11 @@ def count_words(documents: DataFrame) -> np.ndarray:
     return total
 
 
-def train_network(documents: DataFrame, rounds: int = 2, stride: int = 4, rate: float = 0.5, seed: int = 5) -> WindowNetwork:
+def train_network(documents: DataFrame, rounds: int = 2, rate: float = 0.5, seed: int = 5) -> WindowNetwork:
     """Train on ``text`` of all documents; NULL texts have no words.
 
-    Each round learns from every ``stride``-th word of every document, a different one each round, with
-    whole contexts. What the cluster gathers, one set of weights from each task and the word counts,
+    Every word is learned from once: the words are dealt out over the ``rounds`` in turn, each with its whole
+    context. What the cluster gathers, one set of weights from each task and the word counts,
     grows with the input; what reaches the driver has a fixed size.
     """
     counts = count_words(documents)
@@ -128,8 +128,8 @@ def train_network(documents: DataFrame, rounds: int = 2, stride: int = 4, rate:
             local = WindowNetwork(start.classes, start.log_share, start.inner.copy(), start.outer.copy())
             for chunk in text_chunks(batches):
                 words, bounds = word_buckets(*utf8(chunk["text"]))
-                contexts = local.contexts(words, bounds)[:, turn % stride :: stride]
-                words = words[turn % stride :: stride]
+                contexts = local.contexts(words, bounds)[:, turn::rounds]
+                words = words[turn::rounds]
                 for a in range(0, len(words), _BATCH):
                     local.learn(words[a : a + _BATCH], contexts[:, a : a + _BATCH], rate)
                 seen += len(words)

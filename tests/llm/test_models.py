@@ -144,6 +144,13 @@ def test_languages_grades_and_scores_hold_out(spark):
     assert all(scores[i]["log_likelihood"] < 0 for i in range(400))
 
 
+def test_every_word_of_a_text_is_learned_from(spark):
+    documents = table(spark, [("red green blue grey " * 2000,)] * 40).coalesce(1)
+    for rounds in (1, 2, 4):
+        score = score_documents(documents, train_network(documents, rounds=rounds)).first()
+        assert score["mean_log_likelihood"] > -0.5, rounds
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, grade int")
     items = spark.createDataFrame([], "item_id long, text string")
