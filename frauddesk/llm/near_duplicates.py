@@ -23,10 +23,10 @@ from frauddesk.llm.arrays import LOWER, Rolling, mix, text_chunks, utf8, whole_g
 from frauddesk.llm.components import components
 from frauddesk.plans.storage import new_run_folder
 
-CHUNKS, PER_CHUNK = 9, 5
+CHUNKS, PER_CHUNK = 12, 4
 SYMBOLS = CHUNKS * PER_CHUNK
 #: Largest number of differing symbols at which two documents are still compared in full. Documents of
-#: similarity 0.85 differ in more with a probability of about one in 20,000, of 0.9 in one in 10**8.
+#: similarity 0.80 differ in more with a probability of about one in 300,000, of 0.85 in one in 75 million.
 DISTANCE = 2 * CHUNKS - 1
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, (2, SYMBOLS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from math import comb
 
 import numpy as np
 import pytest
 
 from frauddesk.llm.byte_repeats import suffix_ranks, without_repeated_bytes
 from frauddesk.llm.components import components
-from frauddesk.llm.near_duplicates import near_duplicate_groups
+from frauddesk.llm.near_duplicates import DISTANCE, SYMBOLS, near_duplicate_groups
 from frauddesk.llm.passages import without_repeated_passages
 
 SCHEMA = "doc_id long, text string, start int, minimiser string"
@@ -107,3 +108,8 @@ def test_empty_table(spark):
     assert without_repeated_passages(empty).count() == 0
     assert without_repeated_bytes(empty).count() == 0
     assert near_duplicate_groups(empty).count() == 0
+
+
+def test_signatures_miss_hardly_any_pair_of_the_least_similarity_allowed():
+    missed = sum(comb(SYMBOLS, k) * 0.2**k * 0.8 ** (SYMBOLS - k) for k in range(DISTANCE + 1, SYMBOLS + 1))
+    assert missed < 1 / 250_000
