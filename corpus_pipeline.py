@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frauddesk.llm.decontamination import without_benchmark
-from frauddesk.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from frauddesk.llm.language_id import fit_language_model, identify_languages
 from frauddesk.llm.mixing import mix_sources
 from frauddesk.llm.near_duplicates import near_duplicate_groups
 from frauddesk.llm.personal_data import fit_secrets, redact
@@ -26,9 +26,12 @@ def _with_text(documents: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def identified(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose language can be told; those without any letter, or without text, go."""
+    """Keep texts that resemble a language of the labelled ones.
+
+    Texts without any letter go, as do missing ones. Without labels, every text with a letter stays.
+    """
     found = identify_languages(documents, fit_language_model(documents))
-    return documents.join(found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id"), "doc_id", "left_semi")
+    return documents.join(found.where("familiar").select("doc_id"), "doc_id", "left_semi")
 
 
 def deduplicated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -45,16 +45,28 @@ def _unit(present: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Landmark sets scaled to unit length, and the weight of each landmark for each language."""
+    """Landmark sets scaled to unit length, the weight of each landmark for each language, and the least
+    likeness to some landmark of a text in a learned language."""
 
     languages: list[str]
     landmarks: np.ndarray
     weights: np.ndarray
+    least_likeness: float = 0.0
 
-    def scores(self, present: np.ndarray) -> np.ndarray:
-        """One column per language; about 1 for the right one and -1 for the others."""
+    def scores(self, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One column per language, about 1 for the right one and -1 for the others; and each text's likeness."""
         kernel = _unit(present) @ self.landmarks.T
-        return np.hstack([kernel, np.ones((len(kernel), 1), np.float32)]) @ self.weights
+        return np.hstack([kernel, np.ones((len(kernel), 1), np.float32)]) @ self.weights, likeness(kernel, present, self.landmarks)
+
+
+def likeness(kernel: np.ndarray, present: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """Largest share of n-grams, of the smaller of both sets, that each text has in common with a landmark.
+
+    The kernel of a short and a long text is small in any language; this share is not.
+    """
+    own, other = (np.maximum(np.count_nonzero(x, axis=1), 1) for x in (present, landmarks))
+    ratio = own[:, None] / other
+    return (kernel * np.sqrt(np.maximum(ratio, 1 / ratio))).max(1)
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks: int = 128, ridge: float = 1e-3) -> LanguageModel:
@@ -62,6 +74,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks:
 
     At most ``per_language`` texts of each language, picked by a hash of doc_id, are used. Only their
     n-gram sets, one kilobyte each, reach the driver. With no labelled row the model knows no language.
+    The texts that are no landmarks show how little a text in a learned language may resemble all landmarks;
+    the limit is four fifths of the least likeness among them, and 0 when every text is a landmark.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
@@ -85,26 +99,31 @@ def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks:
     whiten = vectors / np.sqrt(np.maximum(values, 1e-4))
     features = np.hstack([(x @ points.T) @ whiten, np.ones((len(x), 1))])
     solved = np.linalg.solve(features.T @ features + ridge * len(x) * np.eye(features.shape[1]), features.T @ y)
-    return LanguageModel(languages, points, np.vstack([whiten @ solved[:-1], solved[-1:]]).astype(np.float32))
+    others = x[landmarks:]
+    least = 0.8 * float(likeness(others @ points.T, others, points).min()) if len(others) else 0.0
+    return LanguageModel(languages, points, np.vstack([whiten @ solved[:-1], solved[-1:]]).astype(np.float32), least)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict the language of every whole text: doc_id, lang_pred and a score from 0 to 1.
+    """Predict the language of every whole text: doc_id, lang_pred, a score from 0 to 1, and ``familiar``.
 
     Only ``text`` is looked at. A NULL text, or one without any letter, is ``und`` with score 0, as is
-    every text when the model knows no language.
+    every text when the model knows no language. ``familiar`` is false for a text without any letter and for
+    one that resembles no learned language; a model that knows none has no ground to call a text unfamiliar.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for chunk in text_chunks(batches, max_rows=_ROWS):
-            known = np.array([bool(model.languages) and any(map(str.isalpha, text or "")) for text in chunk["text"].to_pylist()], bool)
+            familiar = np.array([any(map(str.isalpha, text or "")) for text in chunk["text"].to_pylist()], bool)
+            known = familiar & bool(model.languages)
             names, scores = np.full(len(known), UNDETERMINED, object), np.zeros(len(known))
             if known.any():
-                all_scores = model.scores(spectrum(*utf8(chunk["text"])))[known]
+                all_scores, alike = (x[known] for x in model.scores(spectrum(*utf8(chunk["text"]))))
+                familiar[known] = alike >= model.least_likeness
                 names[known] = np.array(model.languages, object)[all_scores.argmax(1)]
                 scores[known] = np.clip((all_scores.max(1) + 1) / 2, 0, 1)
-            yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(names, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(names, pa.string()), pa.array(scores), pa.array(familiar)], names=["doc_id", "lang_pred", "score", "familiar"])
 
-    return documents.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return documents.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double, familiar boolean")

@@ -48,5 +48,20 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, scratch):
     assert "someone@example.org" not in left[108] and left[0] == clean[0][1]
 
 
+def prose_of(seed: int):
+    rng = random.Random(seed)
+    vocabulary = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randrange(3, 9))) for _ in range(3000)]
+    return lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
+
+
+def test_unlearned_languages_go_and_unlabelled_texts_stay(spark, scratch):
+    prose = prose_of(8)
+    greek = prose(60).translate({ord(a): ord(a) - ord("a") + ord("α") for a in "abcdefghijklmnop"})  # made-up words
+    clean = [(i, prose(20 + i % 50), "en", "web") for i in range(250)]
+    ids = lambda rows, name: {r["doc_id"] for r in corpus_pipeline.identified(spark, spark.read.parquet(f"{written(spark, f'{scratch}/{name}', rows, [])}/documents.parquet"), "").collect()}
+    assert ids([*clean, (900, greek, None, "web")], "labelled") == set(range(250))
+    assert ids([(i, t, None, s) for i, t, _, s in [*clean[:5], (900, greek, None, "web"), (901, "12 !", None, "web")]], "unlabelled") == {0, 1, 2, 3, 4, 900}
+
+
 def test_an_empty_table_of_documents_gives_an_empty_mix(spark, scratch):
     assert corpus_pipeline.run(spark, written(spark, scratch, [], [])).count() == 0
