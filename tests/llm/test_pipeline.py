@@ -38,7 +38,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, scratch):
     kept = {r["doc_id"]: r for r in corpus_pipeline.run(spark, folder).collect()}
     assert set(kept) == {i for i, *_ in clean} | {100, 106, 108}
 
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    documents = corpus_pipeline.numbered(spark, spark.read.parquet(f"{folder}/documents.parquet"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, documents, folder)
         assert left.columns == documents.columns and left.schema["n_chars"].dataType == documents.schema["n_chars"].dataType, name
@@ -54,6 +54,13 @@ def prose_of(seed: int):
     return lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
 
 
+def test_repeated_rows_leave_one_and_missing_ids_stay(spark, scratch):
+    prose = prose_of(7)
+    again, missing, shared = (7, prose(50), "en", "web"), [(None, prose(40), "en", "web") for _ in range(2)], [(8, prose(40), "en", "web") for _ in range(2)]
+    folder = written(spark, scratch, [again] * 3 + missing + shared + [(None, again[1], "en", "web")], [])
+    assert sorted(str(r["doc_id"]) for r in corpus_pipeline.run(spark, folder).collect()) == ["7", "8", "8", "None", "None"]
+
+
 def test_unlearned_languages_go_and_unlabelled_texts_stay(spark, scratch):
     prose = prose_of(8)
     greek = prose(60).translate({ord(a): ord(a) - ord("a") + ord("α") for a in "abcdefghijklmnop"})  # made-up words
