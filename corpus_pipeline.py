@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from frauddesk.llm.decontamination import without_benchmark
 from frauddesk.llm.language_id import fit_language_model, identify_languages
-from frauddesk.llm.mixing import mix_sources
+from frauddesk.llm.mixing import mix_sources, with_taken_texts
 from frauddesk.llm.near_duplicates import near_duplicate_groups
 from frauddesk.llm.personal_data import fit_secrets, redact
 from frauddesk.plans.storage import new_run_folder
@@ -71,8 +71,8 @@ def redacted(spark: SparkSession, documents: DataFrame, folder: str) -> DataFram
 
 
 def mixed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Add how many words the training mix takes from each document."""
-    return mix_sources(documents)
+    """The texts that the training mix takes from each document, as often as it takes them."""
+    return with_taken_texts(mix_sources(documents, key=KEY), documents, KEY)
 
 
 STAGES = [
@@ -85,7 +85,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``: one row per kept document with the words to take."""
+    """Apply all stages to the documents of ``folder``: one row per kept document with the texts to train on."""
     out, documents = new_run_folder(spark, "corpus"), read_table(spark, folder, "documents")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, documents, folder).write.parquet(f"{out}/{number}")

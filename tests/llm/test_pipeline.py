@@ -70,5 +70,15 @@ def test_unlearned_languages_go_and_unlabelled_texts_stay(spark, scratch):
     assert ids([(i, t, None, s) for i, t, _, s in [*clean[:5], (900, greek, None, "web"), (901, "12 !", None, "web")]], "unlabelled") == {0, 1, 2, 3, 4, 900}
 
 
+def test_the_last_stage_gives_the_taken_text(spark, scratch):
+    prose = prose_of(9)
+    rows = [(i, prose(40 if i < 4 else 45), "en", "books" if i < 4 else "web") for i in range(40)]
+    found = corpus_pipeline.run(spark, written(spark, scratch, rows, [])).collect()
+    assert len(found) == 40 and {r["taken"] for r in found if r["source"] == "books"} == {120}
+    for r in found:
+        assert sum(len(t.split()) for t in r["texts"]) == r["taken"] and all(t in rows[r["doc_id"]][1] for t in r["texts"])
+    assert any(0 < r["taken"] < 45 for r in found if r["source"] == "web")
+
+
 def test_an_empty_table_of_documents_gives_an_empty_mix(spark, scratch):
     assert corpus_pipeline.run(spark, written(spark, scratch, [], [])).count() == 0
