@@ -6,6 +6,8 @@ needed, ``benchmark.parquet`` or ``labels.parquet``, and returns one row per doc
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,11 @@ from frauddesk.llm.byte_repeats import without_repeated_bytes
 from frauddesk.llm.decontamination import benchmark_hits
 from frauddesk.llm.fingerprints import fingerprint_documents
 from frauddesk.llm.graded_quality import fit_grades, grade_documents
+from frauddesk.llm.importance import importance_sample
 from frauddesk.llm.language_id import fit_language_model, identify_languages
+from frauddesk.llm.leaked_secrets import find_secrets
+from frauddesk.llm.leaked_secrets import fit_secrets as fit_token_model
+from frauddesk.llm.manifest import build_manifest, folded, prove_rows, row_digest
 from frauddesk.llm.masked_lm import score_documents, train_network
 from frauddesk.llm.mixing import mix_sources
 from frauddesk.llm.near_duplicates import near_duplicate_groups
@@ -37,13 +43,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def _span_columns(kinds: tuple[str, ...]) -> list[Column]:
+    """Number of base spans of each kind, a digest of all base spans, and all spans as text."""
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return [*map(count, kinds), _sha256(joined("base")).alias("base_sha256"), joined("spans").alias("spans")]
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind, and all spans as text."""
     documents = read_table(spark, folder, "documents")
     found = find_personal_data(documents, fit_secrets(documents))
-    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
-    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), _sha256(joined("base")).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *_span_columns(("email", "ip", "card", "phone")))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +109,34 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their five-word shingles."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=5, percent=85)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in a Merkle manifest, and whether its proof notices that capitals were lost.
+
+    A fifth of the documents, chosen by a hash of doc_id, are checked with A-Z lower-cased; ``verified`` is false for
+    those of them that had any.
+    """
+    documents = read_table(spark, folder, "documents")
+    digest = lambda text: row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    changed = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rows = documents.select("doc_id", "source", digest(F.col("text")).alias("digest"), F.when(changed, digest(lowered)).alias("changed"))
+    proved = prove_rows(build_manifest(rows))
+    proof = F.sha2(F.array_join(F.transform("steps", lambda step: F.concat(step["before"], step["after"])), "").cast("binary"), 256)
+    found = proved.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", proof.alias("proof_sha256"), folded(F.coalesce("changed", "digest"), F.col("steps")).alias("folded_root")
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Likeness of every document to the benchmark's texts, and the 5 percent drawn by it."""
+    return importance_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=5, least_words=20)
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by fixed pattern, and all spans as text."""
+    documents = read_table(spark, folder, "documents")
+    found = find_secrets(documents, fit_token_model(documents))
+    return found.select("doc_id", *_span_columns(("assign", "access", "hex")))
