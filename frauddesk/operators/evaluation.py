@@ -273,19 +273,24 @@ def random_review_simulation(
     A draw reviews K of the month's n rows uniformly without replacement. Only frauds matter to
     its loss, so each draw picks how many of the month's f frauds it reviews from the
     hypergeometric law of (n, f, min(K, n)), and then which ones, as a uniform sample of that
-    size from the month's frauds numbered 1..f. The frauds are numbered once; the draws cost
-    months times draws times K, neither rows times draws nor frauds times draws. The same salt
-    gives the same values.
+    size from the month's frauds numbered 1..f. One pass over the rows keeps the frauds and counts the
+    others; the draws cost months times draws times K, neither rows times draws nor frauds times draws.
+    The same salt gives the same values.
     """
     _check_capacity(capacity)
     if draws < 1:
         raise ValueError(f"at least one random draw is needed, got {draws}")
     keys = list(keys)
     flag = _checked_flag()
-    months = rows.groupBy(*keys, "year_month", "_month_index").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        F.sum(flag).alias("_frauds"),
-        F.sum(flag * cents("transactionAmount")).alias("_fraud_cents"),
+    fraud = flag == 1
+    kept = rows.groupBy(
+        *keys, "year_month", "_month_index", flag.alias("_fraud"),
+        F.when(fraud, F.col("eventId")).alias("eventId"), F.when(fraud, cents("transactionAmount")).alias("_cents"),
+    ).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    months = kept.groupBy(*keys, "year_month", "_month_index").agg(
+        F.sum("_rows").alias("txn_count"),
+        F.sum(F.col("_rows") * F.col("_fraud")).alias("_frauds"),
+        F.coalesce(F.sum(F.col("_rows") * F.col("_cents")), F.lit(0)).alias("_fraud_cents"),
     )
     draw_ids = F.explode(F.sequence(F.lit(1), F.lit(draws))).alias("_draw")
     reviews = F.least(F.col("txn_count"), F.lit(capacity).cast("long"))
@@ -305,12 +310,13 @@ def random_review_simulation(
         "year_month",
         F.explode(_floyd_sample(F.col("_frauds").cast("long"), F.col("_reviewed_frauds"), seed)).alias("_index"),
     )
-    frauds = rows.where(flag == 1).select(
+    frauds = kept.where("_fraud = 1").select(
         *keys,
         "year_month",
         "eventId",
-        cents("transactionAmount").alias("_cents"),
+        "_cents",
         salted_hash("eventId", salt=salt).alias("_h"),
+        F.explode(F.sequence(F.lit(1).cast("long"), "_rows")).alias("_copy"),
     )
     numbered = number_rows(
         frauds, "_h", ["eventId"], ["eventId", "_cents"], "_index", partition_cols=[*keys, "year_month"], bits=8

@@ -39,13 +39,24 @@ SEED = 42
 ROWS_PER_PARTITION = 1 << 15
 
 
-def learner_input(data: DataFrame) -> DataFrame:
-    """Training rows dealt evenly over as many partitions as their number asks for.
+#: Column with the weight of a learner's row.
+WEIGHT = "_weight"
 
-    Iterative learners run several short jobs a round over their cached input, so a partition should hold
-    enough rows to be worth a task. The number of partitions depends on the rows alone, not on the cluster.
+
+def learner_input(data: DataFrame, columns: Sequence[str], weight_col: str | None = None) -> DataFrame:
+    """``columns`` of the training rows and their weight, in an order that depends on the rows alone.
+
+    MLlib picks candidate splits by the place of a row, so the same rows must always lie in the same places,
+    however files and shuffles dealt them out. Rows go to partitions, and are sorted there, by a hash of all their
+    columns. Copies of a row become one that weighs as much, so a row delivered very often fills no partition. The
+    number of partitions follows from the number of rows, not from the cluster: iterative learners run several
+    short jobs a round, so a partition should hold enough rows to be worth a task.
     """
-    return data.repartition(max(1, -(-data.count() // ROWS_PER_PARTITION)))
+    rows = data.groupBy(*data.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    place = F.xxhash64(*data.columns)
+    dealt = rows.repartition(max(1, -(-data.count() // ROWS_PER_PARTITION)), place).sortWithinPartitions(place, *data.columns)
+    weight = F.col("_copies").cast("double") * (F.col(weight_col) if weight_col else F.lit(1.0))
+    return dealt.select(*columns, weight.alias(WEIGHT))
 
 
 def preset_config(preset: str) -> dict:
@@ -78,18 +89,19 @@ def train_gbt(
         data = class_weights(data, label_col)
     elif config["weights"] == "amount":
         data = amount_weights(data, label_col)
-    data = data.select(*features, F.col(label_col).cast("double").alias("_label"), *(["weight"] if config["weights"] else []))
-    data = learner_input(data).persist()
+    weight_col = "weight" if config["weights"] else None
+    ids = [c for c in ("eventId",) if c in data.columns]
+    data = data.select(*ids, *features, F.col(label_col).cast("double").alias("_label"), *([weight_col] if weight_col else []))
+    data = learner_input(data, [*features, "_label"], weight_col).persist()
     try:
         gbt = GBTClassifier(
             featuresCol="_features",
             labelCol="_label",
+            weightCol=WEIGHT,
             maxIter=rounds or config["max_iter"],
             maxDepth=max_depth,
             seed=seed,
         )
-        if config["weights"]:
-            gbt.setWeightCol("weight")
         pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="_features"), gbt])
         return pipeline.fit(data)
     finally:
@@ -107,14 +119,16 @@ def train_logistic(
     which is MLlib's mean-loss objective with ``regParam = 1 / rows``.
     """
     features = list(features)
-    data = learner_input(dataset.select(*features, F.col(label_col).cast("double").alias("_label"))).persist()
+    data = dataset.select(*[c for c in ("eventId",) if c in dataset.columns], *features, F.col(label_col).cast("double").alias("_label"))
+    data = learner_input(data, [*features, "_label"]).persist()
     try:
-        rows = data.count()
-        if rows == 0:
+        rows = data.agg(F.sum(WEIGHT)).first()[0]
+        if not rows:
             raise ValueError("no training rows")
         lr = LogisticRegression(
             featuresCol="_features",
             labelCol="_label",
+            weightCol=WEIGHT,
             regParam=1.0 / rows,
             elasticNetParam=0.0,
             standardization=False,

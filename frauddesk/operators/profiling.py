@@ -73,10 +73,14 @@ def category_risk_profile(extended: DataFrame, column: str = "posEntryMode") ->
     """Per value of ``column``: distinct events overall, with an unreported row, and with a
     reported row."""
     reported = F.col("reportedTime").isNotNull()
-    return extended.groupBy(_text(column).alias("category")).agg(
-        F.countDistinct("eventId").alias("distinct_per_cat_count"),
-        F.countDistinct(F.when(~reported, F.col("eventId"))).alias("non_target_count"),
-        F.countDistinct(F.when(reported, F.col("eventId"))).alias("target_count"),
+    events = extended.groupBy(_text(column).alias("category"), "eventId").agg(
+        F.max(reported).alias("_reported"), F.max(~reported).alias("_unreported")
+    )
+    known = F.col("eventId").isNotNull()
+    return events.groupBy("category").agg(
+        F.count_if(known).alias("distinct_per_cat_count"),
+        F.count_if(known & F.col("_unreported")).alias("non_target_count"),
+        F.count_if(known & F.col("_reported")).alias("target_count"),
     )
 
 

@@ -69,6 +69,10 @@ def running_total(
     return joined.drop(*helpers, *names)
 
 
+def _numbers(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first, last))
+
+
 def expand_copies(df: DataFrame, first_col: str, count_col: str, out_col: str) -> DataFrame:
     """One row per copy, numbered ``first .. first + count - 1`` in ``out_col``.
 
@@ -77,20 +81,10 @@ def expand_copies(df: DataFrame, first_col: str, count_col: str, out_col: str) -
     """
     first, count = F.col(first_col), F.col(count_col)
     piece = F.lit(SPREAD_ABOVE).cast("long")
-    return (
-        df.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / piece).cast("long"))))
-        .repartition("_piece", first_col)
-        .withColumn(
-            out_col,
-            F.explode(
-                F.sequence(
-                    first + F.col("_piece") * piece,
-                    F.least(first + count - 1, first + (F.col("_piece") + 1) * piece - 1),
-                )
-            ),
-        )
-        .drop("_piece")
-    )
+    start = first + F.col("_piece") * piece
+    pieces = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((count - 1) / piece).cast("long")))
+    dealt = df.withColumn("_piece", pieces).repartition("_piece", first_col)
+    return dealt.withColumn(out_col, _numbers(start, F.least(first + count - 1, start + piece - 1))).drop("_piece")
 
 
 def number_rows(
@@ -119,7 +113,13 @@ def number_rows(
     ranked = running_total(groups, partition_cols, [(bucket, False)], order, ["_copies"], ["_last"])
     firsts = ranked.withColumn("_first", F.col("_last") - F.col("_copies") + 1)
     outputs = list(dict.fromkeys([*partition_cols, *payload_cols]))
-    return expand_copies(firsts, "_first", "_copies", out_col).select(*outputs, out_col)
+    # Rows with few copies are expanded where they are; only hot ones, if any, are dealt out again.
+    hot = F.col("_copies") > SPREAD_ABOVE
+    last = F.col("_first") + F.col("_copies") - 1
+    numbered = firsts.where(~hot).withColumn(out_col, _numbers(F.col("_first"), last)).select(*outputs, out_col)
+    if groups.where(hot).isEmpty():
+        return numbered
+    return numbered.unionByName(expand_copies(firsts.where(hot), "_first", "_copies", out_col).select(*outputs, out_col))
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from frauddesk.functions.calendar import calendar_parts
@@ -51,8 +51,8 @@ def label_by_cut(
 ) -> DataFrame:
     """Label rows before the cut ``before_value`` and the rest ``after_value``.
 
-    When the cut falls inside a group of identical copies, that group is replaced by one
-    representative expanded back to its copies, the first ``cut.inside`` labelled before.
+    When the cut falls inside a group of rows with equal keys, the first ``cut.inside`` of them, in the order of all
+    their columns, are labelled before. Copies among them are counted first and expanded afterwards.
     """
     before, equal = key_compare(cut, hash_col, tie_cols)
     label = F.when(before, F.lit(before_value)).otherwise(F.lit(after_value))
@@ -61,13 +61,11 @@ def label_by_cut(
     if cut.inside == cut.copies:
         return keyed.withColumn(out_col, F.when(before | equal, F.lit(before_value)).otherwise(F.lit(after_value)))
     rest = keyed.where(~equal).withColumn(out_col, label)
-    representative = (
-        keyed.where(equal)
-        .limit(1)
-        .withColumn("_first", F.lit(1).cast("long"))
-        .withColumn("_copies", F.lit(cut.copies).cast("long"))
-    )
-    copies = expand_copies(representative, "_first", "_copies", "_copy")
+    groups = keyed.where(equal).groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # one row for each way in which rows of one key differ, such as the report times of one event
+    to_here = Window.partitionBy(hash_col).orderBy(*keyed.columns).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    groups = groups.withColumn("_first", F.sum("_copies").over(to_here) - F.col("_copies") + 1)
+    copies = expand_copies(groups, "_first", "_copies", "_copy")
     copies = copies.withColumn(
         out_col,
         F.when(F.col("_copy") <= cut.inside, F.lit(before_value)).otherwise(F.lit(after_value)),
@@ -99,24 +97,26 @@ def split_counts(row_count: int, fraction: float) -> int:
     return math.floor(row_count * fraction)
 
 
-def test_flag_split(
-    transactions: DataFrame, salt: str = TEST_FLAG_SALT, ratio: float = 0.3
-) -> DataFrame:
-    """Flag rows whose hash-order number is strictly below ``n * ratio`` as test rows.
+def with_test_flag(rows: DataFrame, salt: str = TEST_FLAG_SALT, ratio: float = 0.3) -> DataFrame:
+    """Add ``is_test_flag``: 1 for rows whose hash-order number is strictly below ``n * ratio``.
 
     Rows are numbered by the hash of the event id and salt, then the event id. The product is
     exact, with the ratio written to six decimals, so ``ceil(n * ratio) - 1`` rows are flagged.
+    The flag belongs to the row: the cut may fall between the rows of one event.
     """
-    keyed = transactions.withColumn("_h", salted_hash("eventId", salt=salt))
+    keyed = rows.withColumn("_h", salted_hash("eventId", salt=salt))
 
     def flagged(n: int) -> int:
         return max(math.ceil(Decimal(n) * Decimal(f"{ratio:.6f}")) - 1, 0)
 
     cut = find_cut(keyed, "_h", ["eventId"], flagged)
     labelled = label_by_cut(keyed, cut, "_h", ["eventId"], "is_test_flag", 1, 0)
-    return labelled.select(
-        "eventId", "transactionTime", "transactionAmount", F.col("is_test_flag").cast("int")
-    )
+    return labelled.withColumn("is_test_flag", F.col("is_test_flag").cast("int")).drop("_h")
+
+
+def test_flag_split(transactions: DataFrame, salt: str = TEST_FLAG_SALT, ratio: float = 0.3) -> DataFrame:
+    """Id, time and amount of every transaction row with its test flag (see :func:`with_test_flag`)."""
+    return with_test_flag(transactions.select("eventId", "transactionTime", "transactionAmount"), salt, ratio)
 
 
 def hash_row_order(transactions: DataFrame, salt: str = SPLIT_SALT) -> DataFrame:
@@ -166,4 +166,5 @@ __all__ = [
     "split_hash",
     "split_outputs",
     "test_flag_split",
+    "with_test_flag",
 ]

@@ -497,21 +497,20 @@ LOGISTIC_FEATURES = [
 
 
 def train_logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Test-row scores of the exploration's logistic-regression baseline."""
+    """Scores of the test rows by a plain logistic regression fitted on all others.
+
+    The rows are pairs of a transaction row and a report, and each is a test row or not by itself.
+    """
     txns, reports = _tables(spark, folder)
-    extended = labels.extended_transactions(txns, reports)
-    fitted = encoding.fit_frequency_encoding(extended, ["mcc", "posEntryMode"])
-    dictionary = _written(fitted, new_run_folder(spark, "dictionary"))
-    encoded = encoding.apply_frequency_encoding(extended, dictionary, ["mcc", "posEntryMode"])
-    flags = sampling.test_flag_split(txns)
-    test_events = flags.where(F.col("is_test_flag") == 1).select("eventId").dropDuplicates(["eventId"])
-    marked = encoded.join(test_events.withColumn("_test", F.lit(1)), "eventId", "left").withColumn(
-        "label", F.col("reportedTime").isNotNull().cast("int")
-    )
-    train = marked.where(F.col("_test").isNull())
-    test = marked.where(F.col("_test").isNotNull())
-    model = train_logistic(train, LOGISTIC_FEATURES, "label")
-    return predict_scores(model, test)
+    work = new_run_folder(spark, "logistic")
+    rows = labels.extended_transactions(txns, reports).select("eventId", *LOGISTIC_FEATURES, "reportedTime")
+    rows = _written(rows, join_path(work, "rows"))
+    categories = ["mcc", "posEntryMode"]
+    dictionary = _written(encoding.fit_frequency_encoding(rows, categories), join_path(work, "dictionary"))
+    encoded = encoding.apply_frequency_encoding(sampling.with_test_flag(rows), dictionary, categories)
+    encoded = encoded.withColumn("label", F.col("reportedTime").isNotNull().cast("int"))
+    model = train_logistic(encoded.where("is_test_flag = 0"), LOGISTIC_FEATURES, "label")
+    return predict_scores(model, encoded.where("is_test_flag = 1"))
 
 
 def predict_scores_job(

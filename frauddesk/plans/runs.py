@@ -185,8 +185,8 @@ def end_to_end_run(
     return train_and_evaluate(spark, run, preset, capacity, draws)
 
 
-def _summary_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.json(paths)
+#: Fields of the summary files that the comparisons read back; a ratio may be NULL in all of them.
+_COMPARED = "preset string, run_id string, relative_prevented_loss double"
 
 
 def model_comparison(
@@ -224,7 +224,7 @@ def model_comparison(
         return path
 
     paths = _in_parallel([lambda r=r, b=b, p=p: fit(r, b, p) for r, b in prepared for p in presets])
-    ratios = _summary_rows(spark, paths)
+    ratios = spark.read.schema(_COMPARED).json(paths)
     r = F.col("relative_prevented_loss")
     return ratios.groupBy("preset").agg(
         F.count(F.lit(1)).alias("runs"),
@@ -254,7 +254,7 @@ def final_loss_metrics(
         return path
 
     paths = _in_parallel([lambda r=r: one_run(r) for r in run_ids])
-    runs = _summary_rows(spark, paths)
+    runs = spark.read.json(paths)
     per_run = runs.select(
         (F.col("full_fraud") / F.col("full_txns_amount")).alias("fraud_share"),
         (F.col("baseline_fraud_loss") / F.col("full_txns_amount")).alias("random_loss_share"),

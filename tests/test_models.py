@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from frauddesk.operators.encoding import fit_frequency_encoding
 from frauddesk.operators.features import model_dataset
-from frauddesk.operators.models import load_model, model_features, predict_scores, save_model, train_gbt, train_logistic
+from frauddesk.operators.evaluation import evaluate, evaluation_rows
+from frauddesk.operators.models import PRESETS, learner_input, load_model, model_features, predict_scores, save_model, train_gbt, train_logistic
+from frauddesk.plans import jobs
+from frauddesk.plans.runs import prepare_run
 from frauddesk.sources.tables import read_reports, read_transactions
 from tests.conftest import data_root
 
@@ -56,3 +59,43 @@ def test_logistic_baseline_scores(spark, dataset):
     model = train_logistic(labelled, features, "label")
     scores = predict_scores(model, labelled).collect()
     assert all(0.0 <= r["score"] <= 1.0 for r in scores)
+
+
+@pytest.mark.parametrize("preset", sorted(PRESETS))
+def test_scores_do_not_depend_on_how_rows_are_laid_out(spark, scratch, preset):
+    folder = os.path.join(data_root(), "sf0.01")
+    txns = read_transactions(spark, folder)
+    rows = model_dataset(txns, read_reports(spark, folder), fit_frequency_encoding(txns, ["posEntryMode"]), validate=False)
+    rows.write.parquet(f"{scratch}/one")
+    one = spark.read.parquet(f"{scratch}/one")
+    assert one.count() > 32_768  # several partitions, and more rows than MLlib picks candidate splits from
+    one.repartition(13, "txn_hour", "eventId").sortWithinPartitions(F.desc("transactionAmount")).write.parquet(f"{scratch}/other")
+    scores = []
+    for data in (one, spark.read.parquet(f"{scratch}/other")):
+        model = train_gbt(data, preset, rounds=3)
+        scores.append({r["eventId"]: r["score"] for r in predict_scores(model, one).collect()})
+    assert scores[0].keys() == scores[1].keys()
+    assert max(abs(scores[1][event] - score) for event, score in scores[0].items()) <= 1e-9
+
+
+def test_copies_of_a_training_row_become_weight(spark):
+    rows = [("a", 1.0, 0.0, 0.5)] * 5 + [("b", 1.0, 0.0, 0.5), ("c", None, 1.0, 2.0)]
+    data = spark.createDataFrame(rows, "eventId string, x double, _label double, w double")
+    assert sorted(map(tuple, learner_input(data, ["_label"], "w").collect())) == [(0.0, 0.5), (0.0, 2.5), (1.0, 2.0)]
+    assert sorted(map(tuple, learner_input(data, ["_label"]).collect())) == [(0.0, 1.0), (0.0, 5.0), (1.0, 1.0)]
+
+
+def test_logistic_baseline_scores_every_test_row(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    rows = jobs.extended_transactions(spark, folder).count()
+    scores = jobs.train_logistic_baseline(spark, folder).collect()
+    assert len(scores) == -(-rows * 3 // 10) - 1 and all(0 <= r["score"] <= 1 for r in scores)
+
+
+def test_presets_beat_random_review(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.1")
+    run = prepare_run(spark, read_transactions(spark, folder), read_reports(spark, folder), "quality", scratch)
+    for preset in ("v0.1", "v0.2", "v0.3"):
+        scores = predict_scores(train_gbt(run.train_dataset, preset), run.validate_dataset)
+        found = evaluate(evaluation_rows(scores, run.validate_dataset, run.validate), 120).first()
+        assert found["average_txn_count"] > 1200 and found["relative_prevented_loss"] > 1, preset

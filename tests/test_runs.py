@@ -67,6 +67,21 @@ def test_repeated_runs_and_selection_mechanics(spark, tables, scratch):
     assert ratios == sorted(ratios) and steps[-1]["features"] == [s["feature"] for s in steps]
 
 
+def test_compared_ratio_is_the_one_of_a_run_alone(spark, tables, scratch):
+    txns, reps = tables
+    presets, settings = ["v0.0", "v0.3"], {"capacity": 30, "draws": 20}
+    compared = runs.model_comparison(spark, txns, reps, ["x"], f"{scratch}/both", presets=presets, **settings)
+    for row in compared.collect():
+        alone = runs.end_to_end_run(spark, txns, reps, "x", scratch + row["preset"], row["preset"], **settings).first()
+        assert row["ratio_mean"] == pytest.approx(alone["relative_prevented_loss"], rel=1e-9)
+
+
+def test_runs_without_a_ratio_are_counted(spark, tables, scratch):
+    txns, reps = tables
+    row = runs.model_comparison(spark, txns, reps, ["x"], scratch, presets=["v0.0"], capacity=0, draws=1).first()
+    assert (row["runs"], row["ratio_mean"], row["ratio_min"]) == (1, None, None)  # nothing reviewed, nothing prevented
+
+
 def test_jobs_write_their_outputs(spark, scratch):
     from frauddesk.plans import jobs
 

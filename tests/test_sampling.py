@@ -9,7 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from frauddesk.operators import sampling
+from frauddesk.operators import ranking, sampling
 from frauddesk.operators.ranking import find_cut, number_rows
 from tests.helpers import transactions, ts
 
@@ -145,3 +145,20 @@ def test_bernoulli_sample_bounds_and_repeatability(spark):
     assert again == distinct
     other = {r["eventId"] for r in sampling.bernoulli_sample(df, 0.1, "t").collect()}
     assert other != distinct
+
+
+def test_flag_may_fall_between_the_rows_of_one_event(spark):
+    days = [None, "2021-02-01", "2021-02-02"]
+    rows = [("only", day) for day in days for _ in range(4)]
+    df = spark.createDataFrame(rows, "eventId string, reportedTime string")
+    flagged = sampling.with_test_flag(df, ratio=0.5).collect()
+    assert sorted((r["reportedTime"] or "", r["is_test_flag"]) for r in flagged) == sorted(
+        [("", 1)] * 4 + [("2021-02-01", 1)] + [("2021-02-01", 0)] * 3 + [("2021-02-02", 0)] * 4
+    )
+
+
+def test_hot_copies_are_numbered_like_the_others(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "SPREAD_ABOVE", 3)
+    df = spark.createDataFrame([("a", 1)] * 10 + [("b", 2), ("c", 3), ("c", 3)], "eventId string, _h long")
+    numbered = ranking.number_rows(df, "_h", ["eventId"], ["eventId"], "n").collect()
+    assert sorted((r["n"], r["eventId"]) for r in numbered) == [(n, "a" if n <= 10 else "b" if n == 11 else "c") for n in range(1, 14)]
