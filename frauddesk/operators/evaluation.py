@@ -97,7 +97,7 @@ def _check_capacity(capacity: int) -> None:
 QUEUE_SLICES = 64
 
 
-def _first_per_month(
+def first_per_month(
     rows: DataFrame, order: Sequence[Column], capacity: int, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per month, the first ``capacity`` rows in ``order``, numbered 1..K in ``review_rank``.
@@ -115,7 +115,7 @@ def _first_per_month(
 
 def review_queue(rows: DataFrame, capacity: int = DEFAULT_CAPACITY, keys: Sequence[str] = ()) -> DataFrame:
     """Per month, the ``capacity`` rows with the highest score (ties by ``eventId``), ranked 1..K."""
-    return _first_per_month(rows, [F.col("score").desc(), F.col("eventId").asc()], capacity, keys)
+    return first_per_month(rows, [F.col("score").desc(), F.col("eventId").asc()], capacity, keys)
 
 
 def ledgers(
@@ -182,9 +182,9 @@ def ledgers(
     )
 
 
-def monthly_fraud_loss(rows: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """The monthly ledger for one capacity, with the exact random-review expectation."""
-    return ledgers(rows, [capacity]).select(*_LEDGER_PUBLIC)
+def monthly_fraud_loss(rows: DataFrame, capacity: int = DEFAULT_CAPACITY, keys: Sequence[str] = ()) -> DataFrame:
+    """The monthly ledger for one capacity (per key), with the exact random-review expectation."""
+    return ledgers(rows, [capacity], keys).select(*keys, *_LEDGER_PUBLIC)
 
 
 def _lgamma(z: Column) -> Column:
@@ -463,7 +463,7 @@ def carried_threshold_review(rows: DataFrame, capacity: int = DEFAULT_CAPACITY)
         "year_month", F.lag("_lowest").over(Window.orderBy("_month_index")).alias("threshold")
     ).where(F.col("threshold").isNotNull())
     above = rows.join(F.broadcast(thresholds), "year_month").where(F.col("score") >= F.col("threshold"))
-    reviewed = _first_per_month(above, [F.col("transactionTime").asc(), F.col("eventId").asc()], capacity)
+    reviewed = first_per_month(above, [F.col("transactionTime").asc(), F.col("eventId").asc()], capacity)
     caught = reviewed.groupBy("year_month").agg(
         F.count("score").alias("_reviewed"), F.sum(_checked_flag() * cents("transactionAmount")).alias("_caught_cents")
     )

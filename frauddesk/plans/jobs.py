@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frauddesk.operators import accounts, encoding, evaluation, labels, profiling, sampling
+from frauddesk.operators import accounts, decisions, encoding, evaluation, exposure, known_fraud, labels, profiling, reporting_delay, sampling
 from frauddesk.operators.drift import feature_drift_report
 from frauddesk.operators.features import model_dataset
 from frauddesk.operators.models import load_model, predict_scores, save_model, train_gbt, train_logistic
@@ -123,6 +123,17 @@ def carried_threshold_review(spark: SparkSession, folder: str, model: str = "tre
     return evaluation.carried_threshold_review(_scored(spark, folder, model), capacity)
 
 
+def expected_loss_review(spark: SparkSession, folder: str, model: str = "trees_v2", capacity: int = 120) -> DataFrame:
+    """Fraud value prevented by reviewing the highest expected losses, next to review by score."""
+    return decisions.expected_loss_review(_scored(spark, folder, model), read_reports(spark, folder), capacity)
+
+
+def paired_model_comparison(spark: SparkSession, folder: str, capacity: int = 120) -> DataFrame:
+    """Fraud value prevented by every two deployed models on what both scored, with a 90% interval."""
+    accounts_of = labels.dedup_events(read_transactions(spark, folder).select("eventId", "accountNumber"))
+    return decisions.paired_model_comparison(_scored(spark, folder, None).join(accounts_of, "eventId"), capacity)
+
+
 def score_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per model and month, how many transactions the model scored."""
     return profiling.score_coverage_check(read_transactions(spark, folder), read_scores(spark, folder))
@@ -448,6 +459,30 @@ def compromise_point_search(spark: SparkSession, folder: str, days: int = 30) ->
     return accounts.compromise_points(*_tables(spark, folder), days)
 
 
+def account_risk_propagation(spark: SparkSession, folder: str, restart: float = 0.15) -> DataFrame:
+    """Accounts exposed to fraud through merchants that they share with defrauded ones."""
+    return exposure.account_risk_propagation(*_tables(spark, folder), restart)
+
+
+# --- what was known when --------------------------------------------------------------------------
+
+
+def known_fraud_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event's merchant, category and account with their earlier events and frauds known by then."""
+    return known_fraud.known_fraud_features(*_tables(spark, folder))
+
+
+def review_case_files(spark: SparkSession, folder: str, model: str = "trees_v2", capacity: int = 120, days: int = 30) -> DataFrame:
+    """The monthly review list with what an investigator needs to decide each case."""
+    queue = monthly_review_queue(spark, folder, model, capacity)
+    return known_fraud.review_case_files(*_tables(spark, folder), queue, days)
+
+
+def unreported_fraud_estimate(spark: SparkSession, folder: str, cut: str | None = None) -> DataFrame:
+    """Frauds of each month, with those whose reports are still to come."""
+    return reporting_delay.unreported_fraud_estimate(*_tables(spark, folder), cut)
+
+
 # --- models ------------------------------------------------------------------------------------
 
 
@@ -567,6 +602,11 @@ def out_of_time_run(spark: SparkSession, folder: str, cut: str | None = None) ->
     return runs.out_of_time_run(spark, *_tables(spark, folder), new_run_folder(spark, "out-of-time"), cut)
 
 
+def history_enriched_run(spark: SparkSession, folder: str, cut: str | None = None) -> DataFrame:
+    """Monthly ledgers of later months for a model with and one without account history and known frauds."""
+    return runs.history_enriched_run(spark, *_tables(spark, folder), new_run_folder(spark, "enriched"), cut)
+
+
 def tune_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated search of tree depth and boosting rounds on the training rows."""
     train = _training_rows(spark, folder)

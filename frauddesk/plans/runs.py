@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frauddesk.functions.hashing import salted_hash
+from frauddesk.operators.accounts import account_history_features
 from frauddesk.operators.encoding import fit_frequency_encoding
 from frauddesk.operators.evaluation import (
     DEFAULT_CAPACITY,
@@ -28,8 +29,9 @@ from frauddesk.operators.evaluation import (
     scored_rows,
 )
 from frauddesk.operators.features import model_dataset
+from frauddesk.operators.known_fraud import known_fraud_features
 from frauddesk.operators.labels import dedup_events
-from frauddesk.operators.models import load_model, predict_scores, preset_config, save_model, train_gbt
+from frauddesk.operators.models import load_model, predict_scores, preset_config, save_model, train_gbt, training_features
 from frauddesk.operators.sampling import hash_split
 from frauddesk.plans.storage import join_path
 from frauddesk.schemas import REPORT_TYPES, SUMMARY_COLUMNS
@@ -309,6 +311,23 @@ def forward_feature_selection(
     return spark.createDataFrame(steps, schema)
 
 
+def _known_before(
+    spark: SparkSession, transactions: DataFrame, reports: DataFrame, out_dir: str, cut: str | None
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Transactions before ``cut``, events since, reports known by then, and the written dictionary fitted on the first."""
+    time = F.col("transactionTime")
+    if cut is None:
+        first_month = F.trunc(F.to_date(F.min(time)), "month")
+        cut = transactions.agg(F.add_months(first_month, 12).cast("string")).first()[0]
+    at = F.lit(cut).cast("timestamp_ntz")
+    before, since = transactions.where(time < at), dedup_events(transactions.where(time >= at))
+    if before.isEmpty() or since.isEmpty():
+        raise ValueError(f"no transactions on one side of {cut}")
+    dictionary_path = join_path(out_dir, "encoding_dictionary.json")
+    write_encoding_json(fit_frequency_encoding(before, ["posEntryMode"]), dictionary_path)
+    return before, since, reports.where(F.col("reportedTime") < at), read_encoding_json(spark, dictionary_path)
+
+
 def out_of_time_run(
     spark: SparkSession,
     transactions: DataFrame,
@@ -325,19 +344,7 @@ def out_of_time_run(
     under ``out_dir``, and scoring reads the first two back. A side without rows, or an entry mode that training
     never saw, is an error.
     """
-    time = F.col("transactionTime")
-    if cut is None:
-        first_month = F.trunc(F.to_date(F.min(time)), "month")
-        cut = transactions.agg(F.add_months(first_month, 12).cast("string")).first()[0]
-    at = F.lit(cut).cast("timestamp_ntz")
-    before, since = transactions.where(time < at), dedup_events(transactions.where(time >= at))
-    if before.isEmpty() or since.isEmpty():
-        raise ValueError(f"no transactions on one side of {cut}")
-
-    dictionary_path = join_path(out_dir, "encoding_dictionary.json")
-    write_encoding_json(fit_frequency_encoding(before, ["posEntryMode"]), dictionary_path)
-    dictionary = read_encoding_json(spark, dictionary_path)
-    known = reports.where(F.col("reportedTime") < at)
+    before, since, known, dictionary = _known_before(spark, transactions, reports, out_dir, cut)
     write_parquet(model_dataset(before, known, dictionary, validate=False), join_path(out_dir, "dataset_train"))
     model_path = join_path(out_dir, f"model_{preset}")
     save_model(train_gbt(spark.read.parquet(join_path(out_dir, "dataset_train")), preset), model_path)
@@ -348,6 +355,43 @@ def out_of_time_run(
     return monthly_fraud_loss(scored_rows(since, reports, scores, preset), capacity)
 
 
+def history_enriched_run(
+    spark: SparkSession,
+    transactions: DataFrame,
+    reports: DataFrame,
+    out_dir: str,
+    cut: str | None = None,
+    preset: str = "v0.3",
+    capacity: int = DEFAULT_CAPACITY,
+) -> DataFrame:
+    """An out-of-time run with two models, one of which also sees account history and known frauds.
+
+    Returns the monthly ledger of each ``feature_set``, ``base`` and ``history``. The added features of an event use
+    only what was known at its time, also after ``cut``. A missing one, such as the time since the previous event of a
+    new account, counts as -1. Both datasets, models and predictions are written under ``out_dir``.
+    """
+    before, since, known, dictionary = _known_before(spark, transactions, reports, out_dir, cut)
+    history = account_history_features(transactions).join(known_fraud_features(transactions, reports), "eventId")
+    added = [c for c in history.columns if c != "eventId"]
+    write_parquet(history.na.fill(-1, added), join_path(out_dir, "history"))
+    history = spark.read.parquet(join_path(out_dir, "history"))
+    datasets = {}
+    for name, rows in {"train": model_dataset(before, known, dictionary, validate=False), "later": model_dataset(since, None, dictionary)}.items():
+        write_parquet(rows.join(history, "eventId"), join_path(out_dir, f"dataset_{name}"))
+        datasets[name] = spark.read.parquet(join_path(out_dir, f"dataset_{name}"))
+    every = training_features(datasets["train"])
+
+    def fit_and_score(feature_set: str, features: list[str]) -> str:
+        model_path = save_model(train_gbt(datasets["train"], preset, features), join_path(out_dir, f"model_{feature_set}"))
+        scores = predict_scores(load_model(model_path), datasets["later"]).withColumn("modelName", F.lit(feature_set))
+        return write_parquet(scores, join_path(out_dir, "predictions", feature_set))
+
+    sets = {"base": [c for c in every if c not in added], "history": every}
+    paths = _in_parallel([lambda n=n, f=f: fit_and_score(n, f) for n, f in sets.items()])
+    rows = scored_rows(since, reports, spark.read.parquet(*paths), None).withColumnRenamed("modelName", "feature_set")
+    return monthly_fraud_loss(rows, capacity, ["feature_set"])
+
+
 def tune_boosted_trees(
     spark: SparkSession,
     train: DataFrame,

@@ -175,3 +175,20 @@ def test_tuning_picks_one_setting_and_saves_its_model(spark, tables, scratch):
     assert model.stages[-1].getNumTrees == best[0]["rounds"] and "eventId" not in model_features(model)
     dealt = spark.read.parquet(f"{scratch}/dataset").groupBy("eventId").agg(F.countDistinct("fold").alias("n"))
     assert dealt.where("n > 1").count() == 0
+
+
+def test_history_features_change_only_the_prevented_value(spark, tables, scratch):
+    txns, reps = tables
+    found = runs.history_enriched_run(spark, txns, reps, scratch, preset="v0.1", capacity=20)
+    months = {}
+    for r in found.collect():
+        months.setdefault(r["year_month"], {})[r["feature_set"]] = r.asDict()
+    for sets in months.values():
+        assert sets.keys() == {"base", "history"}
+        for name in ("txn_count", "txns_sum", "fraud_count", "full_fraud_sum", "random_investigations_fraud_loss_sum"):
+            assert sets["base"][name] == sets["history"][name]
+    base, history = (model_features(load_model(f"{scratch}/model_{name}")) for name in ("base", "history"))
+    assert set(base) < set(history) and "merchant_frauds" in history and "seconds_since_previous" in history
+    later = spark.read.parquet(f"{scratch}/dataset_later")
+    assert later.where("seconds_since_previous IS NULL").isEmpty()
+    assert spark.read.parquet(f"{scratch}/predictions/history").count() == later.count() == later.select("eventId").distinct().count()
