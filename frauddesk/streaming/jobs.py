@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -76,11 +77,37 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, key: str = "batch") ->
     df.write.mode("overwrite").parquet(join_path(path, f"{key}={batch_id}"))
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started here keep their state on disk, unless the session names a state store of its own.
+
+    Spark's usual store holds all keys in memory, and the ids of all events ever seen don't fit there.
+    """
+    if _STATE_STORE in {row.key for row in spark.sql("SET").collect()}:
+        yield
+        return
+    for name, value in _ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in _ON_DISK:
+            spark.conf.unset(name)
+
+
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything delivered so far in one or more micro-batches, then stop."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    with _state_on_disk(stream.sparkSession):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def _file_stream(spark: SparkSession, source: Delivery, schema, max_files: int | None) -> DataFrame:
@@ -90,6 +117,11 @@ def _file_stream(spark: SparkSession, source: Delivery, schema, max_files: int |
     return reader.parquet(source.folder)
 
 
+def _first_deliveries(stream: DataFrame, keys: Sequence[str] = ("eventId",)) -> DataFrame:
+    """Rows of a stream whose keys were never delivered before, in this run or an earlier one."""
+    return stream.dropDuplicates(list(keys))
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Where deliveries land: Parquet files in ``folder`` whose names match ``pattern``.
@@ -109,19 +141,14 @@ def ingest_stream(
 ) -> None:
     """Append each newly delivered event to ``table`` once, whatever run it arrives in.
 
-    A batch keeps one row per event it holds and drops events that earlier batches already
-    committed; late rows are kept like any others.
+    The stream's state remembers the ids of all events, each beside the others of its partition, so a batch looks up
+    its own ids and never reads what earlier batches wrote. Late rows are kept like any others.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        fresh = cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False).dropDuplicates(["eventId"]).persist()
-        try:
-            _write_batch(_unseen(fresh, _committed(s, table, batch_id), ["eventId"]), table, batch_id)
-        finally:
-            fresh.unpersist()
+    def append(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False), table, batch_id)
 
-    _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), merge, checkpoint)
+    _run(_first_deliveries(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch)), append, checkpoint)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
@@ -153,11 +180,7 @@ def scoring_stream(
     quarantine_path = join_path(out, "quarantine")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        fresh = cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False).dropDuplicates(["eventId"])
-        for done_path in (scores_path, quarantine_path):
-            fresh = _unseen(fresh, _committed(s, done_path, batch_id), ["eventId"])
-        fresh = fresh.persist()
+        fresh = cast_by_name(batch, TRANSACTION_TYPES, keep_extra=False).persist()
         try:
             dataset = model_dataset(fresh, None, dictionary, validate=False, strict=False)
             known = dataset.where(F.col("posEntryMode").isNotNull())
@@ -169,7 +192,7 @@ def scoring_stream(
         finally:
             fresh.unpersist()
 
-    _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), score, checkpoint)
+    _run(_first_deliveries(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch)), score, checkpoint)
 
 
 def read_stream_scores(spark: SparkSession, out: str) -> DataFrame:
@@ -259,9 +282,9 @@ def fraud_ledger_stream(
     """Keep the monthly fraud-loss ledger of amount-ranked review current as transactions and
     reports stream in together, restating past months on late rows and late reports.
 
-    State: the events and reported ids seen so far (appended once each), and two small
-    snapshots per batch, the per-month totals and each month's top-``capacity`` events by
-    amount with their fraud flags.
+    The stream's state keeps repeats out. Besides, there are the events and reported ids so far (appended once
+    each), and two small snapshots per batch, the per-month totals and each month's top-``capacity`` events by
+    amount with their fraud flags. Earlier events are read only to find those that a batch's reports name.
     """
     txns = _file_stream(spark, transactions_source, TRANSACTION_SCHEMA, max_files_per_batch).select(
         F.lit("txn").alias("kind"),
@@ -287,26 +310,18 @@ def fraud_ledger_stream(
         old_events = _committed(s, events_path, batch_id)
         old_reported = _committed(s, reported_path, batch_id)
 
-        new_events = _unseen(
-            batch.where(F.col("kind") == "txn")
-            .select("eventId", "transactionTime", "transactionAmount")
-            .dropDuplicates(["eventId"]),
-            old_events,
-            ["eventId"],
-        )
-        new_events = new_events.select(
+        new_events = batch.where(F.col("kind") == "txn").select(
             "eventId",
             "transactionAmount",
             year_month("transactionTime").alias("year_month"),
             month_index("transactionTime").alias("_month_index"),
         )
-        new_reported = _unseen(
-            batch.where(F.col("kind") == "report").select("eventId").dropDuplicates(["eventId"]),
-            old_reported,
-            ["eventId"],
-        )
-        _write_batch(new_events, events_path, batch_id)
-        _write_batch(new_reported, reported_path, batch_id)
+        batch.persist()
+        try:
+            _write_batch(new_events, events_path, batch_id)
+            _write_batch(batch.where(F.col("kind") == "report").select("eventId"), reported_path, batch_id)
+        finally:
+            batch.unpersist()
         new_events = s.read.parquet(join_path(events_path, f"batch={batch_id}"))
         new_reported = s.read.parquet(join_path(reported_path, f"batch={batch_id}"))
 
@@ -350,8 +365,7 @@ def fraud_ledger_stream(
         top = review_queue(candidates.withColumn("score", F.col("transactionAmount")), capacity)
         _write_batch(top.select("year_month", "eventId", "transactionAmount", "is_fraud_flag"), top_path, batch_id, key="version")
 
-    stream = txns.unionByName(reps)
-    _run(stream, update, checkpoint)
+    _run(_first_deliveries(txns.unionByName(reps), ["kind", "eventId"]), update, checkpoint)
 
 
 def read_fraud_ledger(spark: SparkSession, state: str, capacity: int = 10) -> DataFrame:
@@ -397,8 +411,8 @@ class LabelStore:
 
     Transactions and reports may arrive in any number of batches in either order, and merging a batch twice
     changes nothing. The labelled table is stored in ``slices`` by a hash of the event id. A merge reads and
-    rewrites only the slices that its batch touches, each as one file of a new version, so a merge that was cut
-    short leaves every slice either old or new, and merging the batch again completes it. Older versions are
+    rewrites only the slices that its batch touches, as a new version that counts once all of it is written, so a merge
+    that was cut short changes nothing, and merging the batch again completes it. Older versions are
     left in place. Reports are kept beside the table in the same slices: one that arrives before its transaction
     applies once the transaction arrives. Merges must not run at the same time.
     """
@@ -408,12 +422,18 @@ class LabelStore:
         self.slices = slices
         self.labelled_path = join_path(path, "labelled")
         self.reports_path = join_path(path, "reports")
+        self.merges_path = join_path(path, "merges")
 
     def _sliced(self, df: DataFrame) -> DataFrame:
         return df.withColumn("slice", F.pmod(F.xxhash64("eventId"), F.lit(self.slices)).cast("int"))
 
     def _labelled(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.labelled_path, f"{_LABELLED}, version bigint, part string, slice int")
+        """All versions of all slices that finished merges wrote."""
+        merges = _read_or_none(self.spark, self.merges_path, "version bigint, part string")
+        if merges is None:
+            return None
+        stored = self.spark.read.schema(f"{_LABELLED}, version bigint, part string, slice int").parquet(self.labelled_path)
+        return stored.join(F.broadcast(merges), ["version", "part"], "left_semi")  # one row a merge
 
     def _current(self, slices: list[int] | None = None) -> DataFrame:
         """The newest version of the given slices, or of all."""
@@ -448,7 +468,7 @@ class LabelStore:
             touched = sorted({row["slice"] for df in batch for row in df.select("slice").distinct().collect()})
             if pairs is not None:
                 fresh = _unseen(pairs, self._reports(touched), ["slice", "eventId", "reportedTime"])
-                fresh.repartition("slice").write.mode("append").partitionBy("slice").parquet(self.reports_path)
+                fresh.hint("rebalance", "slice").write.mode("append").partitionBy("slice").parquet(self.reports_path)
             self._rewrite(touched, events)
         finally:
             for df in batch:
@@ -472,8 +492,12 @@ class LabelStore:
         )
         stored = self._labelled()
         newest = None if stored is None else stored.agg(F.max("version")).first()[0]
-        folder = join_path(self.labelled_path, f"version={0 if newest is None else newest + 1}", f"part={uuid.uuid4().hex}")
-        merged.repartition(self.slices, "slice").write.partitionBy("slice").parquet(folder)
+        version, part = 0 if newest is None else newest + 1, uuid.uuid4().hex
+        folder = join_path(self.labelled_path, f"version={version}", f"part={part}")
+        # A large slice is written by several tasks, and one task writes several small ones.
+        merged.hint("rebalance", "slice").write.partitionBy("slice").parquet(folder)
+        done = self.spark.createDataFrame([(version, part)], "version bigint, part string")
+        done.coalesce(1).write.mode("append").parquet(self.merges_path)
 
     def table(self) -> DataFrame:
         """One row per event: time, amount, fraud flag, first report time and report days."""

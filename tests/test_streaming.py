@@ -121,6 +121,31 @@ def test_label_store_rewrites_only_touched_slices(spark, scratch):
     assert store.table().count() == txns.select("eventId").distinct().count()
 
 
+def test_a_merge_cut_short_changes_nothing(spark, scratch):
+    txns, reps = read_transactions(spark, _folder()), read_reports(spark, _folder())
+    store = streaming.LabelStore(spark, f"{scratch}/store", slices=4)
+    store.merge(transactions=txns)
+    before = store.table().collect()
+    left = spark.read.parquet(f"{scratch}/store/labelled/version=0").drop("part").limit(5)
+    left.write.partitionBy("slice").parquet(f"{scratch}/store/labelled/version=1/part=left-behind")
+    assert_same_rows(store.table().collect(), before)
+    store.merge(reports=reps)
+    assert store.table().count() == len(before) and store.table().where("is_fraud_flag = 1").count() > 0
+
+
+def test_repeats_are_found_without_reading_earlier_batches(spark, scratch):
+    rows = read_transactions(spark, _folder()).limit(200).collect()
+    inbox, checkpoint = f"{scratch}/inbox", f"{scratch}/checkpoint"
+    _deliver(spark, rows[:120], TRANSACTION_SCHEMA, inbox)
+    streaming.ingest_stream(spark, streaming.Delivery(inbox), f"{scratch}/first", checkpoint)
+    _deliver(spark, rows[60:], TRANSACTION_SCHEMA, inbox)
+    # The second run writes elsewhere, so only the stream's own state can tell what came before.
+    streaming.ingest_stream(spark, streaming.Delivery(inbox), f"{scratch}/second", checkpoint)
+    first, second = ({r["eventId"] for r in streaming.read_ingested(spark, f"{scratch}/{name}").collect()} for name in ("first", "second"))
+    assert not first & second and first | second == {r["eventId"] for r in rows}
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None or "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_label_store_is_order_free_and_idempotent(spark, scratch):
     txns = read_transactions(spark, _folder())
     reps = read_reports(spark, _folder())
