@@ -222,12 +222,12 @@ def review_queue_stream(
 ) -> None:
     """Keep each month's top-``capacity`` queue as transactions, scores and reports arrive, late ones included.
 
-    The state is what can still be in the queue: each month's best ``capacity`` events so far, and events that
-    have no score yet. Every batch adds its events and prunes the rest. When all deliveries are read, the queue
-    is ranked and flagged from the state with the scores and reports as they are then, also if no transaction
-    was new, and written as its next version.
+    The state is what can still be in the queue: each month's best ``capacity`` events so far, which every batch
+    prunes anew, and events that had no score when they came, which are set aside once and left alone. When all
+    deliveries are read, the queue is ranked and flagged from both with the scores and reports as they are
+    then, also if no transaction was new, and written as its next version.
     """
-    open_path, queue_path = join_path(state, "open"), join_path(state, "queue")
+    open_path, waiting_path, queue_path = (join_path(state, name) for name in ("open", "waiting", "queue"))
     scores = scores.where(F.col("modelName") == model)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -240,15 +240,17 @@ def review_queue_stream(
             known = _for_events(scores, events).select("eventId", "score").dropDuplicates(["eventId"])
             marked = with_month_columns(events.join(known, "eventId", "left"))
             best = review_queue(marked.where(F.col("score").isNotNull()), capacity)
-            still_open = best.select(*_OPEN_COLUMNS).unionByName(marked.where(F.col("score").isNull()).select(*_OPEN_COLUMNS))
-            _write_batch(still_open, open_path, batch_id, key="version")
+            _write_batch(marked.where(F.col("score").isNull()).select(*_OPEN_COLUMNS), waiting_path, batch_id)
+            _write_batch(best.select(*_OPEN_COLUMNS), open_path, batch_id, key="version")
         finally:
             events.unpersist()
 
-    _run(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch), update, checkpoint)
-    events = _latest(spark, open_path)
-    if events is None:
+    _run(_first_deliveries(_file_stream(spark, source, TRANSACTION_SCHEMA, max_files_per_batch)), update, checkpoint)
+    waiting = _read_or_none(spark, waiting_path)
+    if waiting is None:
         return
+    waiting, best = waiting.select(*_OPEN_COLUMNS), _latest(spark, open_path)
+    events = waiting if best is None else waiting.unionByName(best)
     rows = scored_rows(events, _for_events(reports, events), _for_events(scores, events), model)
     written = _read_or_none(spark, queue_path)
     version = 0 if written is None else (written.agg(F.max("version")).first()[0] or 0) + 1
