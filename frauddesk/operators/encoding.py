@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from frauddesk.functions.hashing import salted_hash
 from frauddesk.operators.ranking import running_total
 from frauddesk.schemas import NULL_CATEGORY
 
@@ -133,6 +134,33 @@ def apply_frequency_encoding(
     return out
 
 
+def out_of_fold_rates(
+    events: DataFrame, column: str, folds: int = 5, strength: float = 100.0, salt: str = "folds"
+) -> DataFrame:
+    """Per event, the fraud rate of its ``column`` value among the events of all other folds.
+
+    ``events`` has eventId and is_fraud_flag, each event once. Its own fold, dealt by salted hash, is left out, so no
+    event sees its own label. The rate starts from the overall one of the other folds, which weighs like ``strength``
+    events. A missing value is a value of its own. Counts have one row a value and fold.
+    """
+    if folds < 2:
+        raise ValueError(f"at least two folds are needed, got {folds}")
+    fold = F.pmod(salted_hash("eventId", salt=salt), F.lit(folds)).cast("int")
+    dealt = events.select("eventId", category_of(column).alias("category"), "is_fraud_flag", fold.alias("fold"))
+    counts = dealt.groupBy("category", "fold").agg(F.count(F.lit(1)).alias("n"), F.sum("is_fraud_flag").alias("frauds")).checkpoint()
+
+    def others(name: str, *keys: str) -> Column:
+        """Total of the other folds."""
+        return F.sum(name).over(Window.partitionBy(*keys)) - F.sum(name).over(Window.partitionBy(*keys, "fold"))
+
+    by_fold = counts.groupBy("fold").agg(F.sum("n").alias("n"), F.sum("frauds").alias("frauds"))  # one row a fold
+    overall = by_fold.select("fold", (others("frauds") / F.greatest(others("n"), F.lit(1))).alias("_overall"))
+    known = counts.select("category", "fold", others("n", "category").alias("_n"), others("frauds", "category").alias("_frauds"))
+    rate = (F.col("_frauds") + strength * F.col("_overall")) / (F.col("_n") + strength)
+    rates = known.join(F.broadcast(overall), "fold").select("category", "fold", rate.alias("fraud_rate"))
+    return dealt.join(rates, ["category", "fold"]).select("eventId", "category", "fold", "fraud_rate")
+
+
 def check_coverage(df: DataFrame, dictionary: DataFrame, features: Sequence[str]) -> None:
     """Raise when a value of ``df`` is missing from the dictionary, naming a few of them."""
     missing = unseen_categories(df, dictionary, features).limit(5).collect()

@@ -479,6 +479,37 @@ def carried_threshold_review(rows: DataFrame, capacity: int = DEFAULT_CAPACITY)
     )
 
 
+def _score_bucket() -> Column:
+    """Slices of the score that never go backwards along it."""
+    return F.least(F.greatest(F.floor(F.col("score") * (1 << 20)), F.lit(-1)), F.lit((1 << 20) + 1))
+
+
+def budgeted_review(rows: DataFrame, budget: int) -> DataFrame:
+    """Per month, what one score threshold prevents when all months share a ``budget`` of reviews.
+
+    The threshold is the lowest score at which no more than ``budget`` events in all score as high. Next to
+    it stands what the same number of reviews prevents when every month gets an equal share of them.
+    """
+    if budget < 0:
+        raise ValueError(f"the budget of reviews must be >= 0, got {budget}")
+    per_score = rows.groupBy("score").agg(F.count(F.lit(1)).alias("_rows"))
+    counted = running_total(per_score, [], [(_score_bucket(), True)], [F.col("score").desc()], ["_rows"], ["_reviewed"])
+    threshold = counted.where(F.col("_reviewed") <= budget).agg(F.min("score")).first()[0]
+    months = rows.select("year_month").distinct().count()
+    reviewed = F.col("score") >= F.lit(threshold).cast("double")
+    value = F.when(reviewed, _checked_flag() * cents("transactionAmount"))
+    shared = rows.groupBy("year_month").agg(F.count_if(reviewed).alias("reviewed_count"), F.coalesce(F.sum(value), F.lit(0)).alias("_prevented"))
+    return ledgers(rows, [budget // max(months, 1)]).join(shared, "year_month").select(
+        "year_month",
+        F.lit(threshold).cast("double").alias("threshold"),
+        "reviewed_count",
+        "fraud_count",
+        "full_fraud_sum",
+        from_cents("_prevented").alias("prevented_sum"),
+        from_cents(F.col("_fraud_cents") - F.col("_loss_cents")).alias("equal_share_prevented_sum"),
+    )
+
+
 def capacity_sweep(rows: DataFrame, capacities: Sequence[int] = (0, 30, 60, 120, 240, 480)) -> DataFrame:
     """Loss, baseline loss, prevented loss and ratio for each monthly capacity."""
     summary = summarize(ledgers(rows, capacities), capacities=capacities)
@@ -646,7 +677,7 @@ def precision_recall_lift(rows: DataFrame, model_col: str = "modelName") -> Data
     per_score = rows.where(F.col("score").isNotNull()).groupBy(model_col, "score").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum(flag).alias("_pos")
     )
-    bucket = F.least(F.greatest(F.floor(F.col("score") * (1 << 20)), F.lit(-1)), F.lit((1 << 20) + 1))
+    bucket = _score_bucket()
     order = [F.col("score").desc()]
     positive = running_total(
         per_score, [model_col], [(bucket, True)], order, ["_rows", "_pos"], ["_predicted", "_tp"]

@@ -22,7 +22,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from frauddesk.functions.hashing import salted_hash
 from frauddesk.operators.features import FEATURE_COLUMNS
+from frauddesk.operators.ranking import number_rows
 from frauddesk.operators.weights import amount_weights, class_weights
 
 #: Boosting rounds, weighting and seed of each preset.
@@ -162,6 +164,20 @@ def predict_scores(model: PipelineModel, dataset: DataFrame, id_col: str = "even
     return scored.select(id_col, vector_to_array("probability")[1].alias("score"))
 
 
+def permuted(dataset: DataFrame, column: str, salt: str) -> DataFrame:
+    """``dataset``, each event once, with the values of ``column`` dealt out anew among all events.
+
+    Events are numbered in two random orders by salted hash, and each takes the value of the event that has its
+    number in the other order; both numberings are spread over the cluster.
+    """
+    def order(name: str, *columns: str) -> DataFrame:
+        keyed = dataset.select("eventId", *columns, salted_hash("eventId", salt=f"{salt}:{name}").alias("_h"))
+        return number_rows(keyed, "_h", ["eventId"], ["eventId", *columns], "_number")
+
+    values = order("from", column).select("_number", column)
+    return dataset.drop(column).join(order("to"), "eventId").join(values, "_number").select(dataset.columns)
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Save a fitted pipeline; a path that holds a model already is an error."""
     model.write().save(path)
@@ -178,6 +194,7 @@ __all__ = [
     "PRESETS",
     "load_model",
     "model_features",
+    "permuted",
     "predict_scores",
     "preset_config",
     "save_model",

@@ -123,6 +123,11 @@ def carried_threshold_review(spark: SparkSession, folder: str, model: str = "tre
     return evaluation.carried_threshold_review(_scored(spark, folder, model), capacity)
 
 
+def budgeted_review(spark: SparkSession, folder: str, model: str = "trees_v2", budget: int = 1440) -> DataFrame:
+    """Fraud value prevented when all months share one budget of reviews and one score threshold."""
+    return evaluation.budgeted_review(_scored(spark, folder, model), budget)
+
+
 def expected_loss_review(spark: SparkSession, folder: str, model: str = "trees_v2", capacity: int = 120) -> DataFrame:
     """Fraud value prevented by reviewing the highest expected losses, next to review by score."""
     return decisions.expected_loss_review(_scored(spark, folder, model), read_reports(spark, folder), capacity)
@@ -258,6 +263,13 @@ def encoding_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.coverage_check(read_transactions(spark, folder), read_dictionary(spark, folder))
 
 
+def out_of_fold_encoding(spark: SparkSession, folder: str, column: str = "merchantId") -> DataFrame:
+    """Each event's fraud rate of its merchant, learned from the events of other folds."""
+    txns, reports = _tables(spark, folder)
+    events = labels.with_fraud_flag(labels.dedup_events(txns.select("eventId", column)), reports)
+    return encoding.out_of_fold_rates(events, column)
+
+
 def class_weights_job(spark: SparkSession, folder: str) -> DataFrame:
     """Class weights of the training model dataset."""
     return class_weights(model_dataset_job(spark, folder)).select("eventId", "is_fraud_flag", "weight")
@@ -449,6 +461,11 @@ def account_history_features(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.account_history_features(read_transactions(spark, folder))
 
 
+def account_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of each card account's transactions, with their frauds."""
+    return accounts.account_sessions(*_tables(spark, folder), gap_minutes)
+
+
 def account_block_savings(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
     """Fraud prevented and genuine spending stopped by blocking accounts after each report."""
     return accounts.account_block_savings(*_tables(spark, folder), days)
@@ -597,6 +614,11 @@ def forward_feature_selection(spark: SparkSession, folder: str) -> DataFrame:
     return runs.forward_feature_selection(spark, txns, reports, "run-01", new_run_folder(spark, "selection"))
 
 
+def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Prevented fraud value lost when each feature of the trained model is shuffled."""
+    return runs.permutation_importance(spark, *_tables(spark, folder), "run-01", new_run_folder(spark, "importance"))
+
+
 def out_of_time_run(spark: SparkSession, folder: str, cut: str | None = None) -> DataFrame:
     """Monthly ledger of later months, scored by a model trained on the first twelve."""
     return runs.out_of_time_run(spark, *_tables(spark, folder), new_run_folder(spark, "out-of-time"), cut)

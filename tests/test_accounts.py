@@ -128,3 +128,24 @@ def test_category_bands_keep_categories_without_fraud(spark):
     empty = bands["5", "target"]
     assert (empty["k"], empty["n"]) == (0, 9)
     assert (empty["low"], empty["high"]) == pytest.approx((0.005116, 0.258866), abs=1e-6)
+
+
+def test_sessions_cross_hours_and_break_at_longer_gaps(spark):
+    times = ["09:50:00", "10:20:00", "10:50:00", "11:20:00.001", "11:30:00", "23:45:00"]
+    rows = [{"eventId": f"e{i}", "transactionTime": ts(f"2021-01-05 {t}"), "merchantId": f"m{i % 2}"} for i, t in enumerate(times)]
+    rows += [{"eventId": "next", "transactionTime": ts("2021-01-06 00:15:00")}, {"eventId": "other", "accountNumber": "x"}]
+    found = accounts.account_sessions(transactions(spark, rows + rows[:2]), reports(spark, [("e1", "2021-02-01"), ("e1", "2021-02-02")]))
+    sessions = sorted((r["accountNumber"], r["session_start"].strftime("%H:%M"), r["txn_count"], r["merchant_count"], r["amount_sum"], r["fraud_count"]) for r in found.collect())
+    assert sessions == [("30000001", "09:50", 3, 2, 30.0, 1), ("30000001", "11:20", 2, 2, 20.0, 0), ("30000001", "23:45", 2, 1, 20.0, 0), ("x", "10:00", 1, 1, 10.0, 0)]
+
+
+def test_one_threshold_keeps_to_the_budget(spark):
+    times = {"a": "2021-01-05", "b": "2021-01-06", "c": "2021-02-05", "d": "2021-02-06", "e": "2021-02-07"}
+    txns = transactions(spark, [{"eventId": e, "transactionTime": ts(t)} for e, t in times.items()])
+    given = scores(spark, [("a", "m", 0.1), ("b", "m", 0.2), ("c", "m", 0.9), ("d", "m", 0.8), ("e", "m", 0.8)])
+    filed = reports(spark, [("b", "2021-03-01"), ("c", "2021-03-01"), ("d", "2021-03-01")])
+    rows = evaluation.scored_rows(txns, filed, given, "m")
+    value = lambda budget: {r["year_month"]: (r["threshold"], r["reviewed_count"], r["prevented_sum"], r["equal_share_prevented_sum"]) for r in evaluation.budgeted_review(rows, budget).collect()}
+    assert value(3) == {"2021_1": (0.8, 0, 0.0, 10.0), "2021_2": (0.8, 3, 20.0, 10.0)}
+    assert value(2) == {"2021_1": (0.9, 0, 0.0, 10.0), "2021_2": (0.9, 1, 10.0, 10.0)}  # equal scores stay together
+    assert value(0) == {"2021_1": (None, 0, 0.0, 0.0), "2021_2": (None, 0, 0.0, 0.0)}

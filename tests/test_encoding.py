@@ -157,3 +157,14 @@ def test_coverage_check_needs_rows_for_each_feature(spark):
     assert encoding.category_counts(transactions(spark, [{"eventId": "e", "posEntryMode": None}])).where(
         F.col("category") == "NULL"
     ).count() == 1
+
+
+def test_no_event_sees_its_own_label(spark):
+    rows = [(f"e{i}", "shop" if i % 2 else None, int(i % 5 == 0)) for i in range(200)]
+    frame = lambda data: spark.createDataFrame(data, "eventId string, merchantId string, is_fraud_flag int")
+    rates = lambda data: {r["eventId"]: (r["fold"], r["fraud_rate"]) for r in encoding.out_of_fold_rates(frame(data), "merchantId", strength=2).collect()}
+    found = rates(rows)
+    changed = rates([("e3", "shop", 1)] + [r for r in rows if r[0] != "e3"])
+    fold = found["e3"][0]
+    assert len(found) == 200 and len({f for f, _ in found.values()}) == 5
+    assert all((found[e] == changed[e]) == (found[e][0] == fold) for e in found)

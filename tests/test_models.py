@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from frauddesk.operators.encoding import fit_frequency_encoding
 from frauddesk.operators.features import model_dataset
 from frauddesk.operators.evaluation import evaluate, evaluation_rows
-from frauddesk.operators.models import PRESETS, learner_input, load_model, model_features, predict_scores, save_model, train_gbt, train_logistic
+from frauddesk.operators.models import PRESETS, learner_input, load_model, model_features, permuted, predict_scores, save_model, train_gbt, train_logistic
 from frauddesk.plans import jobs
 from frauddesk.plans.runs import prepare_run
 from frauddesk.sources.tables import read_reports, read_transactions
@@ -92,6 +92,20 @@ def test_logistic_baseline_scores_every_test_row(spark):
     assert len(scores) == -(-rows * 3 // 10) - 1 and all(0 <= r["score"] <= 1 for r in scores)
 
 
+def test_permuting_keeps_all_rows_and_values_and_ignores_noise(spark):
+    rows = [(f"e{i:04d}", float(i), float(i % 7), int(i >= 900)) for i in range(1000)]
+    data = spark.createDataFrame(rows, "eventId string, size double, noise double, is_fraud_flag int")
+    mixed = sorted(map(tuple, permuted(data, "size", "a").collect()))
+    assert [(r[0], r[2], r[3]) for r in mixed] == [(r[0], r[2], r[3]) for r in rows]
+    assert sorted(r[1] for r in mixed) == [r[1] for r in rows] and sum(a[1] == b[1] for a, b in zip(mixed, rows)) < 20
+    assert mixed == sorted(map(tuple, permuted(data.repartition(7), "size", "a").collect()))
+    model = train_gbt(data, "v0.0")
+    scores = lambda d: {r["eventId"]: r["score"] for r in predict_scores(model, d).collect()}
+    before = scores(data)
+    moved = {c: sum(abs(s - before[e]) for e, s in scores(permuted(data, c, "a")).items()) for c in ("noise", "size")}
+    assert moved["noise"] < 0.05 * moved["size"]
+
+
 def test_presets_beat_random_review(spark, scratch):
     folder = os.path.join(data_root(), "sf0.1")
     run = prepare_run(spark, read_transactions(spark, folder), read_reports(spark, folder), "quality", scratch)

@@ -192,3 +192,12 @@ def test_history_features_change_only_the_prevented_value(spark, tables, scratch
     later = spark.read.parquet(f"{scratch}/dataset_later")
     assert later.where("seconds_since_previous IS NULL").isEmpty()
     assert spark.read.parquet(f"{scratch}/predictions/history").count() == later.count() == later.select("eventId").distinct().count()
+
+
+def test_permuting_features_costs_prevented_value(spark, tables, scratch):
+    txns, reps = tables
+    found = runs.permutation_importance(spark, txns, reps, "p", scratch, preset="v0.3", capacity=60).collect()
+    assert sorted(r["feature"] for r in found) == sorted(model_features(load_model(f"{scratch}/importance/p/model_v0.3")))
+    whole = found[0]["unchanged_prevented_loss"]
+    assert whole > 0 and max(r["importance"] for r in found) > 0.1
+    assert all(r["importance"] == pytest.approx(1 - r["prevented_fraud_loss"] / whole) for r in found)
