@@ -56,7 +56,8 @@ def without_repeated_bytes(documents: DataFrame, window_bytes: int = 100, gram_b
     Takes ``doc_id`` (unique) and ``text``; other columns are ignored. Returns doc_id, n_bytes,
     n_removed, n_spans (maximal removed runs) and ``kept``, the remaining bytes as binary, since a cut can
     fall inside a character. Strings never cross documents, overlapping ones count, and they are judged
-    on the input, not on what is left of it. A NULL text is empty.
+    on the input, not on what is left of it. A NULL text is empty. A document without a doc_id keeps all
+    its bytes and is earlier than no other.
     """
     what = Windows(bytes_of, window_bytes, gram_bytes, within_document=True, classes=suffix_ranks)
     texts = documents.select("doc_id", "text")
@@ -78,5 +79,5 @@ def without_repeated_bytes(documents: DataFrame, window_bytes: int = 100, gram_b
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    found = repeated_windows(texts.where("text IS NOT NULL"), what)
+    found = repeated_windows(texts.where("text IS NOT NULL AND doc_id IS NOT NULL"), what)
     return texts.join(found, "doc_id", "left").mapInArrow(assemble, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -84,12 +84,13 @@ def followed(documents: DataFrame) -> DataFrame:
     place = F.coalesce(F.array_size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("doc_id"))), F.lit(0)) if cuts else F.lit(0)
     placed = documents.withColumn("range", place.cast("int"))
     heads = sorted((r["range"], r["doc_id"]) for r in placed.where("doc_id IS NOT NULL").groupBy("range").agg(F.min("doc_id").alias("doc_id")).collect())
-    if not heads:
-        return placed.withColumn("guest", F.lit(False))
-    before = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
-    guests = documents.where(F.col("doc_id").isin(list(before))).withColumn(
-        "range", F.element_at(F.create_map(*(F.lit(x) for pair in before.items() for x in pair)), F.col("doc_id")).cast("int")
-    )
+    if heads:
+        before = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
+        guests = documents.where(F.col("doc_id").isin(list(before))).withColumn(
+            "range", F.element_at(F.create_map(*(F.lit(x) for pair in before.items() for x in pair)), F.col("doc_id")).cast("int")
+        )
+    else:  # no row has a doc_id, so all lie in one range and the first follows the last
+        guests = documents.orderBy(F.col("text").asc_nulls_first()).limit(1).withColumn("range", F.lit(0))
     both = placed.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
     return both.repartitionByRange(ranges, "range").sortWithinPartitions("range", "guest", F.col("doc_id").asc_nulls_first(), "text")
 

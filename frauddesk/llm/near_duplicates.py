@@ -157,7 +157,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
     Takes ``doc_id`` (unique) and ``text``. Returns doc_id, n_shingles and component_id, the smallest doc_id
     reachable over links, itself included. Words are runs of anything but space, tab and line breaks, with
-    A-Z lower-cased. A text without words, or NULL, has an empty set and is linked with nothing. Use
+    A-Z lower-cased. A text without words, or NULL, has an empty set and is linked with nothing. A row
+    without a doc_id joins the group of a text with the same set, and has no component_id if there is none. Use
     ``percent`` from 80 up; below, signatures miss more of the pairs.
     """
     spark = documents.sparkSession
@@ -165,7 +166,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     texts = documents.select("doc_id", "text")
     texts.mapInArrow(_sketch(shingle_words), "doc_id long, n_shingles long, k1 long, k2 long, signature binary").write.parquet(folder)
     sketches = spark.read.parquet(folder)
-    classes = sketches.where("n_shingles > 0").groupBy("k1", "k2", "signature").agg(F.min("doc_id").alias("doc_id"))
+    classes = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("k1", "k2", "signature").agg(F.min("doc_id").alias("doc_id"))
     classes.write.parquet(f"{folder}-classes")
     classes = spark.read.parquet(f"{folder}-classes")
 

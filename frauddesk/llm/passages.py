@@ -19,7 +19,8 @@ def without_repeated_passages(documents: DataFrame, window_words: int = 50, gram
     Takes ``doc_id`` (unique) and ``text``; other columns are ignored. Returns doc_id, n_words,
     n_removed and ``kept``, the kept words joined by single spaces. Words are runs of anything but
     space, tab and line breaks, taken unchanged; a NULL text has none. A document shorter than a
-    window keeps all its words. Windows are judged on the input, not on what is left of it.
+    window keeps all its words, as does one without a doc_id, which is also earlier than no other. Windows are
+    judged on the input, not on what is left of it.
     """
     what = Windows(words_of, window_words, gram_words, within_document=False, classes=hash_classes)
     texts = documents.select("doc_id", "text")
@@ -35,5 +36,5 @@ def without_repeated_passages(documents: DataFrame, window_words: int = 50, gram
                 kept.append(b" ".join(compress(words, ~gone[a:b]) if n else words).decode())
             yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(np.diff(bounds)), pa.array(removed), pa.array(kept, pa.string())], names=["doc_id", "n_words", "n_removed", "kept"])
 
-    found = repeated_windows(texts.where("text IS NOT NULL"), what)
+    found = repeated_windows(texts.where("text IS NOT NULL AND doc_id IS NOT NULL"), what)
     return texts.join(found, "doc_id", "left").mapInArrow(assemble, "doc_id long, n_words long, n_removed long, kept string")
