@@ -70,7 +70,7 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, per_grade: int = 4000,
     Rows with a NULL in either are left out. At most ``per_grade`` ratings of each grade, picked by a hash of doc_id, are used, and features
     seen in fewer than ``least_documents`` of them are ignored. Each grade counts equally.
     """
-    picked = ratings.where("grade IS NOT NULL").select("doc_id", "grade", F.pmod(F.xxhash64("doc_id"), F.lit(256)).alias("slice"))
+    picked = ratings.where("grade IS NOT NULL").select("doc_id", "grade", F.pmod(F.xxhash64("doc_id"), F.lit(256)).alias("slice")).distinct()
     for group in (["grade", "slice"], ["grade"]):  # first within slices, so that no task ranks all ratings of a grade
         order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
         picked = picked.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_grade).drop("place")
@@ -83,7 +83,8 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, per_grade: int = 4000,
             yield pa.RecordBatch.from_arrays([chunk["doc_id"], chunk["grade"], lists], names=["doc_id", "grade", "found"])
 
     # at most per_grade rows for each grade, so they can be sent to every task and no text is shuffled
-    sample = documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(picked), "doc_id").mapInArrow(extract, "doc_id long, grade int, found array<int>").toArrow().sort_by("doc_id")
+    sample = documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(picked), "doc_id").mapInArrow(extract, "doc_id long, grade int, found array<int>")
+    sample = sample.groupBy("doc_id", "grade").agg(F.min("found").alias("found")).toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])  # one text of those that share an id
     if not sample.num_rows:
         return GradeModel(np.zeros(1 << BITS), np.zeros(1))
     lists = sample["found"].combine_chunks()

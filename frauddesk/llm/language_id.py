@@ -72,14 +72,14 @@ def likeness(kernel: np.ndarray, present: np.ndarray, landmarks: np.ndarray) ->
 def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks: int = 128, ridge: float = 1e-3) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``labelled``; rows with a NULL in either are left out.
 
-    At most ``per_language`` texts of each language, picked by a hash of doc_id, are used. Only their
+    At most ``per_language`` texts of each language, picked by a hash of doc_id, are used, and one of those that share a doc_id. Only their
     n-gram sets, one kilobyte each, reach the driver. With no labelled row the model knows no language.
     The texts that are no landmarks show how little a text in a learned language may resemble all landmarks;
     the limit is four fifths of the least likeness among them, and 0 when every text is a landmark.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    picked = rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).drop("lang")
+    picked = rows.select("doc_id", "lang").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).drop("lang")
 
     def sets(batches) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, max_rows=_ROWS):
@@ -87,7 +87,8 @@ def fit_language_model(labelled: DataFrame, per_language: int = 300, landmarks:
             yield pa.RecordBatch.from_arrays([chunk["lang"], chunk["place"], pa.array([p.tobytes() for p in packed], pa.binary())], names=["lang", "place", "grams"])
 
     # at most per_language rows for each language, so the ids can be sent to every task
-    sample = rows.join(F.broadcast(picked), "doc_id").mapInArrow(sets, "lang string, place int, grams binary").collect()
+    sample = rows.join(F.broadcast(picked), "doc_id").mapInArrow(sets, "lang string, place int, grams binary")
+    sample = sample.groupBy("lang", "place").agg(F.min("grams").alias("grams")).collect()  # one text of those that share an id
     sample.sort(key=lambda r: (r["place"], r["lang"], r["grams"]))
     languages = sorted({r["lang"] for r in sample})
     if not sample:
