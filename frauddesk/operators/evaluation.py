@@ -541,7 +541,7 @@ def loss_reduction_vs_random(ledger: DataFrame) -> DataFrame:
     return ledger.agg(F.count(r).alias("months"), _mean_in_month_order(r, order).alias("reduction_in_loss"))
 
 
-# --- Random monthly review by salted hash, as the exploration notebook tags it --------------
+# --- Random monthly review by salted hash ---------------------------------------------------
 
 
 def review_outcomes(extended: DataFrame, salt: str, capacity: int) -> DataFrame:

@@ -18,7 +18,7 @@ from frauddesk.operators.ranking import Cut, expand_copies, find_cut, key_compar
 
 #: Default salt of the training/validation split.
 SPLIT_SALT = "42fish"
-#: Default salt of the notebook's test flag.
+#: Default salt of the test flag.
 TEST_FLAG_SALT = "76yg6acbvbj92piyh"
 #: Default salt of the monthly random review order.
 REVIEW_SALT = "42fish5454~"

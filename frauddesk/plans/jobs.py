@@ -331,7 +331,7 @@ def bernoulli_sample(spark: SparkSession, folder: str, p: float = 0.05, salt: st
 
 
 def test_flag_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows flagged as the notebook's test share by salted hash."""
+    """Rows with the flag of the test share by salted hash."""
     return sampling.test_flag_split(read_transactions(spark, folder))
 
 
