@@ -1,8 +1,10 @@
 """Score documents by masked pseudo-likelihood under a bidirectional window network.
 
-Every word is predicted from the words on both sides of it. The network tells the most frequent words
-apart and gives all others one joint probability, which is shared out by their counts in the corpus. The
-sum of the log-probabilities of a document's words is its score; its mean compares documents of any length.
+Every word is predicted from the words on both sides of it, in two levels: first its class, then its cell
+within the class. The most frequent words have a cell of their own. Each of the others shares one with the
+words of equal hash, and takes the part of the cell's probability that its count in the corpus gives it. The
+counts of all words stay in a Spark table, which grows with the corpus and is joined to the rare words only.
+The sum of the log-probabilities of a document's words is its score; its mean compares documents of any length.
 
 Training is data-parallel: in each round every task starts from the same weights, runs gradient steps over
 the documents of its partition, and the tasks' weights are averaged on the cluster by the words they saw.
@@ -11,151 +13,256 @@ the documents of its partition, and the tasks' weights are averaged on the clust
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frauddesk.llm.arrays import LETTER_OR_DIGIT, LOWER, text_chunks, utf8, word_hashes, word_spans
+from frauddesk.plans.storage import new_run_folder
 
-#: Hash buckets in which words are counted, frequent words told apart, and word classes seen as context.
-BITS, FREQUENT, CONTEXT = 18, 127, 1024
+#: Classes, and cells of each: first those of one frequent word, then those that rare words share.
+CLASSES, OWN, SHARED = 64, 48, 16
+FREQUENT, RARE = CLASSES * OWN, CLASSES * SHARED
+#: Words seen as context: the most frequent ones, hash classes of the others, and a document's edge.
+CONTEXT, CONTEXT_WORDS = 1024, 768
 #: Places around the predicted word, and size of the hidden layer.
 PLACES, HIDDEN = (-2, -1, 1, 2), 24
-_BATCH = 4096
+_BATCH = 8192
+#: Weights that travel in one row when the tasks' weights are averaged.
+_BLOCK = 2048
 
 
-def word_buckets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash bucket of every word, A-Z lower-cased, and the documents' bounds in words."""
+def words_of(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, A-Z lower-cased, and the documents' bounds in words."""
     data = LOWER[data]
     first, stop, of_document = word_spans(data, bounds, LETTER_OR_DIGIT)
-    return (word_hashes(data, first, stop) >> np.uint64(64 - BITS)).astype(np.int64), of_document
+    return word_hashes(data, first, stop).view(np.int64), of_document
 
 
-@dataclass
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    """Shares of each row in proportion to 2 ** score, taken as linear between whole scores.
+
+    That curve rises like the exact one and is never off by more than a sixteenth, but takes no call of ``exp``: the
+    scaled score is the bit pattern of the result.
+    """
+    scores += 126 - scores.max(1, keepdims=True)
+    np.maximum(scores, 1, out=scores)
+    scores *= np.float32(1 << 23)
+    powers = scores.astype(np.int32).view(np.float32)
+    powers /= np.einsum("ij->i", powers)[:, None]
+    return powers
+
+
+@dataclass(frozen=True)
 class WindowNetwork:
-    """Weights, the class of each word bucket (0: not frequent), and log-shares within class 0."""
+    """Frequent words in order of their hashes with their ranks, and the weights; its size is fixed."""
 
-    classes: np.ndarray
-    log_share: np.ndarray
+    frequent: np.ndarray
+    rank: np.ndarray
     inner: np.ndarray  # place, context word, hidden
     outer: np.ndarray  # hidden and bias, class
+    cells: np.ndarray  # class, hidden and bias, cell
+
+    def places(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Class and cell of every word, and what it is as context."""
+        code = words & (RARE - 1)
+        kind, cell, seen = code % CLASSES, OWN + code // CLASSES, CONTEXT_WORDS + (words >> 20) % (CONTEXT - CONTEXT_WORDS - 1)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
+            own = np.flatnonzero(self.frequent[at] == words)
+            rank = self.rank[at[own]]
+            kind[own], cell[own] = rank % CLASSES, rank // CLASSES
+            seen[own] = np.where(rank < CONTEXT_WORDS, rank, seen[own])
+        return kind.astype(np.int16), cell, seen.astype(np.int16)
 
-    def contexts(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def contexts(self, seen: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Context word at every place around each word; the last number stands for a document's edge."""
-        seen = np.where(self.classes[words] > 0, self.classes[words], FREQUENT + 1 + words % (CONTEXT - FREQUENT - 2))
         document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        found = np.full((len(PLACES), len(words)), CONTEXT - 1)
+        found = np.full((len(PLACES), len(seen)), CONTEXT - 1, np.int16)
         for row, place in zip(found, PLACES):
             here, there = (slice(-place, None), slice(None, place)) if place < 0 else (slice(None, -place), slice(place, None))
             row[here] = np.where(document[here] == document[there], seen[there], CONTEXT - 1)
         return found
 
-    def forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer with a bias column, and class probabilities."""
-        hidden = np.ones((contexts.shape[1], HIDDEN + 1), np.float32)
-        hidden[:, :HIDDEN] = np.tanh(sum(table[c] for table, c in zip(self.inner, contexts)))
-        scores = hidden @ self.outer
-        scores -= scores.max(1, keepdims=True)
-        np.exp(scores, out=scores)
-        return hidden, scores / scores.sum(1, keepdims=True)
-
-    def learn(self, words: np.ndarray, contexts: np.ndarray, rate: float) -> None:
-        """One gradient step on a batch of words."""
-        hidden, wrong = self.forward(contexts)
-        wrong[np.arange(len(words)), self.classes[words]] -= 1
-        back = (wrong @ self.outer[:HIDDEN].T) * (1 - hidden[:, :HIDDEN] ** 2)
-        self.outer -= rate / len(words) * (hidden.T @ wrong)
+    def forward(self, contexts: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
+        """Hidden layer with a bias column, probabilities of classes and of the cells in the class ``kind``.
+
+        ``kind`` must ascend; the runs of equal classes come last.
+        """
+        hidden = np.ones((len(kind), HIDDEN + 1), np.float32)
+        total = self.inner[0][contexts[0]]
+        for table, context in zip(self.inner[1:], contexts[1:]):
+            total += table[context]
+        np.tanh(total, out=hidden[:, :HIDDEN])
+        edges = np.searchsorted(kind, np.arange(CLASSES + 1)).tolist()
+        runs = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        inside = np.empty((len(kind), OWN + SHARED), np.float32)
+        for k, run in runs:
+            np.matmul(hidden[run], self.cells[k], out=inside[run])
+        return hidden, _softmax(hidden @ self.outer), _softmax(inside), runs
+
+    def learn(self, kind: np.ndarray, cell: np.ndarray, contexts: np.ndarray, rate: float) -> None:
+        """One gradient step on a batch of words, in place."""
+        order = np.argsort(kind, kind="stable")
+        kind, cell, contexts = kind[order], cell[order], contexts[:, order]
+        hidden, wrong, inside, runs = self.forward(contexts, kind)
+        every = np.arange(len(kind))
+        wrong[every, kind] -= 1
+        inside[every, cell] -= 1
+        back = wrong @ self.outer[:HIDDEN].T
+        self.outer[:] -= rate / len(kind) * (hidden.T @ wrong)
+        for k, run in runs:
+            weights = self.cells[k]
+            back[run] += inside[run] @ weights[:HIDDEN].T
+            # a class seen a few times in the batch moves by less than its mean gradient
+            weights -= rate / (run.stop - run.start + 200) * (hidden[run].T @ inside[run])
+        back *= 1 - hidden[:, :HIDDEN] ** 2
         for table, context in zip(self.inner, contexts):
             order = np.argsort(context, kind="stable")
             heads = np.flatnonzero(np.append(True, np.diff(context[order]) != 0))
             count = np.diff(np.append(heads, len(order)))[:, None]
             # frequent context words move by their mean gradient, rare ones by less
-            table[context[order][heads]] -= rate * np.add.reduceat(back[order], heads) / (count + 20)
+            table[context[order[heads]]] -= rate * np.add.reduceat(back[order], heads) / (count + 20)
+
+    def learn_texts(self, data: np.ndarray, bounds: np.ndarray, turn: int, rounds: int, rate: float) -> int:
+        """Learn from every ``rounds``-th word, from number ``turn`` on; returns how many those were."""
+        words, bounds = words_of(data, bounds)
+        kind, cell, seen = self.places(words)
+        contexts = self.contexts(seen, bounds)[:, turn::rounds]
+        kind, cell = kind[turn::rounds], cell[turn::rounds]
+        for a in range(0, len(kind), _BATCH):
+            self.learn(kind[a : a + _BATCH], cell[a : a + _BATCH], contexts[:, a : a + _BATCH], rate)
+        return len(kind)
 
-    def log_probabilities(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Log-probability of every word given its neighbours."""
-        contexts, found = self.contexts(words, bounds), np.zeros(len(words))
+    def log_probabilities(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of every word's cell given its neighbours, and whether rare words share the cell."""
+        kind, cell, seen = self.places(words)
+        contexts, found = self.contexts(seen, bounds), np.zeros(len(words))
         for a in range(0, len(words), _BATCH):
-            part = words[a : a + _BATCH]
-            _, p = self.forward(contexts[:, a : a + _BATCH])
-            found[a : a + _BATCH] = np.log(np.maximum(p[np.arange(len(part)), self.classes[part]], 1e-12))
-        return found + self.log_share[words]
+            order = a + np.argsort(kind[a : a + _BATCH], kind="stable")
+            _, classes, inside, _ = self.forward(contexts[:, order], kind[order])
+            every = np.arange(len(order))
+            found[order] = np.log(np.maximum(classes[every, kind[order]], 1e-12)) + np.log(np.maximum(inside[every, cell[order]], 1e-12))
+        return found, cell >= OWN
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([self.inner.ravel(), self.outer.ravel(), self.cells.ravel()])
+
+    def with_weights(self, flat: np.ndarray) -> WindowNetwork:
+        """A network of the same words with its own copy of other weights."""
+        a, b = self.inner.size, self.inner.size + self.outer.size
+        parts = zip((flat[:a], flat[a:b], flat[b:]), (self.inner, self.outer, self.cells))
+        return replace(self, **dict(zip(("inner", "outer", "cells"), (part.reshape(old.shape).astype(np.float32) for part, old in parts))))
+
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The network, the count of every word of the corpus, and the log of each shared cell's total count."""
 
-def count_words(documents: DataFrame) -> np.ndarray:
-    """Words of the whole corpus in each hash bucket; the table has a fixed size."""
+    network: WindowNetwork
+    vocabulary: DataFrame
+    log_totals: np.ndarray
+
+
+def count_words(documents: DataFrame) -> DataFrame:
+    """Every word of the corpus, as its 64-bit hash, and its count: word, n."""
 
     def count(batches) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << BITS, np.int64)
-        for chunk in text_chunks(batches):
-            total += np.bincount(word_buckets(*utf8(chunk["text"]))[0], minlength=1 << BITS)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["bucket", "n"])
+        for chunk in text_chunks(batches, max_bytes=1 << 22):
+            found = np.unique(words_of(*utf8(chunk["text"]))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found)], names=["word", "n"])
+
+    return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
 
-    rows = documents.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(1 << BITS, np.int64)
-    total[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
-    return total
+def new_network(words: np.ndarray, counts: np.ndarray, totals: np.ndarray, seed: int) -> WindowNetwork:
+    """A network that knows the counts of frequent words and shared cells, and nothing of neighbours yet."""
+    mass = np.full((OWN + SHARED, CLASSES), 1e-6)
+    mass.reshape(-1)[: len(counts)] = counts
+    mass[OWN:] = totals.reshape(SHARED, CLASSES)
+    order = np.argsort(words)
+    inner = np.random.default_rng(seed).normal(0, 0.1, (len(PLACES), CONTEXT, HIDDEN)).astype(np.float32)
+    outer = np.zeros((HIDDEN + 1, CLASSES), np.float32)
+    outer[HIDDEN] = np.log2(mass.sum(0) / mass.sum())
+    cells = np.zeros((CLASSES, HIDDEN + 1, OWN + SHARED), np.float32)
+    cells[:, HIDDEN] = np.log2(mass / mass.sum(0)).T
+    return WindowNetwork(words[order], order, inner, outer, cells)
 
 
-def train_network(documents: DataFrame, rounds: int = 2, rate: float = 0.5, seed: int = 5) -> WindowNetwork:
+def _averaged(batches) -> Iterator[pa.RecordBatch]:
+    """Sum the tasks' blocks of weights, each times the words that the task saw."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, seen, weights in zip(*(batch[name].to_pylist() for name in ("block", "seen", "weights"))):
+            totals[block] = totals.get(block, 0) + np.append(np.frombuffer(weights, np.float32) * float(seen), seen)
+    if totals:
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals)), pa.array([t.tobytes() for t in totals.values()])], names=["block", "total"])
+
+
+def train_network(documents: DataFrame, rounds: int = 2, rate: float = 2.0, seed: int = 5) -> LanguageModel:
     """Train on ``text`` of all documents; NULL texts have no words.
 
     Every word is learned from once: the words are dealt out over the ``rounds`` in turn, each with its whole
-    context. What the cluster gathers, one set of weights from each task and the word counts,
-    grows with the input; what reaches the driver has a fixed size.
+    context. The word counts are written under the shared folder and grow with the input, as does the number
+    of tasks whose weights are averaged; what reaches the driver has a fixed size.
     """
-    counts = count_words(documents)
-    order = np.lexsort((np.arange(len(counts)), -counts))[:FREQUENT]
-    classes = np.zeros(1 << BITS, np.int64)
-    classes[order] = np.arange(1, FREQUENT + 1)
-    share = np.where(classes > 0, 1.0, (counts + 0.5) / (counts + 0.5)[classes == 0].sum())
-    random = np.random.default_rng(seed)
-    inner = random.normal(0, 0.1, (len(PLACES), CONTEXT, HIDDEN)).astype(np.float32)
-    outer = np.zeros((HIDDEN + 1, FREQUENT + 1), np.float32)
-    by_class = np.bincount(classes, counts + 0.5)
-    outer[HIDDEN] = np.log(by_class / by_class.sum())
-    network = WindowNetwork(classes, np.log(share), inner, outer)
-    size = inner.size
+    spark, folder = documents.sparkSession, new_run_folder(documents.sparkSession, "word-counts")
+    count_words(documents).write.parquet(folder)
+    vocabulary = spark.read.parquet(folder)
+    top = vocabulary.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    words, counts = (top[name].to_numpy() for name in ("word", "n"))
+    by_code = vocabulary.groupBy(F.pmod("word", F.lit(RARE)).alias("code")).agg(F.sum(F.col("n") + 0.5).alias("n")).toArrow()
+    totals = np.full(RARE, 0.5)  # the half is for words that the corpus lacks
+    totals[by_code["code"].to_numpy()] += by_code["n"].to_numpy()
+    totals = np.maximum(totals - np.bincount(words & (RARE - 1), counts + 0.5, RARE), 0.5)
+    network = new_network(words, counts, totals, seed)
     for turn in range(rounds):
-        shared = documents.sparkSession.sparkContext.broadcast(network)
+        shared = spark.sparkContext.broadcast(network)
 
         def learn(batches, shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
-            start, seen = shared.value, 0
-            local = WindowNetwork(start.classes, start.log_share, start.inner.copy(), start.outer.copy())
-            for chunk in text_chunks(batches):
-                words, bounds = word_buckets(*utf8(chunk["text"]))
-                contexts = local.contexts(words, bounds)[:, turn::rounds]
-                words = words[turn::rounds]
-                for a in range(0, len(words), _BATCH):
-                    local.learn(words[a : a + _BATCH], contexts[:, a : a + _BATCH], rate)
-                seen += len(words)
-            weights = np.concatenate([local.inner.ravel(), local.outer.ravel()]).astype(np.float64) * seen
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights) + 1)), pa.array(np.append(weights, seen))], names=["place", "value"])
-
-        summed = documents.select("text").mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
-        values = summed["value"].to_numpy() if summed.num_rows else np.zeros(1)
-        if values[-1] > 0:
-            mean = (values[:-1] / values[-1]).astype(np.float32)
-            network = WindowNetwork(classes, network.log_share, mean[:size].reshape(inner.shape), mean[size:].reshape(outer.shape))
-    return network
-
-
-def score_documents(documents: DataFrame, network: WindowNetwork) -> DataFrame:
+            local = shared.value.with_weights(shared.value.weights())
+            seen = sum(local.learn_texts(*utf8(chunk["text"]), turn, rounds, rate) for chunk in text_chunks(batches))
+            if seen:
+                flat = local.weights()
+                blocks = [flat[a : a + _BLOCK].tobytes() for a in range(0, len(flat), _BLOCK)]
+                task = [TaskContext.get().partitionId()] * len(blocks)
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks))), pa.array(task), pa.array([seen] * len(blocks)), pa.array(blocks)], names=["block", "task", "seen", "weights"])
+
+        learned = documents.select("text").mapInArrow(learn, "block long, task long, seen long, weights binary")
+        summed = learned.repartition("block").sortWithinPartitions("block", "task").mapInArrow(_averaged, "block long, total binary").collect()
+        if summed:
+            blocks = [np.frombuffer(row["total"]) for row in sorted(summed, key=lambda row: row["block"])]
+            network = network.with_weights(np.concatenate([block[:-1] / block[-1] for block in blocks]))
+    return LanguageModel(network, vocabulary, np.log(totals))
+
+
+def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Score every whole text: doc_id, n_tokens, log_likelihood (the sum over its words) and mean_log_likelihood.
 
-    A text without words, or NULL, has a sum of 0 and no mean.
+    A text without words, or NULL, has a sum of 0 and no mean. Rows may repeat or lack a doc_id. Only rare words are
+    joined to the table of counts, so none of them holds more than a small part of the rows.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(network)
+    spark, folder = documents.sparkSession, new_run_folder(documents.sparkSession, "word-scores")
+    shared = spark.sparkContext.broadcast((model.network, model.log_totals))
 
     def score(batches) -> Iterator[pa.RecordBatch]:
+        network, log_totals = shared.value
         for chunk in text_chunks(batches):
-            words, bounds = word_buckets(*utf8(chunk["text"]))
-            total = np.diff(np.append(0.0, np.cumsum(shared.value.log_probabilities(words, bounds)))[bounds])
-            yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(np.diff(bounds)), pa.array(total)], names=["doc_id", "n_tokens", "log_likelihood"])
+            words, bounds = words_of(*utf8(chunk["text"]))
+            found, rare = network.log_probabilities(words, bounds)
+            found[rare] -= log_totals[words[rare] & (RARE - 1)]
+            total = np.diff(np.append(0.0, np.cumsum(found))[bounds])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare))[bounds].astype(np.int32)), pa.array(words[rare]))
+            yield pa.RecordBatch.from_arrays([chunk["doc_id"], pa.array(np.diff(bounds)), pa.array(total), lists], names=["doc_id", "n_tokens", "score", "rare"])
 
-    scored = documents.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+    rows = documents.select("doc_id", "text").mapInArrow(score, "doc_id long, n_tokens long, score double, rare array<long>")
+    rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    counted = rows.select("row", F.explode("rare").alias("word")).join(model.vocabulary.hint("merge"), "word", "left")
+    shares = counted.groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(0)) + 0.5)).alias("share"))
+    scored = rows.join(shares.hint("merge"), "row", "left").select("doc_id", "n_tokens", (F.col("score") + F.coalesce("share", F.lit(0.0))).alias("log_likelihood"))
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from frauddesk.llm.decontamination import benchmark_hits, without_benchmark
 from frauddesk.llm.fingerprints import fingerprint_documents, winnow
 from frauddesk.llm.graded_quality import fit_grades, grade_documents
 from frauddesk.llm.language_id import fit_language_model, identify_languages
-from frauddesk.llm.masked_lm import score_documents, train_network
+from frauddesk.llm.masked_lm import CONTEXT, FREQUENT, PLACES, RARE, score_documents, train_network, words_of
 from frauddesk.llm.mixing import mix_sources
 from frauddesk.llm.personal_data import estimate, fit_secrets, find_personal_data, pattern_spans, redact
 
@@ -115,8 +117,6 @@ def test_secrets_are_learned_and_redacted(spark):
 
 
 def test_unreliable_labeler_is_found_out():
-    import numpy as np
-
     votes = np.array([[1, 1, 1], [1, 1, 0], [0, 0, 1], [0, 0, 0]])
     belief, accuracy = estimate(votes, np.array([50.0, 50.0, 50.0, 50.0]))
     assert accuracy[0] > 0.9 > 0.7 > accuracy[2] and belief[1] > 0.5 > belief[2]
@@ -151,6 +151,57 @@ def test_every_word_of_a_text_is_learned_from(spark):
         assert score["mean_log_likelihood"] > -0.5, rounds
 
 
+def test_word_scores_equal_a_plain_loop_and_beat_word_counts(spark):
+    rng = random.Random(8)
+    follows = {f"w{i}": [f"w{(7 * i + k) % 9000}" for k in range(2)] for i in range(9000)}  # more words than have a cell of their own
+
+    def text(n):
+        words = [f"w{rng.randrange(9000)}"]
+        while len(words) < n:
+            words.append(rng.choice(follows[words[-1]]))
+        return " ".join(words)
+
+    documents = table(spark, [(text(rng.randrange(1, 400)),) for _ in range(300)] + [("Unseen w1 words",), (None,), ("",)])
+    model = train_network(documents.where("doc_id < 300"))
+    network, counts = model.network, {r["word"]: r["n"] for r in model.vocabulary.collect()}
+    assert len(counts) > FREQUENT
+    shared = [0.5] * RARE
+    for word, n in counts.items():
+        if word not in network.frequent:
+            shared[word % RARE] += n + 0.5
+    power = lambda x: 2 ** math.floor(x) * (1 + x - math.floor(x))
+
+    def share(weights, hidden, chosen):
+        scores = hidden @ weights
+        values = [power(x) for x in scores - scores.max()]
+        return values[chosen] / sum(values)
+
+    found = {r["doc_id"]: r for r in score_documents(documents.repartition(5), model).collect()}
+    assert len(found) == 303 and found[301]["log_likelihood"] == found[302]["log_likelihood"] == 0
+    for i, row in enumerate(documents.where("doc_id IN (0, 1, 2, 3, 300)").orderBy("doc_id").collect()):
+        data = np.frombuffer(row["text"].encode(), np.uint8)
+        words, _ = words_of(data, np.array([0, len(data)]))
+        kind, cell, seen = network.places(words)
+        total = 0.0
+        for at, word in enumerate(words.tolist()):
+            around = [seen[at + p] if 0 <= at + p < len(words) else CONTEXT - 1 for p in PLACES]
+            hidden = np.append(np.tanh(sum(t[c] for t, c in zip(network.inner, around))), 1)
+            total += math.log(share(network.outer, hidden, kind[at]) * share(network.cells[kind[at]], hidden, cell[at]))
+            if word not in network.frequent:
+                total += math.log((counts.get(word, 0) + 0.5) / shared[word % RARE])
+        assert found[row["doc_id"]]["log_likelihood"] == pytest.approx(total, rel=1e-3), i
+
+
+def test_neighbours_tell_equally_frequent_words_apart(spark):
+    pairs = [(f"left{i}", f"right{i}") for i in range(40)]  # every word is equally frequent
+    rng = random.Random(9)
+    text = lambda: " ".join(" ".join(rng.choice(pairs)) for _ in range(400))
+    documents = table(spark, [(text(),) for _ in range(500)]).coalesce(2)
+    held_out = table(spark, [(text(),) for _ in range(20)])
+    means = [r["mean_log_likelihood"] for r in score_documents(held_out, train_network(documents, rounds=4)).collect()]
+    assert sum(means) / len(means) > -math.log(80) + 0.7
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string, grade int")
     items = spark.createDataFrame([], "item_id long, text string")
