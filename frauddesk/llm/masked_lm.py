@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from frauddesk.llm.arrays import LETTER_OR_DIGIT, LOWER, text_chunks, utf8, word_hashes, word_spans
+from frauddesk.llm.arrays import LETTER_OR_DIGIT, LOWER, mix, text_chunks, utf8, word_hashes, word_spans
 from frauddesk.plans.storage import new_run_folder
 
 #: Classes, and cells of each: first those of one frequent word, then those that rare words share.
@@ -129,11 +129,14 @@ class WindowNetwork:
             table[context[order[heads]]] -= rate * np.add.reduceat(back[order], heads) / (count + 20)
 
     def learn_texts(self, data: np.ndarray, bounds: np.ndarray, turn: int, rounds: int, rate: float) -> int:
-        """Learn from every ``rounds``-th word, from number ``turn`` on; returns how many those were."""
+        """Learn from the words that fall to this turn of ``rounds``; returns how many those were.
+
+        Words are dealt by a hash of their place, so that no turn gets always the same words of a repeated phrase.
+        """
         words, bounds = words_of(data, bounds)
         kind, cell, seen = self.places(words)
-        contexts = self.contexts(seen, bounds)[:, turn::rounds]
-        kind, cell = kind[turn::rounds], cell[turn::rounds]
+        dealt = np.flatnonzero(mix(np.arange(1, len(words) + 1, dtype=np.uint64)) % np.uint64(rounds) == turn)
+        contexts, kind, cell = self.contexts(seen, bounds)[:, dealt], kind[dealt], cell[dealt]
         for a in range(0, len(kind), _BATCH):
             self.learn(kind[a : a + _BATCH], cell[a : a + _BATCH], contexts[:, a : a + _BATCH], rate)
         return len(kind)
@@ -206,7 +209,7 @@ def _averaged(batches) -> Iterator[pa.RecordBatch]:
 def train_network(documents: DataFrame, rounds: int = 2, rate: float = 2.0, seed: int = 5) -> LanguageModel:
     """Train on ``text`` of all documents; NULL texts have no words.
 
-    Every word is learned from once: the words are dealt out over the ``rounds`` in turn, each with its whole
+    Every word is learned from once: the words are dealt out over the ``rounds``, each with its whole
     context. The word counts are written under the shared folder and grow with the input, as does the number
     of tasks whose weights are averaged; what reaches the driver has a fixed size.
     """
