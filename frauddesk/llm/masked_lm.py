@@ -31,7 +31,8 @@ FREQUENT, RARE = CLASSES * OWN, CLASSES * SHARED
 CONTEXT, CONTEXT_WORDS = 1024, 768
 #: Places around the predicted word, and size of the hidden layer.
 PLACES, HIDDEN = (-2, -1, 1, 2), 24
-_BATCH = 8192
+#: Words in one gradient step, and scored at once.
+_BATCH, _SCORED = 8192, 2048
 #: Weights that travel in one row when the tasks' weights are averaged.
 _BLOCK = 2048
 
@@ -47,10 +48,10 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     """Shares of each row in proportion to 2 ** score, taken as linear between whole scores.
 
     That curve rises like the exact one and is never off by more than a sixteenth, but takes no call of ``exp``: the
-    scaled score is the bit pattern of the result.
+    scaled score is the bit pattern of the result. Scores count up to 60 either way.
     """
-    scores += 126 - scores.max(1, keepdims=True)
-    np.maximum(scores, 1, out=scores)
+    scores += 127
+    np.clip(scores, 67, 187, out=scores)
     scores *= np.float32(1 << 23)
     powers = scores.astype(np.int32).view(np.float32)
     powers /= np.einsum("ij->i", powers)[:, None]
@@ -79,14 +80,13 @@ class WindowNetwork:
             seen[own] = np.where(rank < CONTEXT_WORDS, rank, seen[own])
         return kind.astype(np.int16), cell, seen.astype(np.int16)
 
-    def contexts(self, seen: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Context word at every place around each word; the last number stands for a document's edge."""
-        document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        found = np.full((len(PLACES), len(seen)), CONTEXT - 1, np.int16)
-        for row, place in zip(found, PLACES):
-            here, there = (slice(-place, None), slice(None, place)) if place < 0 else (slice(None, -place), slice(place, None))
-            row[here] = np.where(document[here] == document[there], seen[there], CONTEXT - 1)
-        return found
+    def contexts(self, seen: np.ndarray, bounds: np.ndarray, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Context word at every place around each chosen word; the last number stands for a document's edge."""
+        margin = max(PLACES)
+        at = np.arange(len(seen)) + margin * np.repeat(np.arange(1, len(bounds)), np.diff(bounds))
+        spaced = np.full(len(seen) + margin * len(bounds), CONTEXT - 1, np.int16)
+        spaced[at] = seen
+        return np.stack([np.take(spaced, at[chosen] + place) for place in PLACES])
 
     def forward(self, contexts: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[tuple[int, slice]]]:
         """Hidden layer with a bias column, probabilities of classes and of the cells in the class ``kind``.
@@ -94,9 +94,9 @@ class WindowNetwork:
         ``kind`` must ascend; the runs of equal classes come last.
         """
         hidden = np.ones((len(kind), HIDDEN + 1), np.float32)
-        total = self.inner[0][contexts[0]]
+        total = np.take(self.inner[0], contexts[0], 0)
         for table, context in zip(self.inner[1:], contexts[1:]):
-            total += table[context]
+            total += np.take(table, context, 0)
         np.tanh(total, out=hidden[:, :HIDDEN])
         edges = np.searchsorted(kind, np.arange(CLASSES + 1)).tolist()
         runs = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
@@ -122,11 +122,11 @@ class WindowNetwork:
             weights -= rate / (run.stop - run.start + 200) * (hidden[run].T @ inside[run])
         back *= 1 - hidden[:, :HIDDEN] ** 2
         for table, context in zip(self.inner, contexts):
+            count = np.bincount(context, minlength=CONTEXT)
             order = np.argsort(context, kind="stable")
-            heads = np.flatnonzero(np.append(True, np.diff(context[order]) != 0))
-            count = np.diff(np.append(heads, len(order)))[:, None]
+            heads = np.flatnonzero(count)
             # frequent context words move by their mean gradient, rare ones by less
-            table[context[order[heads]]] -= rate * np.add.reduceat(back[order], heads) / (count + 20)
+            table[heads] -= rate * np.add.reduceat(np.take(back, order, 0), np.cumsum(count)[heads] - count[heads]) / (count[heads, None] + np.float32(20))
 
     def learn_texts(self, data: np.ndarray, bounds: np.ndarray, turn: int, rounds: int, rate: float) -> int:
         """Learn from the words that fall to this turn of ``rounds``; returns how many those were.
@@ -136,7 +136,7 @@ class WindowNetwork:
         words, bounds = words_of(data, bounds)
         kind, cell, seen = self.places(words)
         dealt = np.flatnonzero(mix(np.arange(1, len(words) + 1, dtype=np.uint64)) % np.uint64(rounds) == turn)
-        contexts, kind, cell = self.contexts(seen, bounds)[:, dealt], kind[dealt], cell[dealt]
+        contexts, kind, cell = self.contexts(seen, bounds, dealt), kind[dealt], cell[dealt]
         for a in range(0, len(kind), _BATCH):
             self.learn(kind[a : a + _BATCH], cell[a : a + _BATCH], contexts[:, a : a + _BATCH], rate)
         return len(kind)
@@ -145,11 +145,12 @@ class WindowNetwork:
         """Log-probability of every word's cell given its neighbours, and whether rare words share the cell."""
         kind, cell, seen = self.places(words)
         contexts, found = self.contexts(seen, bounds), np.zeros(len(words))
-        for a in range(0, len(words), _BATCH):
-            order = a + np.argsort(kind[a : a + _BATCH], kind="stable")
+        by_kind = np.argsort(kind, kind="stable")  # a batch then has few classes
+        for a in range(0, len(words), _SCORED):
+            order = by_kind[a : a + _SCORED]
             _, classes, inside, _ = self.forward(contexts[:, order], kind[order])
             every = np.arange(len(order))
-            found[order] = np.log(np.maximum(classes[every, kind[order]], 1e-12)) + np.log(np.maximum(inside[every, cell[order]], 1e-12))
+            found[order] = np.log(np.maximum(classes[every, kind[order]] * inside[every, cell[order]], 1e-24))
         return found, cell >= OWN
 
     def weights(self) -> np.ndarray:

@@ -173,7 +173,7 @@ def test_word_scores_equal_a_plain_loop_and_beat_word_counts(spark):
 
     def share(weights, hidden, chosen):
         scores = hidden @ weights
-        values = [power(x) for x in scores - scores.max()]
+        values = [power(x) for x in scores]
         return values[chosen] / sum(values)
 
     found = {r["doc_id"]: r for r in score_documents(documents.repartition(5), model).collect()}
