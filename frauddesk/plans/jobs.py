@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from frauddesk.operators import accounts, decisions, encoding, evaluation, exposure, known_fraud, labels, profiling, reporting_delay, sampling
+from frauddesk.operators.distinct_sets import monthly_sets, retention
 from frauddesk.operators.drift import feature_drift_report
 from frauddesk.operators.features import model_dataset
 from frauddesk.operators.models import load_model, predict_scores, save_model, train_gbt, train_logistic
@@ -448,6 +449,13 @@ def approx_cardinality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.approx_cardinality_profile(read_transactions(spark, folder))
 
 
+def stored_distinct_sets(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    """Distinct, returning and trailing accounts and merchants of each month, from stored monthly sets."""
+    stored = new_run_folder(spark, "monthly-sets")
+    monthly_sets(read_transactions(spark, folder)).write.parquet(stored)
+    return retention(spark.read.parquet(stored), months)
+
+
 def amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate amount quantiles of fraud and non-fraud events."""
     return profiling.amount_quantiles(*_tables(spark, folder))
