@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from frauddesk.operators.encoding import fit_frequency_encoding
 from frauddesk.operators.features import model_dataset
 from frauddesk.operators.evaluation import evaluate, evaluation_rows
+from frauddesk.operators import models
 from frauddesk.operators.models import PRESETS, learner_input, load_model, model_features, permuted, predict_scores, save_model, train_gbt, train_logistic
 from frauddesk.plans import jobs
 from frauddesk.plans.runs import prepare_run
@@ -113,3 +114,28 @@ def test_presets_beat_random_review(spark, scratch):
         scores = predict_scores(train_gbt(run.train_dataset, preset), run.validate_dataset)
         found = evaluate(evaluation_rows(scores, run.validate_dataset, run.validate), 120).first()
         assert found["average_txn_count"] > 1200 and found["relative_prevented_loss"] > 1, preset
+
+
+def test_merged_rows_give_the_trees_of_single_rows(spark, dataset, monkeypatch):
+    features = ["txn_month", "txn_hour", "posEntryMode"]
+    single = {r["eventId"]: r["score"] for r in predict_scores(train_gbt(dataset, "v0.1", features), dataset).collect()}
+    monkeypatch.setattr(models, "MERGE_ABOVE", 0)
+    merged = {r["eventId"]: r["score"] for r in predict_scores(train_gbt(dataset, "v0.1", features), dataset).collect()}
+    assert merged == pytest.approx(single, abs=1e-9)
+
+
+def test_merged_input_is_bounded_by_bins(spark, dataset, monkeypatch, scratch):
+    monkeypatch.setattr(models, "MERGE_ABOVE", 0)
+    model = load_model(save_model(train_gbt(dataset, "v0.3", ["transactionAmount"]), f"{scratch}/binned"))
+    assert model_features(model) == ["transactionAmount"]
+    assert predict_scores(model, dataset).select("score").distinct().count() <= models.MAX_BINS
+    data = dataset.select("eventId", "transactionAmount", F.col("is_fraud_flag").alias("_label"))
+    bins = models.feature_bins(data, ["transactionAmount"], data.count())
+    merged = models.merged_input(bins.transform(data), ["transactionAmount" + models.BINNED, "_label"])
+    assert merged.count() <= 2 * models.MAX_BINS
+    assert merged.agg(F.sum(models.WEIGHT)).first()[0] == data.count()
+
+
+def test_large_inputs_have_large_partitions():
+    assert [models.partitions_for(n) for n in (0, 1, 300_000, 1 << 20)] == [1, 1, 10, 32]
+    assert models.partitions_for(170_000_000) < 400
