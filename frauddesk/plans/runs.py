@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from frauddesk.operators.evaluation import (
     monthly_fraud_loss,
     random_review_simulation,
     scored_rows,
+    with_month_columns,
 )
 from frauddesk.operators.features import model_dataset
 from frauddesk.operators.known_fraud import known_fraud_features
@@ -65,6 +66,11 @@ class PreparedRun:
     dictionary: DataFrame
     train_dataset: DataFrame
     validate_dataset: DataFrame
+    events: DataFrame | None = None
+
+
+#: What an evaluation needs to know of a scored event.
+EVENT_COLUMNS = ["transactionTime", "transactionAmount", "is_fraud_flag"]
 
 
 def ingest_and_split(
@@ -125,13 +131,30 @@ def prepare_run(
     )
 
 
+def with_events(spark: SparkSession, run: PreparedRun) -> PreparedRun:
+    """Write the run's validation events, each once with its features, time and flag.
+
+    Models are then scored and evaluated on them without a join for every model.
+    """
+    flags = run.validate_dataset.groupBy("eventId").agg(
+        F.max("is_fraud_flag").alias("is_fraud_flag"),
+        *[F.first(c).alias(c) for c in training_features(run.validate_dataset)],
+    )
+    times = dedup_events(run.validate.select("eventId", "transactionTime"))
+    path = write_parquet(flags.join(times, "eventId"), join_path(run.folder, "events"))
+    return replace(run, events=spark.read.parquet(path))
+
+
 def random_baseline(spark: SparkSession, run: PreparedRun, capacity: int, draws: int) -> DataFrame:
     """Simulated random review of a run's validation rows, written once under the run's folder.
 
     It depends on no model, so every preset trained on the run shares it.
     """
-    everyone = run.validate_dataset.select("eventId", F.lit(0.0).alias("score"))
-    rows = evaluation_rows(everyone, run.validate_dataset, run.validate)
+    if run.events is not None:
+        rows = with_month_columns(run.events.select("eventId", F.lit(0.0).alias("score"), *EVENT_COLUMNS))
+    else:
+        everyone = run.validate_dataset.select("eventId", F.lit(0.0).alias("score"))
+        rows = evaluation_rows(everyone, run.validate_dataset, run.validate)
     path = join_path(run.folder, "random_review")
     write_parquet(random_review_simulation(rows, capacity, draws, run.run_id), path)
     return spark.read.parquet(path)
@@ -157,9 +180,12 @@ def train_and_evaluate(
     model_path = join_path(run.folder, f"model_{name}")
     save_model(train_gbt(run.train_dataset, preset, features=features), model_path)
     predictions_path = join_path(run.folder, f"predictions_{name}")
-    write_parquet(predict_scores(load_model(model_path), run.validate_dataset), predictions_path)
-    predictions = spark.read.parquet(predictions_path)
-    rows = evaluation_rows(predictions, run.validate_dataset, run.validate)
+    if run.events is not None:
+        write_parquet(predict_scores(load_model(model_path), run.events, keep=EVENT_COLUMNS), predictions_path)
+        rows = with_month_columns(spark.read.parquet(predictions_path))
+    else:
+        write_parquet(predict_scores(load_model(model_path), run.validate_dataset), predictions_path)
+        rows = evaluation_rows(spark.read.parquet(predictions_path), run.validate_dataset, run.validate)
     summary = evaluate(rows, capacity, draws=draws, salt=run.run_id, simulated=baseline)
     summary_path = join_path(run.folder, f"summary_{name}.json")
     write_summary_json(summary, summary_path)
@@ -283,7 +309,7 @@ def forward_feature_selection(
     model most improves the prevented-loss ratio (exact baseline), and the search stops when
     no candidate improves it. Returns ``step, feature, relative_prevented_loss, features``.
     """
-    run = prepare_run(spark, transactions, reports, run_id, join_path(out_dir, "selection"))
+    run = with_events(spark, prepare_run(spark, transactions, reports, run_id, join_path(out_dir, "selection")))
     remaining = list(candidates) if candidates is not None else [
         c for c in run.train_dataset.columns if c not in ("eventId", "is_fraud_flag")
     ]

@@ -201,3 +201,11 @@ def test_permuting_features_costs_prevented_value(spark, tables, scratch):
     whole = found[0]["unchanged_prevented_loss"]
     assert whole > 0 and max(r["importance"] for r in found) > 0.1
     assert all(r["importance"] == pytest.approx(1 - r["prevented_fraud_loss"] / whole) for r in found)
+
+
+def test_events_written_once_give_the_same_summary(spark, tables, scratch):
+    run = runs.prepare_run(spark, *tables, "once", scratch)
+    joined = runs.train_and_evaluate(spark, run, "v0.0", 10, draws=None, label="joined").first()
+    run = runs.with_events(spark, run)
+    assert run.events.count() == run.validate.select("eventId").distinct().count()
+    assert runs.train_and_evaluate(spark, run, "v0.0", 10, draws=None, label="once").first() == joined
