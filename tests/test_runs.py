@@ -58,6 +58,7 @@ def test_repeated_runs_and_selection_mechanics(spark, tables, scratch):
     assert row["preset"] == "v0.0" and row["runs"] == 2
     assert row["ratio_min"] <= row["ratio_mean"] <= row["ratio_max"] and row["ratio_std"] >= 0
     metrics = runs.final_loss_metrics(spark, txns, reps, ["a", "b"], scratch, preset="v0.0", capacity=10).first()
+    assert set(spark.read.parquet(f"{scratch}/loss_metrics/a/transactions").columns) == {*runs.RUN_COLUMNS, "split"}
     assert metrics["runs"] == 2 and metrics["model_reduction_mean"] <= 1
     steps = runs.forward_feature_selection(
         spark, txns, reps, "a", scratch, preset="v0.0", candidates=["transactionAmount", "txn_hour"], capacity=10
