@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frauddesk.operators.labels import reported_events
 
 
-def _rounds(restart: float, tolerance: float) -> int:
-    """Steps until the error has shrunk to ``tolerance``."""
-    root = math.sqrt(restart)
-    return max(1, math.ceil(math.log(tolerance / 2) / math.log((1 - root) / (1 + root))))
-
-
 def account_risk_propagation(
     transactions: DataFrame, reports: DataFrame, restart: float = 0.15, tolerance: float = 1e-10
 ) -> DataFrame:
@@ -23,9 +16,10 @@ def account_risk_propagation(
 
     A walk goes from an account to one of its merchants, on to one of that merchant's accounts, and starts again with
     probability ``restart`` after each such pair of steps; risk is how often it is at an account. ``lift`` compares
-    that with walks that start anywhere. Both are solved at once by Chebyshev iteration: the walk's
-    eigenvalues lie between 0 and 1, so its steps are known in advance and far fewer than plain repetition
-    needs. Every round sums over links on the cluster and is checkpointed, so a lost executor costs one round.
+    that with walks that start anywhere. Both are solved at once by conjugate gradients, which need few rounds when
+    accounts are well mixed, and never many: the walk's eigenvalues lie between 0 and 1. The error shrinks to
+    ``tolerance`` of the result's size. The links are kept in memory or on disk by account and by merchant, so a round
+    only sends sums between them. Its result is checkpointed.
     """
     if not 0 < restart < 1:
         raise ValueError(f"the restart share must lie between 0 and 1, got {restart}")
@@ -41,29 +35,34 @@ def account_risk_propagation(
     # A merchant with one visitor only sends the walk back, so it needs no place among the links.
     shared = links.join(size.where("_visitors > 1"), "merchantId").checkpoint()
     alone = links.join(size.where("_visitors = 1"), "merchantId", "left_semi").groupBy("accountNumber").agg(F.count(F.lit(1)).alias("_alone"))
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_account, by_merchant = (shared.repartition(parts, key).persist(StorageLevel.DISK_ONLY) for key in ("accountNumber", "merchantId"))
     start = {"r": F.col("is_victim") / F.lit(float(hit)), "u": F.lit(1.0 / every)}
     state = accounts.join(alone, "accountNumber", "left").na.fill(0, ["_alone"])
-    state = state.select("*", *(F.lit(0.0).alias(c) for c in ("r", "u", "dr", "du")))
+    # Of each walk: the solution so far, what it misses (_m), and the direction of the next step (_d).
+    state = state.select("*", *(v.alias(n) for c, s in start.items() for n, v in ((c, F.lit(0.0)), (f"{c}_m", restart * s), (f"{c}_d", restart * s))))
+
+    def dot(a: str, b: str) -> Column:
+        """Product in which steps to a merchant and back are symmetric."""
+        return F.sum(F.col(a) * F.col(b) / F.col("merchant_count"))
 
-    # Eigenvalues of the system lie between ``restart`` and 1.
-    middle, half = (1 + restart) / 2, (1 - restart) / 2
-    rho = half / middle
-    for step in range(_rounds(restart, tolerance)):
-        if step:
-            spread = shared.join(state.select("accountNumber", *((F.col(c) / F.col("merchant_count")).alias(c) for c in start)), "accountNumber")
-            sent = spread.groupBy("merchantId", "_visitors").agg(*(F.sum(c).alias(c) for c in start))
-            back = shared.select("accountNumber", "merchantId").join(sent.select("merchantId", *((F.col(c) / F.col("_visitors")).alias(c) for c in start)), "merchantId")
-            state = state.join(back.groupBy("accountNumber").agg(*(F.sum(c).alias(f"_{c}") for c in start)), "accountNumber", "left").na.fill(0.0, ["_r", "_u"])
-            following = 1 / (2 * middle / half - rho)
-            inertia, gain = following * rho, 2 * following / half
-            rho = following
-        else:
-            state = state.withColumns({"_r": F.lit(0.0), "_u": F.lit(0.0)})
-            inertia, gain = 0.0, 1 / middle
-        moved = {}
-        for c, source in start.items():
-            walked = F.col(f"_{c}") + F.col(c) * F.col("_alone") / F.col("merchant_count")
-            rest = restart * source + (1 - restart) * walked - F.col(c)
-            moved[f"d{c}"] = inertia * F.col(f"d{c}") + gain * rest
-        state = state.withColumns(moved).withColumns({c: F.col(c) + F.col(f"d{c}") for c in start}).drop("_r", "_u").checkpoint()
+    missed = state.agg(*(dot(f"{c}_m", f"{c}_m").alias(c) for c in start)).first().asDict()
+    enough = {c: m * (tolerance * restart) ** 2 for c, m in missed.items()}
+    try:
+        while any(missed[c] > enough[c] for c in start):
+            out = state.select("accountNumber", *((F.col(f"{c}_d") / F.col("merchant_count")).alias(c) for c in start))
+            sent = by_account.join(out, "accountNumber").groupBy("merchantId").agg(*(F.sum(c).alias(c) for c in start))
+            back = by_merchant.join(sent, "merchantId").groupBy("accountNumber").agg(*(F.sum(F.col(c) / F.col("_visitors")).alias(f"{c}_w") for c in start))
+            state = state.join(back, "accountNumber", "left").na.fill(0.0, [f"{c}_w" for c in start])
+            walked = {c: F.col(f"{c}_w") + F.col(f"{c}_d") * F.col("_alone") / F.col("merchant_count") for c in start}
+            state = state.withColumns({f"{c}_w": F.col(f"{c}_d") - (1 - restart) * w for c, w in walked.items()}).checkpoint()
+            bent = state.agg(*(dot(f"{c}_d", f"{c}_w").alias(c) for c in start)).first()
+            step = {c: missed[c] / bent[c] if missed[c] > enough[c] else 0.0 for c in start}
+            state = state.withColumns({c: F.col(c) + step[c] * F.col(f"{c}_d") for c in start} | {f"{c}_m": F.col(f"{c}_m") - step[c] * F.col(f"{c}_w") for c in start})
+            left = state.agg(*(dot(f"{c}_m", f"{c}_m").alias(c) for c in start)).first().asDict()
+            state = state.withColumns({f"{c}_d": F.col(f"{c}_m") + left[c] / missed[c] * F.col(f"{c}_d") if step[c] else F.col(f"{c}_d") for c in start})
+            state, missed = state.drop(*(f"{c}_w" for c in start)), left
+    finally:
+        by_account.unpersist()
+        by_merchant.unpersist()
     return state.select("accountNumber", F.col("is_victim").cast("int"), "merchant_count", F.col("r").alias("risk"), (F.col("r") / F.col("u")).alias("lift"))

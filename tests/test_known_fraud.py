@@ -61,6 +61,16 @@ def test_risk_solves_the_walk_and_stays_within_reach(spark):
     assert len(quiet) == 5 and all((r["risk"], r["lift"], r["is_victim"]) == (0, 0, 0) for r in quiet)
 
 
+def test_risk_of_well_mixed_accounts_needs_few_rounds(spark, monkeypatch):
+    visits = [(a, m) for a in range(12) for m in range(8) if (a * 5 + m * 3) % 4]
+    txns = transactions(spark, [{"eventId": str(i), "accountNumber": str(a), "merchantId": str(m)} for i, (a, m) in enumerate(visits)])
+    saved, checkpoint = [], type(txns).checkpoint
+    monkeypatch.setattr(type(txns), "checkpoint", lambda df, *a: saved.append(1) or checkpoint(df, *a))
+    found = exposure.account_risk_propagation(txns, reports(spark, [("0", "2021-02-01")])).collect()
+    assert sum(r["risk"] for r in found) == pytest.approx(1, abs=1e-9)
+    assert len(saved) < 15
+
+
 def _scored(spark, rows, filed):
     """Rows of (event, time, amount, account, {model: score})."""
     txns = transactions(spark, [{"eventId": e, "transactionTime": ts(t), "transactionAmount": a, "accountNumber": n} for e, t, a, n, _ in rows])
