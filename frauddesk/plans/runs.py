@@ -75,6 +75,17 @@ RUN_COLUMNS = ["eventId", "transactionTime", "posEntryMode", "transactionAmount"
 EVENT_COLUMNS = ["transactionTime", "transactionAmount", "is_fraud_flag"]
 
 
+def write_split(split: DataFrame, path: str, sides: Sequence[str] = ("train", "validate")) -> str:
+    """Write each side of a split to its own folder of ``path``, without the ``split`` column.
+
+    The sides are written one after the other: a single write partitioned by the split would
+    first sort all rows of a task by it, in memory that grows with the task's input.
+    """
+    for side in sides:
+        write_parquet(split.where(F.col("split") == side).drop("split"), join_path(path, f"split={side}"))
+    return path
+
+
 def ingest_and_split(
     spark: SparkSession,
     transactions: DataFrame,
@@ -85,11 +96,9 @@ def ingest_and_split(
 ) -> tuple[DataFrame, DataFrame | None, DataFrame]:
     """Split and write the transactions and the typed reports; returns them read back.
 
-    Both sides are written in one pass, partitioned by the split; with ``fraction <= -0.5``
-    only the training side exists and no validation folder is written.
+    With ``fraction <= -0.5`` only the training side exists and no validation folder is written.
     """
-    split = hash_split(transactions, salt=salt, fraction=fraction)
-    split.write.partitionBy("split").parquet(join_path(folder, "transactions"))
+    write_split(hash_split(transactions, salt=salt, fraction=fraction), join_path(folder, "transactions"), ["train", "validate"] if fraction > -0.5 else ["train"])
     train = spark.read.parquet(join_path(folder, "transactions", "split=train"))
     validate = None
     if fraction > -0.5:

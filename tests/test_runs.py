@@ -210,3 +210,11 @@ def test_events_written_once_give_the_same_summary(spark, tables, scratch):
     run = runs.with_events(spark, run)
     assert run.events.count() == run.validate.select("eventId").distinct().count()
     assert runs.train_and_evaluate(spark, run, "v0.0", 10, draws=None, label="once").first() == joined
+
+
+def test_a_split_is_written_side_by_side(spark, scratch):
+    rows = spark.createDataFrame([("a", "train"), ("b", "validate"), ("a", "train")], "eventId string, split string")
+    path = runs.write_split(rows, f"{scratch}/both")
+    assert [r["eventId"] for r in spark.read.parquet(f"{path}/split=train").collect()] == ["a", "a"]
+    assert spark.read.parquet(f"{path}/split=validate").columns == ["eventId"]
+    assert os.listdir(runs.write_split(rows, f"{scratch}/one", ["train"])) == ["split=train"]
