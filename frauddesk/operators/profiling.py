@@ -416,6 +416,7 @@ def score_coverage_check(transactions: DataFrame, scores: DataFrame) -> DataFram
     per_month = events.groupBy("year_month").agg(F.count(F.lit(1)).alias("txn_events"))
     scored = (
         scores.select("modelName", "eventId")
+        .repartition("eventId")  # a file of scores holds far more rows than one task should tell apart
         .dropDuplicates(["modelName", "eventId"])
         .join(events, "eventId")
         .groupBy("modelName", "year_month")
