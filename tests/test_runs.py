@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from frauddesk.operators import evaluation
+from frauddesk.operators import evaluation, models
 from frauddesk.operators.models import load_model, model_features, save_model, train_gbt
 from frauddesk.plans import runs
 from frauddesk.sources.tables import read_reports, read_transactions
@@ -204,6 +204,13 @@ def test_permuting_features_costs_prevented_value(spark, tables, scratch):
     assert all(r["importance"] == pytest.approx(1 - r["prevented_fraud_loss"] / whole) for r in found)
 
 
+def test_all_features_share_one_pairing_of_events(spark, tables, scratch, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(models, "number_rows", lambda *args, f=models.number_rows: numbered.append(args) or f(*args))
+    found = runs.permutation_importance(spark, *tables, "q", scratch, preset="v0.0", capacity=60).count()
+    assert found > 2 and len(numbered) == 2
+
+
 def test_events_written_once_give_the_same_summary(spark, tables, scratch):
     run = runs.prepare_run(spark, *tables, "once", scratch)
     joined = runs.train_and_evaluate(spark, run, "v0.0", 10, draws=None, label="joined").first()
