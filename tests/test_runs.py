@@ -195,6 +195,15 @@ def test_history_features_change_only_the_prevented_value(spark, tables, scratch
     assert spark.read.parquet(f"{scratch}/predictions/history").count() == later.count() == later.select("eventId").distinct().count()
 
 
+def test_history_is_kept_only_in_the_dataset(spark, tables, scratch):
+    txns, reps = tables
+    runs.history_enriched_run(spark, txns, reps, scratch, preset="v0.0", capacity=20)
+    assert "history" not in os.listdir(scratch)
+    dataset = spark.read.parquet(f"{scratch}/dataset")
+    assert dataset.where("_later").count() == spark.read.parquet(f"{scratch}/dataset_later").count()
+    assert dataset.select("eventId").distinct().count() == txns.select("eventId").distinct().count()
+
+
 def test_permuting_features_costs_prevented_value(spark, tables, scratch):
     txns, reps = tables
     found = runs.permutation_importance(spark, txns, reps, "p", scratch, preset="v0.3", capacity=60).collect()
