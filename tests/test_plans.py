@@ -10,8 +10,9 @@ import os
 import pytest
 
 from frauddesk.operators.encoding import encode_with_quarantine
+from frauddesk.operators.labels import label_join
 from frauddesk.plans import jobs
-from frauddesk.sources.tables import read_dictionary, read_transactions
+from frauddesk.sources.tables import read_dictionary, read_reports, read_transactions
 from tests.conftest import data_root
 
 
@@ -66,3 +67,13 @@ def test_dictionary_lookups_are_broadcast(spark, folder):
     plan = _plan(encoded)
     assert plan.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in plan
+
+
+def test_transactions_are_not_sorted_to_find_their_reports(spark, folder):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with reports too large to broadcast
+    try:
+        plan = _plan(label_join(read_transactions(spark, folder), read_reports(spark, folder)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
