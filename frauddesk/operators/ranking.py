@@ -155,7 +155,8 @@ def find_cut(
     h = F.col(hash_col)
     lo, width_bits, need = 0, HASH_BITS, None
     while True:
-        in_range = df.where((h >= F.lit(lo)) & (h < F.lit(lo + (1 << width_bits))))
+        # One mention of the hash, as a filter works it out anew for each.
+        in_range = df if width_bits == HASH_BITS else df.where(F.shiftright(h, width_bits) == F.lit(lo >> width_bits))
         if width_bits == 0:
             break
         step_bits = min(bits, width_bits)
@@ -182,7 +183,7 @@ def find_cut(
                 break
             before += r["count"]
         if crossing <= collect_below:
-            in_range = df.where((h >= F.lit(lo)) & (h < F.lit(lo + (1 << width_bits))))
+            in_range = df.where(F.shiftright(h, width_bits) == F.lit(lo >> width_bits))
             break
     groups = (
         in_range.groupBy(hash_col, *tie_cols)
@@ -213,3 +214,12 @@ def key_compare(cut: Cut, hash_col: str, tie_cols: Sequence[str]) -> tuple[Colum
         before = before | (equal & (col < lit))
         equal = equal & col.eqNullSafe(lit)
     return before, equal
+
+
+def up_to(cut: Cut, hash_col: str, tie_cols: Sequence[str]) -> Column:
+    """Column that is true for rows before the cut key or equal to it; NULL ties sort first.
+
+    The hash is mentioned once, so a filter on a computed hash works it out once a row.
+    """
+    names = [hash_col, *tie_cols]
+    return F.struct(*names) <= F.struct(*[F.lit(value).alias(name) for name, value in zip(names, cut.key)])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from frauddesk.functions.calendar import calendar_parts
 from frauddesk.functions.hashing import HASH_BITS, salted_hash, time_text
-from frauddesk.operators.ranking import Cut, expand_copies, find_cut, key_compare, number_rows
+from frauddesk.operators.ranking import Cut, expand_copies, find_cut, key_compare, number_rows, up_to
 
 #: Default salt of the training/validation split.
 SPLIT_SALT = "42fish"
@@ -54,12 +54,13 @@ def label_by_cut(
     When the cut falls inside a group of rows with equal keys, the first ``cut.inside`` of them, in the order of all
     their columns, are labelled before. Copies among them are counted first and expanded afterwards.
     """
-    before, equal = key_compare(cut, hash_col, tie_cols)
-    label = F.when(before, F.lit(before_value)).otherwise(F.lit(after_value))
     if cut.key is None:
         return keyed.withColumn(out_col, F.lit(after_value))
     if cut.inside == cut.copies:
-        return keyed.withColumn(out_col, F.when(before | equal, F.lit(before_value)).otherwise(F.lit(after_value)))
+        first = up_to(cut, hash_col, tie_cols)
+        return keyed.withColumn(out_col, F.when(first, F.lit(before_value)).otherwise(F.lit(after_value)))
+    before, equal = key_compare(cut, hash_col, tie_cols)
+    label = F.when(before, F.lit(before_value)).otherwise(F.lit(after_value))
     rest = keyed.where(~equal).withColumn(out_col, label)
     groups = keyed.where(equal).groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_copies"))
     # one row for each way in which rows of one key differ, such as the report times of one event

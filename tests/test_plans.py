@@ -11,6 +11,7 @@ import pytest
 
 from frauddesk.operators.encoding import encode_with_quarantine
 from frauddesk.operators.labels import label_join
+from frauddesk.operators.sampling import hash_split
 from frauddesk.plans import jobs
 from frauddesk.sources.tables import read_dictionary, read_reports, read_transactions
 from tests.conftest import data_root
@@ -77,3 +78,9 @@ def test_transactions_are_not_sorted_to_find_their_reports(spark, folder):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_split_works_out_one_hash_a_row(spark, folder):
+    train = hash_split(read_transactions(spark, folder)).where("split = 'train'")
+    filters = [line for line in _plan(train).splitlines() if line.startswith("Condition")]
+    assert sum(line.count("md5(") for line in filters) == 1

@@ -162,3 +162,10 @@ def test_hot_copies_are_numbered_like_the_others(spark, monkeypatch):
     df = spark.createDataFrame([("a", 1)] * 10 + [("b", 2), ("c", 3), ("c", 3)], "eventId string, _h long")
     numbered = ranking.number_rows(df, "_h", ["eventId"], ["eventId"], "n").collect()
     assert sorted((r["n"], r["eventId"]) for r in numbered) == [(n, "a" if n <= 10 else "b" if n == 11 else "c") for n in range(1, 14)]
+
+
+def test_split_ends_at_an_event_without_id(spark):
+    rows = transactions(spark, [{"eventId": None}] * 3 + [{"eventId": "b"}, {"eventId": "c"}])
+    for fraction in (0.2, 0.4, 0.6, 0.8):
+        sides = [r["split"] for r in sampling.hash_split(rows, fraction=fraction).collect()]
+        assert len(sides) == 5 and sides.count("validate") == math.floor(5 * fraction)
